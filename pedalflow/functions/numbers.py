@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -76,6 +79,10 @@ def _is_prime_int(n: int) -> bool:
     return True
 
 
+# Ship this module's code with the UDF, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(BooleanType())
 def _miller_rabin(values: pd.Series) -> pd.Series:
     out = pd.Series(pd.NA, index=values.index, dtype="boolean")
