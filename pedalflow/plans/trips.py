@@ -37,9 +37,23 @@ ONE_DAY_SECONDS = 86400
 AGE_BANDS = tuple(range(7))
 STUDY_COLUMNS = ("trip_id", "month", "season", "ageRange", "idplug_station", "idunplug_station", "travel_time")
 
-age, duration = F.col("ageRange"), F.col("travel_time")
-NONNEG = age.isNotNull() & (duration >= 0)
-DAY = NONNEG & (duration < ONE_DAY_SECONDS)
+
+def _age() -> Column:
+    return F.col("ageRange")
+
+
+def _duration() -> Column:
+    return F.col("travel_time")
+
+
+def nonneg_condition() -> Column:
+    """Profile nonneg: age band known and a duration that is present and not negative."""
+    return _age().isNotNull() & (_duration() >= 0)
+
+
+def day_condition() -> Column:
+    """Profile day: nonneg and a duration under one day."""
+    return nonneg_condition() & (_duration() < ONE_DAY_SECONDS)
 
 
 def month_of_file(source_file: Column) -> Column:
@@ -65,11 +79,11 @@ def load_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nonneg_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_study(spark, data_dir).filter(NONNEG)
+    return load_study(spark, data_dir).filter(nonneg_condition())
 
 
 def day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_study(spark, data_dir).filter(DAY)
+    return load_study(spark, data_dir).filter(day_condition())
 
 
 def _mean(total: str, count: str) -> Column:
@@ -79,7 +93,7 @@ def _mean(total: str, count: str) -> Column:
 def trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips kept by each cleaning profile, both from one pass."""
     agg = nonneg_rows(spark, data_dir).agg(
-        F.count(F.lit(1)).alias("nonneg"), F.count_if(duration < ONE_DAY_SECONDS).alias("day")
+        F.count(F.lit(1)).alias("nonneg"), F.count_if(_duration() < ONE_DAY_SECONDS).alias("day")
     )
     return agg.selectExpr("stack(2, 'nonneg', nonneg, 'day', day) AS (profile, trips)")
 
@@ -87,7 +101,7 @@ def trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per age band under each profile; a band appears only where it has trips."""
     agg = nonneg_rows(spark, data_dir).groupBy("ageRange").agg(
-        F.count(F.lit(1)).alias("nonneg"), F.count_if(duration < ONE_DAY_SECONDS).alias("day")
+        F.count(F.lit(1)).alias("nonneg"), F.count_if(_duration() < ONE_DAY_SECONDS).alias("day")
     )
     long = agg.selectExpr("ageRange", "stack(2, 'nonneg', nonneg, 'day', day) AS (profile, trips)")
     return long.filter(F.col("trips") > 0).select("profile", "ageRange", "trips")
@@ -129,13 +143,13 @@ def trip_share_by_season_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    agg = day_rows(spark, data_dir).agg(F.count(F.lit(1)).alias("trips"), F.sum(duration).alias("total"))
+    agg = day_rows(spark, data_dir).agg(F.count(F.lit(1)).alias("trips"), F.sum(_duration()).alias("total"))
     return agg.select("trips", _mean("total", "trips").alias("mean_seconds"))
 
 
 def _season_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return nonneg_rows(spark, data_dir).groupBy("season").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum(duration).alias("total_seconds")
+        F.count(F.lit(1)).alias("trips"), F.sum(_duration()).alias("total_seconds")
     )
 
 
@@ -152,7 +166,7 @@ def mean_minutes_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_duration_by_season_age(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = nonneg_rows(spark, data_dir).groupBy("season", "ageRange").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum(duration).alias("total_seconds")
+        F.count(F.lit(1)).alias("trips"), F.sum(_duration()).alias("total_seconds")
     )
     return agg.select(
         "season", "ageRange", "trips", "total_seconds", _mean("total_seconds", "trips").alias("mean_seconds")
@@ -162,8 +176,8 @@ def mean_duration_by_season_age(spark: SparkSession, data_dir: str) -> DataFrame
 def _band_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_rows(spark, data_dir).groupBy("ageRange").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(duration).alias("total_seconds"),
-        F.max(duration).alias("max_seconds"),
+        F.sum(_duration()).alias("total_seconds"),
+        F.max(_duration()).alias("max_seconds"),
     )
 
 
@@ -191,7 +205,7 @@ def _duration_shares(totals: DataFrame) -> DataFrame:
 
 def duration_share_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's percentage of the riding time of bands 0-6, not rounded."""
-    agg = counts_over_domain(day_rows(spark, data_dir), "ageRange", AGE_BANDS, measure=duration)
+    agg = counts_over_domain(day_rows(spark, data_dir), "ageRange", AGE_BANDS, measure=_duration())
     agg = agg.withColumn("_t", sum((F.col(f"_v{b}") for b in AGE_BANDS[1:]), F.col(f"_v{AGE_BANDS[0]}")))
     long = explode_domain(agg.drop("total"), "ageRange", AGE_BANDS, "total_seconds")
     return _duration_shares(long).select("ageRange", "total_seconds", "duration_pct")
@@ -199,7 +213,7 @@ def duration_share_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_trip_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band of the single longest trip (smallest band on a tie) and its duration."""
-    best = day_rows(spark, data_dir).agg(F.max(F.struct(duration.alias("d"), (-age).alias("b"))).alias("m"))
+    best = day_rows(spark, data_dir).agg(F.max(F.struct(_duration().alias("d"), (-_age()).alias("b"))).alias("m"))
     return best.filter(F.col("m").isNotNull()).select(
         (-F.col("m.b")).alias("ageRange"), F.col("m.d").alias("max_seconds")
     )
@@ -233,11 +247,11 @@ def month_band_counts(study: DataFrame) -> DataFrame:
     Every frequency report by season, month or band is a re-aggregation of this small table, so
     several reports cost a single pass over the trips.
     """
-    kept = study.filter(NONNEG)
+    kept = study.filter(nonneg_condition())
     return kept.groupBy("month", "season", "ageRange").agg(
         F.count(F.lit(1)).alias("nonneg_trips"),
-        F.count_if(duration < ONE_DAY_SECONDS).alias("day_trips"),
-        F.sum(duration).alias("nonneg_seconds"),
+        F.count_if(_duration() < ONE_DAY_SECONDS).alias("day_trips"),
+        F.sum(_duration()).alias("nonneg_seconds"),
     )
 
 
@@ -293,7 +307,7 @@ def slice_trips(
     if season is not None:
         rows = rows.filter(F.col("season") == F.lit(season))
     if ageRange is not None:
-        rows = rows.filter(age == F.lit(ageRange))
+        rows = rows.filter(_age() == F.lit(ageRange))
     return rows.select(*STUDY_COLUMNS)
 
 
@@ -306,10 +320,10 @@ def trip_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = tag_months(read_table(spark, data_dir, "bike_trips"))
     reason = (
         F.when(F.col("month").isNull(), "no_month_file")
-        .when(age.isNull(), "null_age")
-        .when(duration.isNull(), "null_duration")
-        .when(duration < 0, "negative_duration")
-        .when(duration >= ONE_DAY_SECONDS, "day_or_longer")
+        .when(_age().isNull(), "null_age")
+        .when(_duration().isNull(), "null_duration")
+        .when(_duration() < 0, "negative_duration")
+        .when(_duration() >= ONE_DAY_SECONDS, "day_or_longer")
         .otherwise("kept")
     )
     tagged = trips.select(reason.alias("reason"))
@@ -383,16 +397,16 @@ def age_station_counts(day: DataFrame) -> DataFrame:
     the trips, total and longest duration, as rows (dimension, key, trips, total, longest)."""
     entries = F.explode(
         F.array(
-            F.struct(F.lit("ageRange").alias("dimension"), age.alias("key")),
+            F.struct(F.lit("ageRange").alias("dimension"), _age().alias("key")),
             F.struct(F.lit("arrival").alias("dimension"), F.col("idplug_station").alias("key")),
             F.struct(F.lit("departure").alias("dimension"), F.col("idunplug_station").alias("key")),
         )
     )
-    rows = day.select(entries.alias("e"), duration)
+    rows = day.select(entries.alias("e"), _duration())
     return rows.groupBy(F.col("e.dimension").alias("dimension"), F.col("e.key").alias("key")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(duration).alias("total_seconds"),
-        F.max(duration).alias("max_seconds"),
+        F.sum(_duration()).alias("total_seconds"),
+        F.max(_duration()).alias("max_seconds"),
     )
 
 
