@@ -50,8 +50,19 @@ def all_sensors_window_stats(spark: SparkSession, data_dir: str, width_seconds:
     return window_stats(numeric_temperatures(spark, data_dir), width_seconds, per_sensor=False)
 
 
-def gate_humidity(rows: DataFrame, sensor_topic: str, k0: float, k1: float, bucket_seconds: int = 3600) -> DataFrame:
-    """Humidity readings passed while the gate is open, from (seq, ts, site, topic, value) rows.
+def gate_signal(topic, value, sensor_topic: str, k0: float):
+    """True where a thermometer reading opens the gate, False where it closes it, else null."""
+    is_temp = topic == sensor_topic
+    return F.when(is_temp & (value > k0), F.lit(True)).when(is_temp & (value < k0), F.lit(False))
+
+
+def gate_closer(topic, value, k1: float):
+    """True for a humidity reading above ``k1``: passed, and then the gate closes."""
+    return F.when((topic == HUMIDITY_TOPIC) & (value > k1), F.lit(True))
+
+
+def gate_passes(rows: DataFrame, sensor_topic: str, k0: float, k1: float, bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``passes``: the humidity readings among (seq, ts, topic, value) rows that pass the gate.
 
     The gate starts closed; a thermometer reading above ``k0`` opens it, below ``k0`` closes it,
     equal changes nothing. Humidity while open is passed; above ``k1`` it is passed and then
@@ -60,22 +71,31 @@ def gate_humidity(rows: DataFrame, sensor_topic: str, k0: float, k1: float, buck
     "latest before" values come from a bucketed scan in (ts, seq) order, so the single global
     order is processed in parallel slices of ``bucket_seconds``.
     """
-    is_temp = F.col("topic") == sensor_topic
-    is_hum = F.col("topic") == HUMIDITY_TOPIC
-    value = F.col("value")
-    signal = F.when(is_temp & (value > k0), F.lit(True)).when(is_temp & (value < k0), F.lit(False))
-    closing_humidity = F.when(is_hum & (value > k1), F.lit(True))
+    topic, value = F.col("topic"), F.col("value")
     scanned = latest_before(
         rows.withColumn("_all", F.lit(0)),
         ["_all"],
         ["ts", "seq"],
         time_bucket(F.col("ts"), bucket_seconds),
-        {"gate": signal, "closer": closing_humidity},
+        {"_gate": gate_signal(topic, value, sensor_topic, k0), "_closer": gate_closer(topic, value, k1)},
     )
-    gate, closer = F.col("gate"), F.col("closer")
+    gate, closer = F.col("_gate"), F.col("_closer")
     open_now = gate.isNotNull() & gate["v"] & (closer.isNull() | (closer["o"] < gate["o"]))
-    passed = scanned.filter(is_hum & open_now)
-    return passed.select("seq", "ts", "site", value.alias("humidity"))
+    passes = (topic == HUMIDITY_TOPIC) & open_now
+    return scanned.withColumn("passes", passes).drop("_all", "_gate", "_closer")
+
+
+def gate_humidity(rows: DataFrame, sensor_topic: str, k0: float, k1: float, bucket_seconds: int = 3600) -> DataFrame:
+    """Humidity readings passed by the gate, from (seq, ts, site, topic, value) rows."""
+    passed = gate_passes(rows, sensor_topic, k0, k1, bucket_seconds).filter(F.col("passes"))
+    return passed.select("seq", "ts", "site", F.col("value").alias("humidity"))
+
+
+def gate_readings(messages: DataFrame, sensor_topic: str) -> DataFrame:
+    """(seq, ts, site, topic, value) of numeric readings on the gate's two topics."""
+    relevant = messages.filter(F.col("topic").isin(sensor_topic, HUMIDITY_TOPIC))
+    rows = relevant.select("seq", "ts", "site", "topic", numeric_reading(F.col("payload")).alias("value"))
+    return rows.filter(F.col("value").isNotNull())
 
 
 def gated_humidity(
@@ -86,5 +106,4 @@ def gated_humidity(
     k1: float = 70,
 ) -> DataFrame:
     relevant = messages_where(spark, data_dir, F.col("topic").isin(sensor_topic, HUMIDITY_TOPIC))
-    rows = relevant.select("seq", "ts", "site", "topic", numeric_reading(F.col("payload")).alias("value"))
-    return gate_humidity(rows.filter(F.col("value").isNotNull()), sensor_topic, k0, k1)
+    return gate_humidity(gate_readings(relevant, sensor_topic), sensor_topic, k0, k1)

@@ -28,6 +28,7 @@ from pedalflow.operators.summaries import (
 )
 from pedalflow.session import run_folder
 from pedalflow.sources.tables import read_table
+from pedalflow.sources.trip_files import read_trip_table, split_by_month_file, write_trip_table
 
 # Names of monthly export files: the year 2019, a month 01-12, then an underscore.
 STUDY_FILE_PATTERN = r"^2019(0[1-9]|1[0-2])_"
@@ -472,3 +473,14 @@ def age_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return spark.read.parquet(f"{out_dir}/age_bands").select(
         "ageRange", "trips", "trip_pct", "mean_seconds", "max_seconds", "total_seconds", "duration_pct"
     )
+
+
+def ingest_monthly_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tag every record with its file's month and season, keep the study columns and store the
+    trip table partitioned by month; records of other files go whole to a quarantine table.
+
+    Returns the stored trip table read back."""
+    out_dir = out_dir or run_folder(spark, "ingest_monthly_trips")
+    good, bad = split_by_month_file(read_table(spark, data_dir, "bike_trips"), tag_months)
+    write_trip_table(good, bad, out_dir)
+    return read_trip_table(spark, out_dir)
