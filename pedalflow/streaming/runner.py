@@ -85,7 +85,8 @@ def run_versioned(
 
     ``step`` must write a ``version_table`` version for each call. With ``flush_at_end`` it is
     called once more with an empty batch and ``final=True`` once all available input has been
-    read: at the end of the input every buffered row is final.
+    read: the caller declares the input complete, so every buffered row is final. Leave it off
+    while more input is still to come.
     """
     spark = stream.sparkSession
     store = VersionedTables(spark, root)

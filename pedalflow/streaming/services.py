@@ -114,6 +114,7 @@ def humidity_gate_service(
     k1: float = 70,
     allowed_lateness_s: int = 86400,
     out_dir: str | None = None,
+    finish: bool = True,
 ) -> DataFrame:
     """Forward humidity readings while the gate is open, as a stream.
 
@@ -146,7 +147,7 @@ def humidity_gate_service(
         )
         store.write("carry", carry, version)
 
-    store = run_versioned(readings, out_dir, step)
+    store = run_versioned(readings, out_dir, step, flush_at_end=finish)
     return store.read_all("forwarded", FORWARDED).select("seq", "ts", "site", "humidity")
 
 
@@ -177,6 +178,7 @@ def temperature_monitor(
     width_seconds: int = 5,
     allowed_lateness_s: int = 3600,
     out_dir: str | None = None,
+    finish: bool = True,
 ) -> DataFrame:
     """Per window: min, max and mean temperature per sensor and over all sensors (sensor null).
 
@@ -212,7 +214,7 @@ def temperature_monitor(
         revised = _merge_parts(ready.unionByName(previous))
         store.write("windows", revised, version)
 
-    store = run_versioned(readings, out_dir, step)
+    store = run_versioned(readings, out_dir, step, flush_at_end=finish)
     final_rows = latest_rows(store.read_all("windows", WINDOW_PARTS), keep_version=False)
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us))
     return final_rows.select(
