@@ -27,6 +27,16 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the stored table ``<data_dir>/<table>.parquet`` (a file, or a folder of files)."""
+    """Stream the stored table ``<data_dir>/<table>.parquet``: a single file, or a folder whose
+    files arrive over time (taken oldest first, at most ``max_files_per_trigger`` per batch)."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if _is_folder(spark, path):
+        return read_stream(spark, path, table, max_files_per_trigger=max_files_per_trigger)
     return read_stream(spark, data_dir, table, file_glob=f"{table}.parquet", max_files_per_trigger=max_files_per_trigger)

@@ -39,12 +39,13 @@ DELIVERIES = StructType(
 
 
 def chat_server(
-    spark: SparkSession, data_dir: str, allowed_lateness_s: int = 600, out_dir: str | None = None, finish: bool = True
+    spark: SparkSession, data_dir: str, allowed_lateness_s: int = 600, out_dir: str | None = None, finish: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read room events as a stream and write every delivery, acknowledgement and announcement
     once (``deliveries`` in ``out_dir``). Returns all deliveries written."""
     out_dir = out_dir or run_folder(spark, "chat_server")
-    events = read_table_stream(spark, data_dir, "room_events").dropDuplicates(["seq"])
+    events = read_table_stream(spark, data_dir, "room_events", max_files_per_trigger).dropDuplicates(["seq"])
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
         store.write("progress", _progress(batch, store, version), version)

@@ -28,23 +28,23 @@ def distinct_messages(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["seq"])
 
 
-def ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Store one row per distinct message, columns unchanged, in a Parquet table."""
     out_dir = out_dir or run_folder(spark, "ingest_messages")
-    stream = distinct_messages(read_table_stream(spark, data_dir, "messages"))
+    stream = distinct_messages(read_table_stream(spark, data_dir, "messages", max_files_per_trigger))
     drain(stream.writeStream.format("parquet").option("path", f"{out_dir}/messages").outputMode("append"), f"{out_dir}/_checkpoint")
     return spark.read.schema(MESSAGES).parquet(f"{out_dir}/messages")
 
 
 def relay_messages(
-    spark: SparkSession, data_dir: str, topic_filter: str = "temperature/#", out_dir: str | None = None
+    spark: SparkSession, data_dir: str, topic_filter: str = "temperature/#", out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Republish the messages matching ``topic_filter`` under topic 'clients/test', payload as is.
 
     Messages already on the output topic are skipped, so the relay never feeds itself."""
     out_dir = out_dir or run_folder(spark, "relay_messages")
     topic = F.col("topic")
-    stream = read_table_stream(spark, data_dir, "messages").filter(topic_matches(topic, topic_filter) & (topic != RELAY_TOPIC))
+    stream = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(topic_matches(topic, topic_filter) & (topic != RELAY_TOPIC))
     relayed = distinct_messages(stream).select("seq", "ts", F.lit(RELAY_TOPIC).alias("topic"), "payload")
     drain(relayed.writeStream.format("parquet").option("path", f"{out_dir}/relayed").outputMode("append"), f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/relayed").select("seq", "ts", "topic", "payload")
@@ -55,14 +55,14 @@ SENSOR_MEANS = StructType(
 )
 
 
-def sensor_running_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sensor_running_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Mean of the integer readings of each temperature sensor since the feed began.
 
     The aggregate lives in the state store (complete mode); each micro-batch stores a snapshot as a
     new version and the latest one is the result."""
     out_dir = out_dir or run_folder(spark, "sensor_running_mean")
     store = VersionedTables(spark, out_dir)
-    temps = read_table_stream(spark, data_dir, "messages").filter(is_temperature_topic(F.col("topic")))
+    temps = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(is_temperature_topic(F.col("topic")))
     readings = distinct_messages(temps).select(
         sensor_of(F.col("topic")).alias("sensor"), integer_value(trimmed(F.col("payload"))).alias("value")
     ).filter(F.col("value").isNotNull())
@@ -88,14 +88,14 @@ NUMBER_ROWS = StructType(
 REJECTED_ROWS = StructType([StructField("seq", LongType()), StructField("payload", StringType())])
 
 
-def number_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def number_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Integers, reals and invalid payloads on topic 'numbers': counts, distinct values, primes.
 
     Each micro-batch stores its distinct classified messages and its rejected payloads as a new
     version (``numbers`` and ``rejected`` in ``out_dir``); the study aggregates the stored rows."""
     out_dir = out_dir or run_folder(spark, "number_study")
     store = VersionedTables(spark, out_dir)
-    nums = read_table_stream(spark, data_dir, "messages").filter(F.col("topic") == NUMBERS_TOPIC)
+    nums = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(F.col("topic") == NUMBERS_TOPIC)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         typed = with_number_columns(batch)

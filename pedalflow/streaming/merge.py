@@ -55,15 +55,30 @@ def producer_frontiers(slots: DataFrame, bucket_width: int = 4096) -> DataFrame:
     )
 
 
-def merge_runs_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, finish: bool = True) -> DataFrame:
-    """Consume producer slots as a stream and append each merged row once its place is final."""
+def merge_runs_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, finish: bool = True,
+    max_files_per_trigger: int | None = None,
+    expected_producers: list[int] | None = None,
+) -> DataFrame:
+    """Consume producer slots as a stream and append each merged row once its place is final.
+
+    Only producers seen so far can hold rows back, unless ``expected_producers`` lists them all:
+    a listed producer that has not reported yet blocks every row."""
     out_dir = out_dir or run_folder(spark, "merge_runs_stream")
-    stream = read_table_stream(spark, data_dir, "runs").dropDuplicates(["producer", "seq"])
+    stream = read_table_stream(spark, data_dir, "runs", max_files_per_trigger).dropDuplicates(["producer", "seq"])
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
         store.write("slots", batch.select("producer", "seq", "value"), version)
         slots = store.read_all("slots", RUNS).filter(F.col("v") <= version).drop("v")
         fronts = producer_frontiers(slots)
+        if expected_producers:
+            listed = store.spark.createDataFrame([(int(p),) for p in expected_producers], "producer bigint")
+            fronts = listed.join(fronts, on="producer", how="full").select(
+                "producer",
+                F.coalesce(F.col("known_through"), F.lit(0)).cast("bigint").alias("known_through"),
+                "end_seq",
+                F.coalesce(F.col("floor"), F.lit(0)).cast("bigint").alias("floor"),
+            )
         floor_now = fronts.select(F.min("floor")).scalar()
         before = store.read_state("producers", version, PRODUCER_STATE)
         floor_before = before.select(F.coalesce(F.min("floor"), F.lit(0))).scalar()

@@ -52,12 +52,12 @@ def _progress(batch: DataFrame, store: VersionedTables, version: int) -> DataFra
     return seen.agg(F.max("max_ts").alias("max_ts"))
 
 
-def timer_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def timer_service(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hold each valid timer request until its due time has passed in event time, then publish its
     body on its target topic, once. Event time advances with every message of the feed. Invalid requests go to ``rejected``; requests not yet due stay
     in ``pending`` across batches and restarts. Returns every released message."""
     out_dir = out_dir or run_folder(spark, "timer_service")
-    feed = distinct_messages(read_table_stream(spark, data_dir, "messages")).select("seq", "ts", "topic", "payload")
+    feed = distinct_messages(read_table_stream(spark, data_dir, "messages", max_files_per_trigger)).select("seq", "ts", "topic", "payload")
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
         progress = _progress(batch, store, version)
@@ -115,6 +115,7 @@ def humidity_gate_service(
     allowed_lateness_s: int = 86400,
     out_dir: str | None = None,
     finish: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Forward humidity readings while the gate is open, as a stream.
 
@@ -122,7 +123,7 @@ def humidity_gate_service(
     two carried rows: the latest deciding thermometer reading and the latest closing humidity
     reading, which is all the gate needs to judge any later reading. Returns every forwarded row."""
     out_dir = out_dir or run_folder(spark, "humidity_gate_service")
-    stream = read_table_stream(spark, data_dir, "messages").filter(F.col("topic").isin(sensor_topic, HUMIDITY_TOPIC))
+    stream = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(F.col("topic").isin(sensor_topic, HUMIDITY_TOPIC))
     readings = distinct_messages(stream).select(
         "seq", "ts", "site", "topic", numeric_reading(F.col("payload")).alias("value")
     ).filter(F.col("value").isNotNull())
@@ -179,6 +180,7 @@ def temperature_monitor(
     allowed_lateness_s: int = 3600,
     out_dir: str | None = None,
     finish: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per window: min, max and mean temperature per sensor and over all sensors (sensor null).
 
@@ -187,7 +189,7 @@ def temperature_monitor(
     revised row for its window in a later version, so the stored table never loses a reading;
     the result keeps the latest row of each window."""
     out_dir = out_dir or run_folder(spark, "temperature_monitor")
-    stream = read_table_stream(spark, data_dir, "messages").filter(is_temperature_topic(F.col("topic")))
+    stream = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(is_temperature_topic(F.col("topic")))
     readings = distinct_messages(stream).select(
         "ts", sensor_of(F.col("topic")).alias("sensor"), numeric_reading(F.col("payload")).alias("value")
     ).filter(F.col("value").isNotNull())
