@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.operators.scan import latest_before, number_bucket, running_sums
+from pedalflow.session import shared_dir
 from pedalflow.sources.tables import distinct_by, read_table
 
 SEQ_BUCKET = 4096
@@ -25,46 +26,49 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_events(events: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFrame:
     """Add ``effect``: 'open', 'close', 'message' (from a present member) or 'ignored', and
-    ``session``: the member's session number the event opens, closes or falls in."""
+    ``session``: a key shared by the events of one session of the member.
+
+    One ordered pass gives, per event, the member's latest earlier join or quit (the state) and
+    latest earlier quit. No quit falls inside an open session except the one that closes it, so the
+    latest earlier quit names the session of the opening join, of the messages inside it and of the
+    closing quit alike."""
     action = F.col("action")
-    switch = F.when(action.isin("join", "quit"), action)
-    scanned = latest_before(events, ["room", "member"], ["seq"], number_bucket(F.col("seq"), bucket_width), {"state": switch})
-    was_in = F.coalesce(F.col("state")["v"] == "join", F.lit(False))
+    scanned = latest_before(
+        events,
+        ["room", "member"],
+        ["seq"],
+        number_bucket(F.col("seq"), bucket_width),
+        {"_state": F.when(action.isin("join", "quit"), action), "_quit": F.when(action == "quit", F.col("seq"))},
+    )
+    was_in = F.coalesce(F.col("_state")["v"] == "join", F.lit(False))
     effect = (
         F.when((action == "join") & ~was_in, "open")
         .when((action == "quit") & was_in, "close")
         .when((action == "message") & was_in, "message")
         .otherwise("ignored")
     )
-    typed = scanned.withColumn("effect", effect).drop("state")
-    counted = running_sums(
-        typed,
-        ["room", "member"],
-        ["seq"],
-        number_bucket(F.col("seq"), bucket_width),
-        {"session": F.when(F.col("effect") == "open", 1).otherwise(0)},
-    )
-    return counted
+    session = F.coalesce(F.col("_quit")["v"], F.lit(-1)).cast("bigint")
+    return scanned.withColumn("effect", effect).withColumn("session", session).drop("_state", "_quit")
 
 
 def sessions_of(classified: DataFrame) -> DataFrame:
-    """One row per session: its opening join, closing quit (null while open) and its messages.
-
-    Effective joins and quits alternate, so the n-th quit closes the n-th session: all equi-joins."""
-    opens = classified.filter(F.col("effect") == "open").select(
-        "room", "member", "session", F.col("seq").alias("join_seq"), F.col("ts").alias("join_ts")
-    )
-    closes = classified.filter(F.col("effect") == "close").select(
-        "room", "member", "session", F.col("seq").alias("quit_seq"), F.col("ts").alias("quit_ts")
-    )
-    said = classified.filter(F.col("effect") == "message").groupBy("room", "member", "session").agg(
-        F.count(F.lit(1)).alias("messages")
+    """One row per session: its opening join, closing quit (null while open) and its messages,
+    from a single aggregation over the session key."""
+    effect = F.col("effect")
+    stamp = F.struct(F.col("seq").alias("seq"), F.col("ts").alias("ts"))
+    agg = classified.filter(effect != "ignored").groupBy("room", "member", "session").agg(
+        F.min(F.when(effect == "open", stamp)).alias("_open"),
+        F.min(F.when(effect == "close", stamp)).alias("_close"),
+        F.count_if(effect == "message").alias("messages"),
     )
-    keys = ["room", "member", "session"]
-    out = opens.join(closes, on=keys, how="left").join(said, on=keys, how="left")
-    return out.select(
-        "room", "member", "join_seq", "join_ts", "quit_seq", "quit_ts",
-        F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"),
+    return agg.filter(F.col("_open").isNotNull()).select(
+        "room",
+        "member",
+        F.col("_open.seq").alias("join_seq"),
+        F.col("_open.ts").alias("join_ts"),
+        F.col("_close.seq").alias("quit_seq"),
+        F.col("_close.ts").alias("quit_ts"),
+        F.col("messages").cast("bigint").alias("messages"),
     )
 
 
@@ -123,7 +127,11 @@ def deliveries(classified: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFra
 
 
 def fan_out_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries(classify_events(load_events(spark, data_dir)))
+    """All deliveries of the log. The classified events feed three branches (sessions, room ends
+    and the events that act), so they are checkpointed once instead of being recomputed."""
+    shared_dir(spark)
+    classified = classify_events(load_events(spark, data_dir)).checkpoint(eager=True)
+    return deliveries(classified)
 
 
 def room_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ carried join events, which produce presence but no deliveries of their own.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -61,11 +62,12 @@ def chat_server(
             F.lit(None).cast("string").alias("body"),
         )
         todo = rows.filter(ready).unionByName(carried)
-        classified = classify_events(todo)
+        classified = classify_events(todo).persist(StorageLevel.MEMORY_AND_DISK)
         fresh = deliveries(classified).join(carried.select(F.col("seq").alias("event_seq")), on="event_seq", how="left_anti")
         store.write("deliveries", fresh.select(*DELIVERY_COLUMNS), version)
         still_open = sessions_of(classified).filter(F.col("quit_seq").isNull())
         store.write("open", still_open.select("room", "member", "join_seq", "join_ts"), version)
+        classified.unpersist()
 
     store = run_versioned(events, out_dir, step, flush_at_end=finish)
     return store.read_all("deliveries", DELIVERIES).select(*DELIVERY_COLUMNS)

@@ -12,6 +12,7 @@ remaining rows are final.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -70,7 +71,7 @@ def merge_runs_stream(
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
         store.write("slots", batch.select("producer", "seq", "value"), version)
         slots = store.read_all("slots", RUNS).filter(F.col("v") <= version).drop("v")
-        fronts = producer_frontiers(slots)
+        fronts = producer_frontiers(slots).persist(StorageLevel.MEMORY_AND_DISK)
         if expected_producers:
             listed = store.spark.createDataFrame([(int(p),) for p in expected_producers], "producer bigint")
             fronts = listed.join(fronts, on="producer", how="full").select(
@@ -104,6 +105,7 @@ def merge_runs_stream(
             )
         store.write("producers", fronts.select("producer", "known_through", "floor"), version)
         store.write("progress", total, version)
+        fronts.unpersist()
 
     store = run_versioned(stream, out_dir, step, flush_at_end=finish, version_table="progress")
     return store.read_all("merged", MERGED).select(*MERGE_COLUMNS)

@@ -10,6 +10,7 @@ watermark (the largest ``ts`` seen minus ``allowed_lateness_s``) passes them, th
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -71,10 +72,11 @@ def timer_service(spark: SparkSession, data_dir: str, out_dir: str | None = None
             F.col("req.target").alias("topic"),
             F.col("req.body").alias("payload"),
         )
-        waiting = store.read_state("pending", version, TIMERS).unionByName(fresh)
+        waiting = store.read_state("pending", version, TIMERS).unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         due = F.col("due_ts") <= now
         store.write("released", waiting.filter(due), version)
         store.write("pending", waiting.filter(~F.coalesce(due, F.lit(False))), version)
+        waiting.unpersist()
 
     store = run_versioned(feed, out_dir, step, flush_at_end=False)
     return store.read_all("released", TIMERS).select("request_seq", "due_ts", "topic", "payload")
@@ -135,6 +137,7 @@ def humidity_gate_service(
         store.write("buffer", rows.filter(~ready), version)
         carried = store.read_state("carry", version, GATE_ROWS).withColumn("_carried", F.lit(True))
         todo = rows.filter(ready).withColumn("_carried", F.lit(False)).unionByName(carried)
+        todo = todo.persist(StorageLevel.MEMORY_AND_DISK)
         judged = gate_passes(todo, sensor_topic, k0, k1)
         out = judged.filter(F.col("passes") & ~F.col("_carried"))
         store.write("forwarded", out.select("seq", "ts", "site", F.col("value").alias("humidity")), version)
@@ -147,6 +150,7 @@ def humidity_gate_service(
             "r.seq", "r.ts", "r.site", "r.topic", "r.value"
         )
         store.write("carry", carry, version)
+        todo.unpersist()
 
     store = run_versioned(readings, out_dir, step, flush_at_end=finish)
     return store.read_all("forwarded", FORWARDED).select("seq", "ts", "site", "humidity")
@@ -205,6 +209,7 @@ def temperature_monitor(
             F.max("value").alias("max_value"),
         )
         merged = _merge_parts(store.read_state("open", version, WINDOW_PARTS).unionByName(fresh))
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
         window_end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us))
         closed = _watermark(store, version, allowed_lateness_s, final)
         ready = merged.withColumn("ts", window_end).filter(closed).drop("ts")
@@ -215,6 +220,7 @@ def temperature_monitor(
         previous = emitted.join(keys, on=touched, how="left_semi")
         revised = _merge_parts(ready.unionByName(previous))
         store.write("windows", revised, version)
+        merged.unpersist()
 
     store = run_versioned(readings, out_dir, step, flush_at_end=finish)
     final_rows = latest_rows(store.read_all("windows", WINDOW_PARTS), keep_version=False)
