@@ -85,53 +85,68 @@ def members_present(spark: SparkSession, data_dir: str, at_seq: int | None = Non
     return present.select("room", "member", F.col("join_seq").alias("since_seq"), F.col("join_ts").alias("since_ts"))
 
 
+def with_room_order(classified: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFrame:
+    """Add ``room_pos``: the event's position 1, 2, ... within its room, from a bucketed scan."""
+    return running_sums(
+        classified, ["room"], ["seq"], number_bucket(F.col("seq"), bucket_width), {"room_pos": F.lit(1)}
+    )
+
+
 def deliveries(classified: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFrame:
     """Every delivery: announcements of opens and closes, messages to the other present members,
     and an acknowledgement to each joiner and sender.
 
     Presence is a range join of events with sessions on ``join_seq <= seq < quit_seq``. It runs as
-    an equi-join on (room, seq bucket): each session is spread over the buckets it covers, an open
-    session up to its room's last event."""
-    sessions = sessions_of(classified)
-    last = classified.groupBy("room").agg(F.max("seq").alias("_last"))
-    spans = sessions.join(last, on="room", how="inner").withColumn(
-        "_to", F.coalesce(F.col("quit_seq") - 1, F.col("_last"))
-    )
-    spans = spans.withColumn(
-        "_bkt", F.explode(F.sequence(number_bucket(F.col("join_seq"), bucket_width), number_bucket(F.col("_to"), bucket_width)))
-    ).select(
+    an equi-join on (room, bucket of the room position): each session is spread over the buckets
+    of room positions it covers (an open session up to its room's last event). The spread grows
+    with the events a session sees, hence with the deliveries it receives, not with the length of
+    the log."""
+    ordered = classified if "room_pos" in classified.columns else with_room_order(classified, bucket_width)
+    effect = F.col("effect")
+    mark = F.struct(F.col("seq").alias("seq"), F.col("room_pos").alias("pos"))
+    sessions = ordered.filter(effect.isin("open", "close")).groupBy("room", "member", "session").agg(
+        F.min(F.when(effect == "open", mark)).alias("_open"), F.min(F.when(effect == "close", mark)).alias("_close")
+    ).filter(F.col("_open").isNotNull())
+    last = ordered.groupBy("room").agg(F.max("room_pos").alias("_last"))
+    spans = sessions.join(last, on="room", how="inner").select(
         "room",
-        "_bkt",
         F.col("member").alias("recipient"),
-        "join_seq",
-        "quit_seq",
+        F.col("_open.seq").alias("join_seq"),
+        F.col("_close.seq").alias("quit_seq"),
+        F.explode(
+            F.sequence(
+                number_bucket(F.col("_open.pos"), bucket_width),
+                number_bucket(F.coalesce(F.col("_close.pos") - 1, F.col("_last")), bucket_width),
+            )
+        ).alias("_bkt"),
     )
-    acting = classified.filter(F.col("effect") != "ignored").select(
+    acting = ordered.filter(effect != "ignored").select(
         F.col("seq").alias("event_seq"),
         "room",
         F.col("member").alias("sender"),
         "effect",
-        F.when(F.col("effect") == "message", F.col("body")).alias("body"),
+        F.when(effect == "message", F.col("body")).alias("body"),
+        number_bucket(F.col("room_pos"), bucket_width).alias("_bkt"),
     )
-    kind = F.when(F.col("effect") == "open", "join").when(F.col("effect") == "close", "quit").otherwise("message")
-    probes = acting.withColumn("_bkt", number_bucket(F.col("event_seq"), bucket_width))
+    kind = F.when(effect == "open", "join").when(effect == "close", "quit").otherwise("message")
     present = (F.col("join_seq") <= F.col("event_seq")) & (
         F.col("quit_seq").isNull() | (F.col("event_seq") < F.col("quit_seq"))
     )
-    fanned = probes.join(spans, on=["room", "_bkt"], how="inner").filter(present & (F.col("recipient") != F.col("sender")))
+    fanned = acting.join(spans, on=["room", "_bkt"], how="inner").filter(present & (F.col("recipient") != F.col("sender")))
     fanned = fanned.select("event_seq", "room", "sender", "recipient", kind.alias("kind"), "body")
-    acks = acting.filter(F.col("effect") != "close").select(
+    acks = acting.filter(effect != "close").select(
         "event_seq", "room", "sender", F.col("sender").alias("recipient"), F.lit("ack").alias("kind"), "body"
     )
     return fanned.unionByName(acks)
 
 
 def fan_out_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All deliveries of the log. The classified events feed three branches (sessions, room ends
-    and the events that act), so they are checkpointed once instead of being recomputed."""
+    """All deliveries of the log. The classified, room-ordered events feed three branches
+    (sessions, room ends and the events that act), so they are checkpointed once instead of being
+    recomputed."""
     shared_dir(spark)
-    classified = classify_events(load_events(spark, data_dir)).checkpoint(eager=True)
-    return deliveries(classified)
+    ordered = with_room_order(classify_events(load_events(spark, data_dir))).checkpoint(eager=True)
+    return deliveries(ordered)
 
 
 def room_activity(spark: SparkSession, data_dir: str) -> DataFrame:

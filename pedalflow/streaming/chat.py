@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from pedalflow.plans.chat import DELIVERY_COLUMNS, classify_events, deliveries, sessions_of
+from pedalflow.plans.chat import DELIVERY_COLUMNS, classify_events, deliveries, sessions_of, with_room_order
 from pedalflow.session import run_folder
 from pedalflow.sources.schemas import ROOM_EVENTS
 from pedalflow.sources.streams import read_table_stream
-from pedalflow.streaming.runner import VersionedTables, run_versioned
-from pedalflow.streaming.services import _progress, _watermark
+from pedalflow.streaming.runner import VersionedTables, event_time_progress, released_by_watermark, run_versioned
 
 OPEN_SESSIONS = StructType(
     [
@@ -49,9 +48,9 @@ def chat_server(
     events = read_table_stream(spark, data_dir, "room_events", max_files_per_trigger).dropDuplicates(["seq"])
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("progress", _progress(batch, store, version), version)
+        store.write("progress", event_time_progress(batch, store, version), version)
         rows = store.read_state("buffer", version, ROOM_EVENTS).unionByName(batch)
-        ready = _watermark(store, version, allowed_lateness_s, final)
+        ready = released_by_watermark(store, version, allowed_lateness_s, final)
         store.write("buffer", rows.filter(~ready), version)
         carried = store.read_state("open", version, OPEN_SESSIONS).select(
             F.col("join_seq").alias("seq"),
@@ -62,7 +61,7 @@ def chat_server(
             F.lit(None).cast("string").alias("body"),
         )
         todo = rows.filter(ready).unionByName(carried)
-        classified = classify_events(todo).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = with_room_order(classify_events(todo)).persist(StorageLevel.MEMORY_AND_DISK)
         fresh = deliveries(classified).join(carried.select(F.col("seq").alias("event_seq")), on="event_seq", how="left_anti")
         store.write("deliveries", fresh.select(*DELIVERY_COLUMNS), version)
         still_open = sessions_of(classified).filter(F.col("quit_seq").isNull())

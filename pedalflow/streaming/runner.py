@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 VERSION = "v"
 
@@ -101,9 +101,20 @@ def run_versioned(
     return store
 
 
-def max_ts_so_far(batch: DataFrame, previous, column: str = "ts"):
-    """A one-row DataFrame with the largest event time seen, given the previous one (or None)."""
-    seen = batch.agg(F.max(column).alias("max_ts"))
-    if previous is None:
-        return seen
-    return seen.unionByName(previous.select("max_ts")).agg(F.max("max_ts").alias("max_ts"))
+PROGRESS = StructType([StructField("max_ts", TimestampType(), True)])
+
+
+def event_time_progress(batch: DataFrame, store: VersionedTables, version: int) -> DataFrame:
+    """The largest event time ``ts`` seen up to this batch, as a one-row DataFrame."""
+    previous = store.read_state("progress", version, PROGRESS)
+    seen = batch.select(F.col("ts").alias("max_ts")).unionByName(previous)
+    return seen.agg(F.max("max_ts").alias("max_ts"))
+
+
+def released_by_watermark(store: VersionedTables, version: int, lateness_s: int, final: bool):
+    """A predicate on ``ts``: rows the watermark (largest ``ts`` seen minus ``lateness_s``) has
+    passed, read from this batch's ``progress`` version; everything at the end of the input."""
+    if final:
+        return F.lit(True)
+    now = store.spark.read.schema(PROGRESS).parquet(f"{store.root}/progress/{VERSION}={version}").select(F.max("max_ts")).scalar()
+    return F.col("ts") <= F.timestamp_micros(F.unix_micros(now) - F.lit(lateness_s * 1_000_000))

@@ -31,9 +31,8 @@ from pedalflow.plans.sensors import DEFAULT_GATE_SENSOR, gate_closer, gate_passe
 from pedalflow.session import run_folder
 from pedalflow.sources.streams import read_table_stream
 from pedalflow.streaming.feed import distinct_messages
-from pedalflow.streaming.runner import VersionedTables, run_versioned
+from pedalflow.streaming.runner import PROGRESS, VersionedTables, event_time_progress, released_by_watermark, run_versioned
 
-PROGRESS = StructType([StructField("max_ts", TimestampType())])
 TIMERS = StructType(
     [
         StructField("request_seq", LongType()),
@@ -47,12 +46,6 @@ REJECTED_REQUESTS = StructType(
 )
 
 
-def _progress(batch: DataFrame, store: VersionedTables, version: int) -> DataFrame:
-    previous = store.read_state("progress", version, PROGRESS)
-    seen = batch.select(F.col("ts").alias("max_ts")).unionByName(previous)
-    return seen.agg(F.max("max_ts").alias("max_ts"))
-
-
 def timer_service(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hold each valid timer request until its due time has passed in event time, then publish its
     body on its target topic, once. Event time advances with every message of the feed. Invalid requests go to ``rejected``; requests not yet due stay
@@ -61,7 +54,7 @@ def timer_service(spark: SparkSession, data_dir: str, out_dir: str | None = None
     feed = distinct_messages(read_table_stream(spark, data_dir, "messages", max_files_per_trigger)).select("seq", "ts", "topic", "payload")
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        progress = _progress(batch, store, version)
+        progress = event_time_progress(batch, store, version)
         store.write("progress", progress, version)
         now = store.spark.read.schema(PROGRESS).parquet(f"{store.root}/progress/v={version}").select(F.max("max_ts")).scalar()
         decoded = batch.filter(F.col("topic") == TIMER_TOPIC).withColumn("req", decode_request(F.col("payload")))
@@ -101,13 +94,6 @@ FORWARDED = StructType(
 )
 
 
-def _watermark(store: VersionedTables, version: int, lateness_s: int, final: bool):
-    if final:
-        return F.lit(True)
-    now = store.spark.read.schema(PROGRESS).parquet(f"{store.root}/progress/v={version}").select(F.max("max_ts")).scalar()
-    return F.col("ts") <= F.timestamp_micros(F.unix_micros(now) - F.lit(lateness_s * 1_000_000))
-
-
 def humidity_gate_service(
     spark: SparkSession,
     data_dir: str,
@@ -131,9 +117,9 @@ def humidity_gate_service(
     ).filter(F.col("value").isNotNull())
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("progress", _progress(batch, store, version), version)
+        store.write("progress", event_time_progress(batch, store, version), version)
         rows = store.read_state("buffer", version, GATE_ROWS).unionByName(batch)
-        ready = _watermark(store, version, allowed_lateness_s, final)
+        ready = released_by_watermark(store, version, allowed_lateness_s, final)
         store.write("buffer", rows.filter(~ready), version)
         carried = store.read_state("carry", version, GATE_ROWS).withColumn("_carried", F.lit(True))
         todo = rows.filter(ready).withColumn("_carried", F.lit(False)).unionByName(carried)
@@ -200,7 +186,7 @@ def temperature_monitor(
     width_us = width_seconds * 1_000_000
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("progress", _progress(batch, store, version), version)
+        store.write("progress", event_time_progress(batch, store, version), version)
         both = batch.withColumn("sensor", F.explode(F.array(F.col("sensor"), F.lit(None).cast("string"))))
         fresh = both.groupBy(epoch_window_start(F.col("ts"), width_seconds).alias("window_start"), "sensor").agg(
             F.count(F.lit(1)).alias("readings"),
@@ -211,7 +197,7 @@ def temperature_monitor(
         merged = _merge_parts(store.read_state("open", version, WINDOW_PARTS).unionByName(fresh))
         merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
         window_end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us))
-        closed = _watermark(store, version, allowed_lateness_s, final)
+        closed = released_by_watermark(store, version, allowed_lateness_s, final)
         ready = merged.withColumn("ts", window_end).filter(closed).drop("ts")
         store.write("open", merged.withColumn("ts", window_end).filter(~closed).drop("ts"), version)
         emitted = latest_rows(store.read_all("windows", WINDOW_PARTS).filter(F.col("v") < version))
