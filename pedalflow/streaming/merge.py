@@ -25,87 +25,102 @@ from pedalflow.sources.schemas import RUNS
 from pedalflow.sources.streams import read_table_stream
 from pedalflow.streaming.runner import VersionedTables, run_versioned
 
-PRODUCER_STATE = StructType(
-    [StructField("producer", LongType()), StructField("known_through", LongType()), StructField("floor", LongType())]
+PRODUCERS = StructType(
+    [
+        StructField("producer", LongType()),
+        StructField("known_through", LongType()),
+        StructField("top", LongType()),
+        StructField("end_seq", LongType()),
+    ]
 )
+COUNT = StructType([StructField("n", LongType())])
 MERGED = StructType([StructField(c, LongType()) for c in MERGE_COLUMNS])
 NO_FLOOR = 9223372036854775807
 
 
-def producer_frontiers(slots: DataFrame, bucket_width: int = 4096) -> DataFrame:
-    """Per producer: ``known_through`` (end of the contiguous prefix), ``end_seq`` and ``floor``."""
-    numbered = running_sums(
-        slots.filter(F.col("seq") >= 1), ["producer"], ["seq"], number_bucket(F.col("seq"), bucket_width), {"_n": F.lit(1)}
-    )
-    prefix = numbered.groupBy("producer").agg(F.max(F.when(F.col("_n") == F.col("seq"), F.col("seq"))).alias("known"))
-    ends = slots.groupBy("producer").agg(F.min(F.when(F.col("value") == END_OF_RUN, F.col("seq"))).alias("end_seq"))
-    info = prefix.join(ends, on="producer", how="full").select(
-        "producer", F.coalesce(F.col("known"), F.lit(0)).alias("known_through"), "end_seq"
-    )
-    with_info = slots.join(info, on="producer", how="inner")
-    inside = (F.col("seq") <= F.col("known_through")) & (F.col("end_seq").isNull() | (F.col("seq") < F.col("end_seq")))
-    tops = with_info.groupBy("producer", "known_through", "end_seq").agg(
-        F.max(F.when(inside & (F.col("value") >= 0), F.col("value"))).alias("top")
-    )
-    done = F.col("end_seq").isNotNull() & (F.col("end_seq") <= F.col("known_through"))
-    return tops.select(
-        "producer",
-        "known_through",
-        "end_seq",
-        F.when(done, F.lit(NO_FLOOR)).otherwise(F.coalesce(F.col("top"), F.lit(0))).cast("bigint").alias("floor"),
-    )
+def _kept(df: DataFrame) -> DataFrame:
+    return df.filter((F.col("value") >= 0) & (F.col("end_seq").isNull() | (F.col("seq") < F.col("end_seq"))))
 
 
 def merge_runs_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, finish: bool = True,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    finish: bool = True,
     max_files_per_trigger: int | None = None,
     expected_producers: list[int] | None = None,
+    bucket_width: int = 4096,
 ) -> DataFrame:
     """Consume producer slots as a stream and append each merged row once its place is final.
 
+    State between batches, all in tables: per producer the end of its contiguous prefix, the
+    largest kept value in it and its end marker (``producers``); slots that arrived beyond a gap
+    (``pending``); and kept values already in a prefix but not yet final (``held``). A batch
+    touches only that state and its own slots, never the whole history.
+
     Only producers seen so far can hold rows back, unless ``expected_producers`` lists them all:
     a listed producer that has not reported yet blocks every row."""
     out_dir = out_dir or run_folder(spark, "merge_runs_stream")
     stream = read_table_stream(spark, data_dir, "runs", max_files_per_trigger).dropDuplicates(["producer", "seq"])
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("slots", batch.select("producer", "seq", "value"), version)
-        slots = store.read_all("slots", RUNS).filter(F.col("v") <= version).drop("v")
-        fronts = producer_frontiers(slots).persist(StorageLevel.MEMORY_AND_DISK)
+        before = store.read_state("producers", version, PRODUCERS)
+        slots = store.read_state("pending", version, RUNS).unionByName(batch.select("producer", "seq", "value"))
+        slots = slots.join(before.select("producer", "known_through"), on="producer", how="left").withColumn(
+            "known_through", F.coalesce(F.col("known_through"), F.lit(0))
+        ).filter(F.col("seq") > F.col("known_through"))
+        # Slots that continue a producer's prefix: the n-th slot after the prefix has seq prefix + n.
+        numbered = running_sums(slots, ["producer"], ["seq"], number_bucket(F.col("seq"), bucket_width), {"_n": F.lit(1)})
+        numbered = numbered.withColumn("_next", F.col("_n") == F.col("seq") - F.col("known_through"))
+        numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+        grown = numbered.filter("_next").groupBy("producer").agg(
+            F.max("seq").alias("_kt"), F.min(F.when(F.col("value") == END_OF_RUN, F.col("seq"))).alias("_end")
+        )
+        prods = before.join(grown, on="producer", how="full").select(
+            "producer",
+            F.greatest(F.coalesce("known_through", F.lit(0)), F.coalesce("_kt", F.lit(0))).alias("known_through"),
+            "top",
+            F.least("end_seq", "_end").alias("end_seq"),
+        )
+        ends = prods.select("producer", "end_seq")
+        absorbed = _kept(numbered.filter("_next").select("producer", "seq", "value").join(ends, on="producer", how="left"))
+        tops = absorbed.groupBy("producer").agg(F.max("value").alias("_top"))
+        prods = prods.join(tops, on="producer", how="left").select(
+            "producer", "known_through", F.greatest("top", "_top").alias("top"), "end_seq"
+        )
         if expected_producers:
             listed = store.spark.createDataFrame([(int(p),) for p in expected_producers], "producer bigint")
-            fronts = listed.join(fronts, on="producer", how="full").select(
-                "producer",
-                F.coalesce(F.col("known_through"), F.lit(0)).cast("bigint").alias("known_through"),
-                "end_seq",
-                F.coalesce(F.col("floor"), F.lit(0)).cast("bigint").alias("floor"),
+            prods = listed.join(prods, on="producer", how="full").select(
+                "producer", F.coalesce("known_through", F.lit(0)).alias("known_through"), "top", "end_seq"
             )
-        floor_now = fronts.select(F.min("floor")).scalar()
-        before = store.read_state("producers", version, PRODUCER_STATE)
-        floor_before = before.select(F.coalesce(F.min("floor"), F.lit(0))).scalar()
-        emitted = store.read_state("emitted_count", version, StructType([StructField("n", LongType())]))
-        offset = emitted.select(F.coalesce(F.max("n"), F.lit(0))).scalar()
-        kept = slots.join(fronts, on="producer", how="inner").filter(
-            (F.col("value") >= 0) & (F.col("end_seq").isNull() | (F.col("seq") < F.col("end_seq")))
-        )
-        was_final = kept.join(before.select("producer", F.col("known_through").alias("_known_before")), on="producer", how="left")
-        was_final = was_final.filter(~F.coalesce((F.col("seq") <= F.col("_known_before")) & (F.col("value") < floor_before), F.lit(False)))
+        store.write("producers", prods, version)
+        prods = store.spark.read.schema(PRODUCERS).parquet(f"{store.root}/producers/v={version}")
+        done = F.col("end_seq").isNotNull() & (F.col("end_seq") <= F.col("known_through"))
+        floor = prods.select(F.min(F.when(done, F.lit(NO_FLOOR)).otherwise(F.coalesce("top", F.lit(0)))).alias("f")).scalar()
+        waiting = numbered.filter(~F.col("_next")).select("producer", "seq", "value")
+        candidates = store.read_state("held", version, RUNS).unionByName(absorbed.select("producer", "seq", "value"))
         if final:
-            newly = was_final
+            # At the end of the input an end marker beyond a gap still ends its run.
+            late_ends = waiting.groupBy("producer").agg(F.min(F.when(F.col("value") == END_OF_RUN, F.col("seq"))).alias("_e"))
+            all_ends = prods.select("producer", "end_seq").join(late_ends, on="producer", how="full").select(
+                "producer", F.least("end_seq", "_e").alias("end_seq")
+            )
+            rest = _kept(waiting.join(all_ends, on="producer", how="left")).select("producer", "seq", "value")
+            candidates = candidates.unionByName(rest)
+            ready = F.lit(True)
         else:
-            newly = was_final.filter((F.col("seq") <= F.col("known_through")) & (F.col("value") < floor_now))
-        numbered = with_global_positions(newly.select("producer", "seq", "value"), MERGE_ORDER)
-        rows = numbered.withColumn("position", F.col("position") + offset).select(*MERGE_COLUMNS)
+            ready = F.coalesce(F.col("value") < floor, F.lit(False))
+        offset = store.read_state("emitted", version, COUNT).select(F.coalesce(F.max("n"), F.lit(0))).scalar()
+        numbered_rows = with_global_positions(candidates.filter(ready), MERGE_ORDER)
+        rows = numbered_rows.withColumn("position", F.col("position") + offset).select(*MERGE_COLUMNS)
         store.write("merged", rows, version)
-        total = rows.agg(F.count(F.lit(1)).alias("n")).select((F.col("n") + offset).alias("n"))
-        store.write("emitted_count", total, version)
-        if final:
-            fronts = fronts.withColumn("floor", F.lit(NO_FLOOR).cast("bigint")).withColumn(
-                "known_through", F.lit(NO_FLOOR).cast("bigint")
-            )
-        store.write("producers", fronts.select("producer", "known_through", "floor"), version)
-        store.write("progress", total, version)
-        fronts.unpersist()
+        merged_now = store.spark.read.schema(MERGED).parquet(f"{store.root}/merged/v={version}")
+        store.write("emitted", merged_now.agg(F.count(F.lit(1)).alias("n")).select((F.col("n") + offset).alias("n")), version)
+        store.write("held", candidates.filter(~ready), version)
+        live = waiting.join(ends, on="producer", how="left").filter(F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq")))
+        store.write("pending", live.select("producer", "seq", "value") if not final else live.limit(0).select("producer", "seq", "value"), version)
+        store.write("progress", store.spark.createDataFrame([(version,)], "n bigint"), version)
+        numbered.unpersist()
 
     store = run_versioned(stream, out_dir, step, flush_at_end=finish, version_table="progress")
     return store.read_all("merged", MERGED).select(*MERGE_COLUMNS)

@@ -83,3 +83,26 @@ def test_number_study_counts(spark, tmp_path):
     primes = messages.label_primes(spark, source).filter("is_prime").count()
     assert result["integer"]["primes"] == primes
     assert result["invalid"]["distinct_values"] is None
+
+
+def test_merge_with_slots_in_random_order(spark, tmp_path):
+    source = os.path.join(data_root(), "odd")
+    rows = pq.read_table(os.path.join(source, "runs.parquet"))
+    import random
+
+    import pyarrow as pa
+
+    order = list(range(rows.num_rows))
+    random.Random(7).shuffle(order)
+    shuffled = rows.take(pa.array(order))
+    folder = tmp_path / "data" / "runs.parquet"
+    folder.mkdir(parents=True)
+    step = -(-rows.num_rows // 5)
+    for i in range(5):
+        path = folder / f"part-{i:03d}.parquet"
+        pq.write_table(shuffled.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    producers = sorted(set(rows.column("producer").to_pylist()))
+    result = merge.merge_runs_stream(spark, str(tmp_path / "data"), out_dir=str(tmp_path / "o"), max_files_per_trigger=1,
+                                     expected_producers=producers)
+    assert_same(result, source, reference_sql("merge_runs_stream"))
