@@ -484,3 +484,38 @@ def ingest_monthly_trips(spark: SparkSession, data_dir: str, out_dir: str | None
     good, bad = split_by_month_file(read_table(spark, data_dir, "bike_trips"), tag_months)
     write_trip_table(good, bad, out_dir)
     return read_trip_table(spark, out_dir)
+
+
+def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per (departure, arrival) station pair under the day profile, with their mean
+    duration; a trip that returns to its departure station is a round trip. Missing stations form
+    their own groups."""
+    agg = day_rows(spark, data_dir).groupBy("idunplug_station", "idplug_station").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(_duration()).alias("total_seconds")
+    )
+    return agg.select(
+        "idunplug_station",
+        "idplug_station",
+        (F.col("idunplug_station") == F.col("idplug_station")).alias("round_trip"),
+        "trips",
+        _mean("total_seconds", "trips").alias("mean_seconds"),
+    )
+
+
+def hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per season and hour of day (UTC) of the departure under the nonneg profile: the
+    daily usage curve of each season. Records without a departure hour are left out."""
+    seconds = F.unix_seconds(F.col("unplug_hourTime"))
+    hour = F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("int")
+    rows = nonneg_rows(spark, data_dir).filter(F.col("unplug_hourTime").isNotNull())
+    return rows.groupBy("season", hour.alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def trips_per_rider_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many riders' days had 1, 2, 3, ... study trips (nonneg profile), from the opaque
+    rider-day token; records without a token are left out. ``rider_days`` adds up to the number of
+    distinct tokens and ``rider_days * trips_in_day`` to the trips."""
+    per_day = nonneg_rows(spark, data_dir).filter(F.col("user_day_code").isNotNull()).groupBy("user_day_code").agg(
+        F.count(F.lit(1)).alias("trips_in_day")
+    )
+    return per_day.groupBy("trips_in_day").agg(F.count(F.lit(1)).alias("rider_days"))
