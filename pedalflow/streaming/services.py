@@ -109,7 +109,7 @@ def humidity_gate_service(
 
     Readings wait in ``buffer`` until the watermark passes them. The gate state between batches is
     two carried rows: the latest deciding thermometer reading and the latest closing humidity
-    reading, which is all the gate needs to judge any later reading. Returns every forwarded row."""
+    reading, which is all the gate needs to decide on any later reading. Returns every forwarded row."""
     out_dir = out_dir or run_folder(spark, "humidity_gate_service")
     stream = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(F.col("topic").isin(sensor_topic, HUMIDITY_TOPIC))
     readings = distinct_messages(stream).select(
