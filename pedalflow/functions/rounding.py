@@ -2,8 +2,9 @@
 
 Binary floating point cannot round 0.125 or 2.675 the way decimal arithmetic does, and engines
 disagree on such ties. These helpers round half up on exact integers instead:
-``round(a / b, 2) == ((200 * a + b) div (2 * b)) / 100`` for ``a >= 0`` and ``b > 0``.
-DECIMAL(38, 0) keeps ``200 * a`` exact for sums far beyond the 64-bit range.
+``round(a / b, 2) == floor((200 * a + b) / (2 * b)) / 100`` for ``a >= 0`` and ``b > 0``.
+The floor is taken in DECIMAL(38, 0) as ``(n - n mod d) / d``, an exact division, so neither
+``200 * a`` nor the quotient is limited to 64 bits.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ def ratio_2dp(numerator: str, denominator: str, scale: int = 1) -> Column:
     Arguments are SQL expressions over non-negative integers. The result is null when the
     denominator is 0 or null.
     """
-    num = f"CAST({numerator} AS DECIMAL(38, 0)) * {200 * scale}"
-    den = f"CAST({denominator} AS DECIMAL(38, 0))"
+    n = f"(CAST({numerator} AS DECIMAL(38, 0)) * {200 * scale} + CAST({denominator} AS DECIMAL(38, 0)))"
+    d = f"(2 * CAST({denominator} AS DECIMAL(38, 0)))"
     return F.expr(
         f"CASE WHEN {denominator} > 0 THEN "
-        f"CAST(({num} + {den}) div (2 * {den}) AS DOUBLE) / 100 END"
+        f"CAST(({n} - pmod({n}, {d})) / {d} AS DOUBLE) / 100 END"
     )
 
 

@@ -161,6 +161,7 @@ def test_crossings(spark):
 
 
 def test_room(spark):
+    # Made-up chat events for the test.
     acts = [(1, "a", "join"), (2, "b", "join"), (3, "a", "message"), (4, "b", "quit"), (5, "b", "message"), (6, "a", "message")]
     member = {"a": 1, "b": 2}
     rows = [dict(seq=s, ts=at(s), room=7, member=member[m], action=act, body="hi" if act == "message" else None)
