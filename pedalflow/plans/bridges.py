@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pedalflow.operators.range_join import overlapping_pairs
 from pedalflow.operators.scan import running_sums, time_bucket
 from pedalflow.session import run_folder
+from pedalflow.sources.sinks import write_parquet_tables
 from pedalflow.sources.tables import distinct_by, read_table
 
 CONFLICT_COLUMNS = ("bridge", "crossing_a", "kind_a", "crossing_b", "kind_b", "overlap_start", "overlap_end")
@@ -137,9 +138,10 @@ def bridge_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     out_dir = out_dir or run_folder(spark, "bridge_audit")
     records = read_table(spark, data_dir, "crossings")
     skewed = records.filter(F.col("exit_ts") < F.col("enter_ts"))
-    skewed.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     copies = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
-    conflicts(copies.drop("copies"), bucket_seconds).write.mode("overwrite").parquet(f"{out_dir}/conflicts")
+    write_parquet_tables(
+        {f"{out_dir}/quarantine": skewed, f"{out_dir}/conflicts": conflicts(copies.drop("copies"), bucket_seconds)}
+    )
     pairs = copies.sparkSession.read.parquet(f"{out_dir}/conflicts")
     involved = (
         pairs.select("bridge", F.col("crossing_a").alias("crossing_id"), F.col("kind_a").alias("kind"))

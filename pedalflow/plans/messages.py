@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.functions.numbers import is_prime, numeric_reading, with_number_columns
+from pedalflow.functions.numbers import is_prime, with_number_columns
 from pedalflow.functions.timers import TIMER_TOPIC, due_time, encode_request, timer_requests
 from pedalflow.functions.topics import is_temperature_topic, sensor_of, topic_in, topic_matches
 from pedalflow.sources.tables import distinct_by, read_table

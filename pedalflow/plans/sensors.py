@@ -61,7 +61,7 @@ def gate_closer(topic, value, k1: float):
     return F.when((topic == HUMIDITY_TOPIC) & (value > k1), F.lit(True))
 
 
-def gate_passes(rows: DataFrame, sensor_topic: str, k0: float, k1: float, bucket_seconds: int = 3600) -> DataFrame:
+def gate_passes(rows: DataFrame, sensor_topic: str, k0: float, k1: float, bucket_seconds: int = 60) -> DataFrame:
     """Add ``passes``: the humidity readings among (seq, ts, topic, value) rows that pass the gate.
 
     The gate starts closed; a thermometer reading above ``k0`` opens it, below ``k0`` closes it,
@@ -85,7 +85,7 @@ def gate_passes(rows: DataFrame, sensor_topic: str, k0: float, k1: float, bucket
     return scanned.withColumn("passes", passes).drop("_all", "_gate", "_closer")
 
 
-def gate_humidity(rows: DataFrame, sensor_topic: str, k0: float, k1: float, bucket_seconds: int = 3600) -> DataFrame:
+def gate_humidity(rows: DataFrame, sensor_topic: str, k0: float, k1: float, bucket_seconds: int = 60) -> DataFrame:
     """Humidity readings passed by the gate, from (seq, ts, site, topic, value) rows."""
     passed = gate_passes(rows, sensor_topic, k0, k1, bucket_seconds).filter(F.col("passes"))
     return passed.select("seq", "ts", "site", F.col("value").alias("humidity"))

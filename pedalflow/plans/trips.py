@@ -27,6 +27,7 @@ from pedalflow.operators.summaries import (
     shares_over_domain,
 )
 from pedalflow.session import run_folder
+from pedalflow.sources.sinks import write_parquet_tables
 from pedalflow.sources.tables import read_table
 from pedalflow.sources.trip_files import read_trip_table, split_by_month_file, write_trip_table
 
@@ -369,14 +370,9 @@ def seasonal_study(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             agg = explode_domain(agg.drop("total"), key, domain, "trips")
         return flag_extremes(agg, "trips", [F.col(key)])
 
-    _write(frequency("ageRange", AGE_BANDS), f"{out_dir}/trips_by_age")
-    _write(frequency("season"), f"{out_dir}/trips_by_season")
-    _write(frequency("month"), f"{out_dir}/trips_by_month")
     per_season = counts_over_domain(base, "ageRange", AGE_BANDS, groups=["season"], measure=F.col("nonneg_trips"))
     shares = explode_domain(per_season, "ageRange", AGE_BANDS, "trips", groups=["season"])
     shares = shares.withColumn("trip_pct", percent_2dp("trips", "total")).select("season", "ageRange", "trips", "trip_pct")
-    _write(shares, f"{out_dir}/trip_share_by_season_age")
-
     seasons = base.groupBy("season").agg(
         F.sum("nonneg_trips").cast("bigint").alias("trips"), F.sum("nonneg_seconds").cast("bigint").alias("total")
     )
@@ -386,8 +382,15 @@ def seasonal_study(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         _mean("total", "trips").alias("mean_seconds"),
         ratio_2dp("total", "60 * trips").alias("mean_minutes"),
     )
-    result = flag_extremes(seasons, "trips", [F.col("season")])
-    _write(result, f"{out_dir}/seasons")
+    write_parquet_tables(
+        {
+            f"{out_dir}/trips_by_age": frequency("ageRange", AGE_BANDS),
+            f"{out_dir}/trips_by_season": frequency("season"),
+            f"{out_dir}/trips_by_month": frequency("month"),
+            f"{out_dir}/trip_share_by_season_age": shares,
+            f"{out_dir}/seasons": flag_extremes(seasons, "trips", [F.col("season")]),
+        }
+    )
     return spark.read.parquet(f"{out_dir}/seasons").select(
         "season", "trips", "mean_seconds", "mean_minutes", "is_most", "is_least"
     )
@@ -425,18 +428,20 @@ def age_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     overall = bands.agg(F.sum("trips").cast("bigint").alias("trips"), F.sum("total_seconds").cast("bigint").alias("total"))
     overall = overall.select("trips", _mean("total", "trips").alias("mean_seconds"))
-    _write(overall, f"{out_dir}/mean_duration")
 
     longest = bands.agg(F.max(F.struct(F.col("max_seconds").alias("d"), (-F.col("ageRange")).alias("b"))).alias("m"))
     longest = longest.filter(F.col("m").isNotNull()).select((-F.col("m.b")).alias("ageRange"), F.col("m.d").alias("max_seconds"))
-    _write(longest, f"{out_dir}/longest_trip_age")
 
     means = bands.select("ageRange", _mean("total_seconds", "trips").alias("mean_seconds"))
-    _write(extremes(means, "ageRange", "mean_seconds", labels=("highest", "lowest")), f"{out_dir}/mean_duration_extremes")
+    reports = {
+        f"{out_dir}/mean_duration": overall,
+        f"{out_dir}/longest_trip_age": longest,
+        f"{out_dir}/mean_duration_extremes": extremes(means, "ageRange", "mean_seconds", labels=("highest", "lowest")),
+    }
 
     for name, dimension in (("arrival_station_extremes", "arrival"), ("departure_station_extremes", "departure")):
         stations = base.filter((F.col("dimension") == dimension) & F.col("key").isNotNull())
-        _write(extremes(stations, "key", "trips", key_alias="station").select("extreme", "station", "trips"), f"{out_dir}/{name}")
+        reports[f"{out_dir}/{name}"] = extremes(stations, "key", "trips", key_alias="station").select("extreme", "station", "trips")
 
     measures = {"trips": "trips", "total_seconds": "total_seconds", "max_seconds": "max_seconds"}
     wide = bands.groupBy().agg(
@@ -468,8 +473,8 @@ def age_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
         "total_seconds",
         "_t",
     )
-    table = _duration_shares(table)
-    _write(table, f"{out_dir}/age_bands")
+    reports[f"{out_dir}/age_bands"] = _duration_shares(table)
+    write_parquet_tables(reports)
     return spark.read.parquet(f"{out_dir}/age_bands").select(
         "ageRange", "trips", "trip_pct", "mean_seconds", "max_seconds", "total_seconds", "duration_pct"
     )
