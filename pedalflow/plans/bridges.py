@@ -113,7 +113,7 @@ def crossing_wait_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = crossings.groupBy("bridge", "kind").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count("enter_ts").alias("entered"),
-        F.sum(wait_us).alias("_wait_us"),
+        F.sum(wait_us.cast("decimal(38,0)")).alias("_wait_us"),
         F.max(wait_us).alias("_max_us"),
     )
     mean = F.when(F.col("entered") > 0, F.col("_wait_us").cast("double") / F.col("entered") / 1e6)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
 from pedalflow.functions.numbers import integer_value, is_prime, trimmed, with_number_columns
 from pedalflow.functions.topics import is_temperature_topic, sensor_of, topic_matches
@@ -51,7 +51,7 @@ def relay_messages(
 
 
 SENSOR_MEANS = StructType(
-    [StructField("sensor", StringType()), StructField("readings", LongType()), StructField("total", LongType())]
+    [StructField("sensor", StringType()), StructField("readings", LongType()), StructField("total", DecimalType(38, 0))]
 )
 
 
@@ -66,7 +66,9 @@ def sensor_running_mean(spark: SparkSession, data_dir: str, out_dir: str | None
     readings = distinct_messages(temps).select(
         sensor_of(F.col("topic")).alias("sensor"), integer_value(trimmed(F.col("payload"))).alias("value")
     ).filter(F.col("value").isNotNull())
-    means = readings.groupBy("sensor").agg(F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"))
+    # Readings are 64-bit, so their sum is kept in DECIMAL(38, 0), which cannot overflow here.
+    total = F.sum(F.col("value").cast("decimal(38,0)")).cast("decimal(38,0)")
+    means = readings.groupBy("sensor").agg(F.count(F.lit(1)).alias("readings"), total.alias("total"))
     sink = means.writeStream.outputMode("complete").foreachBatch(lambda df, bid: store.write("means", df, int(bid)))
     drain(sink, f"{out_dir}/_checkpoint")
     found = store.versions("means")
