@@ -107,3 +107,21 @@ def gated_humidity(
 ) -> DataFrame:
     relevant = messages_where(spark, data_dir, F.col("topic").isin(sensor_topic, HUMIDITY_TOPIC))
     return gate_humidity(gate_readings(relevant, sensor_topic), sensor_topic, k0, k1)
+
+
+def sensor_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 300, bucket_seconds: int = 3600) -> DataFrame:
+    """Silences of each temperature sensor: consecutive numeric readings, in (ts, seq) order, more
+    than ``min_gap_seconds`` apart. The previous reading of each sensor comes from a bucketed scan,
+    so a sensor with a very long history is still processed in parallel slices of time."""
+    readings = numeric_temperatures(spark, data_dir)
+    scanned = latest_before(
+        readings, ["sensor"], ["ts", "seq"], time_bucket(F.col("ts"), bucket_seconds), {"prev": F.col("ts")}
+    )
+    gap_us = F.unix_micros("ts") - F.unix_micros(F.col("prev")["v"])
+    gaps = scanned.filter(F.col("prev").isNotNull() & (gap_us > F.lit(min_gap_seconds * 1_000_000)))
+    return gaps.select(
+        "sensor",
+        F.col("prev")["v"].alias("gap_start"),
+        F.col("ts").alias("gap_end"),
+        (gap_us / 1e6).alias("gap_seconds"),
+    )
