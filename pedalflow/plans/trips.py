@@ -257,34 +257,38 @@ def month_band_counts(study: DataFrame) -> DataFrame:
     )
 
 
-def report_frequencies(base: DataFrame) -> DataFrame:
-    """The four frequency reports (profile, dimension, value, num_key, trips) from :func:`month_band_counts`.
+def report_frequencies(study: DataFrame) -> DataFrame:
+    """The four frequency reports (profile, dimension, value, num_key, trips) from one pass.
 
-    ``num_key`` orders numeric keys numerically; it is null for seasons, which sort by name.
+    Each kept trip is expanded into its (dimension, key) pairs inside the scan stage and a single
+    grouped aggregation counts them under both profiles, so the four reports share one scan and
+    one exchange of partial rows. ``num_key`` orders numeric keys numerically; it is null for
+    seasons, which sort by name.
     """
-    def one(profile: str, dimension: str, key: Column, num_key: Column, count: str) -> DataFrame:
-        agg = base.groupBy(key.alias("_key")).agg(F.sum(count).cast("bigint").alias("trips"))
-        agg = agg.filter(F.col("trips") > 0)
-        return agg.select(
-            F.lit(profile).alias("profile"),
-            F.lit(dimension).alias("dimension"),
-            F.col("_key").cast("string").alias("value"),
-            (num_key if num_key is not None else F.lit(None)).cast("bigint").alias("num_key"),
-            "trips",
+    def key(dimension: str, value: Column, num_key: Column) -> Column:
+        return F.struct(
+            F.lit(dimension).alias("dimension"), value.cast("string").alias("value"), num_key.cast("bigint").alias("num_key")
         )
 
-    key = F.col("_key")
-    return (
-        one("nonneg", "season", F.col("season"), None, "nonneg_trips")
-        .unionByName(one("nonneg", "month", F.col("month"), key, "nonneg_trips"))
-        .unionByName(one("nonneg", "ageRange", F.col("ageRange"), key, "nonneg_trips"))
-        .unionByName(one("day", "ageRange", F.col("ageRange"), key, "day_trips"))
+    keys = F.explode(
+        F.array(
+            key("season", F.col("season"), F.lit(None)),
+            key("month", F.col("month"), F.col("month")),
+            key("ageRange", _age(), _age()),
+        )
+    )
+    rows = study.filter(nonneg_condition()).select(keys.alias("k"), _duration().alias("travel_time"))
+    agg = rows.groupBy(F.col("k.dimension").alias("dimension"), F.col("k.value").alias("value"), F.col("k.num_key").alias("num_key")).agg(
+        F.count(F.lit(1)).alias("nonneg"), F.count_if(_duration() < ONE_DAY_SECONDS).alias("day")
     )
+    long = agg.selectExpr("dimension", "value", "num_key", "stack(2, 'nonneg', nonneg, 'day', day) AS (profile, trips)")
+    wanted = (F.col("profile") == "nonneg") | (F.col("dimension") == "ageRange")
+    return long.filter(wanted & (F.col("trips") > 0)).select("profile", "dimension", "value", "num_key", "trips")
 
 
 def usage_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most and least used season, month and band (nonneg) and band (day), with counts."""
-    freq = report_frequencies(month_band_counts(load_study(spark, data_dir)))
+    freq = report_frequencies(load_study(spark, data_dir))
     tie = F.struct(F.col("num_key"), F.col("value"))
     ext = extremes(freq, "value", "trips", groups=["profile", "dimension"], tie_key=tie)
     return ext.select("profile", "dimension", "extreme", "value", "trips")
@@ -292,7 +296,7 @@ def usage_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by season and month (nonneg) and by band (day), numbered in key order."""
-    freq = report_frequencies(month_band_counts(load_study(spark, data_dir)))
+    freq = report_frequencies(load_study(spark, data_dir))
     wanted = ((F.col("profile") == "nonneg") & (F.col("dimension") != "ageRange")) | (
         (F.col("profile") == "day") & (F.col("dimension") == "ageRange")
     )
@@ -344,7 +348,7 @@ def trip_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     A rerun overwrites the stored reports. Ties go to the smallest key.
     """
     out_dir = out_dir or run_folder(spark, "trip_reports")
-    freq = report_frequencies(month_band_counts(load_study(spark, data_dir)))
+    freq = report_frequencies(load_study(spark, data_dir))
     flagged = flag_extremes(freq, "trips", [F.col("num_key"), F.col("value")], groups=["profile", "dimension"])
     reports = flagged.select("profile", "dimension", "value", "trips", "is_most", "is_least")
     reports.write.mode("overwrite").partitionBy("profile", "dimension").parquet(f"{out_dir}/reports")
