@@ -37,11 +37,11 @@ def _prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Co
     local_w = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     for name, (value, agg, _, _) in specs.items():
         tmp = tmp.withColumn(f"_r_{name}", value)
+    # The bucket summary is a grouped aggregate of the raw rows: it is combined map-side, so its
+    # shuffle carries one row per (key, bucket) and task, while only the window moves whole rows.
+    summary = tmp.groupBy(*keys, "_bkt").agg(*[agg(F.col(f"_r_{n}")).alias(f"_s_{n}") for n, (_, agg, _, _) in specs.items()])
     for name, (value, agg, _, _) in specs.items():
         tmp = tmp.withColumn(f"_l_{name}", agg(F.col(f"_r_{name}")).over(local_w))
-    # The summary reads the windowed rows, which are already partitioned by (keys, bucket): the
-    # input is shuffled once and both uses share that exchange.
-    summary = tmp.groupBy(*keys, "_bkt").agg(*[agg(F.col(f"_r_{n}")).alias(f"_s_{n}") for n, (_, agg, _, _) in specs.items()])
     carry_w = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys, "_bkt", *[agg(F.col(f"_s_{n}")).over(carry_w).alias(f"_c_{n}") for n, (_, agg, _, _) in specs.items()]
