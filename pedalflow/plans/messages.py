@@ -71,17 +71,25 @@ def label_primes(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per kind (all three kinds, 0 if absent) and per distinct integer or real value.
 
-    Both shapes come from one grouped aggregate, so the feed is de-duplicated and shuffled once.
+    One aggregation counts each distinct value; a second one, over that small aggregate, adds each
+    value group to its kind's row and a zero row per kind, so the feed is scanned, de-duplicated and
+    shuffled once.
     """
     nums = number_messages(spark, data_dir)
     real = F.when(F.col("real_value") == 0, F.lit(0.0)).otherwise(F.col("real_value"))
     groups = nums.groupBy("kind", "int_value", real.alias("real_value")).agg(F.count(F.lit(1)).alias("messages"))
-    values = groups.filter(F.col("kind") != "invalid")
-    per_kind = groups.agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("messages"))), F.lit(0)).alias(k) for k in NUMBER_KINDS])
-    kinds = per_kind.selectExpr(
-        "stack(3, 'integer', integer, 'real', real, 'invalid', invalid) AS (kind, messages)"
-    ).select("kind", F.lit(None).cast("bigint").alias("int_value"), F.lit(None).cast("double").alias("real_value"), F.col("messages").cast("bigint"))
-    return kinds.unionByName(values.select("kind", "int_value", "real_value", "messages"))
+    no_int, no_real = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    as_kind = F.struct(F.col("kind").alias("kind"), no_int.alias("int_value"), no_real.alias("real_value"), F.col("messages").alias("messages"))
+    as_value = F.struct(F.col("kind").alias("kind"), F.col("int_value"), F.col("real_value"), F.col("messages"))
+    rows = F.when(F.col("kind") == "invalid", F.array(as_kind)).otherwise(F.array(as_kind, as_value))
+    expanded = groups.select(F.explode(rows).alias("r")).select("r.*")
+    zeros = spark.range(1).select(F.explode(F.array(*[F.lit(k) for k in NUMBER_KINDS])).alias("kind")).select(
+        "kind", no_int.alias("int_value"), no_real.alias("real_value"), F.lit(0).cast("bigint").alias("messages")
+    )
+    merged = expanded.unionByName(zeros).groupBy("kind", "int_value", "real_value").agg(
+        F.sum("messages").cast("bigint").alias("messages")
+    )
+    return merged.select("kind", "int_value", "real_value", "messages")
 
 
 def number_window_counts(spark: SparkSession, data_dir: str, width_seconds: int = 3600) -> DataFrame:
