@@ -47,8 +47,11 @@ REJECTED_REQUESTS = StructType(
 
 def timer_service(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hold each valid timer request until its due time has passed in event time, then publish its
-    body on its target topic, once. Event time advances with every message of the feed. Invalid requests go to ``rejected``; requests not yet due stay
-    in ``pending`` across batches and restarts. Returns every released message."""
+    body on its target topic, once.
+
+    Event time advances with every message of the feed. Invalid requests go to ``rejected``;
+    requests not yet due stay in ``pending`` across batches and restarts. Returns every released
+    message."""
     out_dir = out_dir or run_folder(spark, "timer_service")
     feed = distinct_messages(read_table_stream(spark, data_dir, "messages", max_files_per_trigger)).select("seq", "ts", "topic", "payload")
 

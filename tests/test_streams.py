@@ -106,3 +106,19 @@ def test_merge_with_slots_in_random_order(spark, tmp_path):
     result = merge.merge_runs_stream(spark, str(tmp_path / "data"), out_dir=str(tmp_path / "o"), max_files_per_trigger=1,
                                      expected_producers=producers)
     assert_same(result, source, reference_sql("merge_runs_stream"))
+
+
+def test_gate_applies_a_late_reading_at_its_event_time(spark, tmp_path):
+    from tests.tables import at, write_in_parts
+
+    def m(seq, t, topic, payload):
+        return dict(seq=seq, ts=at(t), site=0, topic=topic, payload=payload, qos=0, retain=False)
+
+    first = [m(1, 10, "temperature/s0", "31"), m(2, 20, "humidity", "40"), m(3, 30, "humidity", "41")]
+    late = [m(4, 15, "temperature/s0", "20"), m(5, 40, "temperature/s0", "35"), m(6, 50, "humidity", "42")]
+    folder = str(tmp_path / "data")
+    write_in_parts(spark, folder, "messages", [first, late])
+    out = services.humidity_gate_service(spark, folder, "temperature/s0", 25, 70, out_dir=str(tmp_path / "o"),
+                                         max_files_per_trigger=1)
+    # The reading at t = 15, delivered late, closed the gate before t = 20 and t = 30.
+    assert [r.seq for r in out.orderBy("seq").collect()] == [6]
