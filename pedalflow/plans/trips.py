@@ -343,7 +343,9 @@ def _write(df: DataFrame, path: str) -> None:
 
 
 def trip_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the four frequency reports, each row flagged most or least used, and read them back.
+    """Write the four frequency reports, each row flagged most or least used, as one table each in
+    ``out_dir`` (``nonneg_season``, ``nonneg_month``, ``nonneg_ageRange``, ``day_ageRange``), and
+    return them read back from storage.
 
     A rerun overwrites the stored reports. Ties go to the smallest key.
     """
@@ -351,8 +353,16 @@ def trip_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     freq = report_frequencies(load_study(spark, data_dir))
     flagged = flag_extremes(freq, "trips", [F.col("num_key"), F.col("value")], groups=["profile", "dimension"])
     reports = flagged.select("profile", "dimension", "value", "trips", "is_most", "is_least")
-    reports.write.mode("overwrite").partitionBy("profile", "dimension").parquet(f"{out_dir}/reports")
-    stored = spark.read.parquet(f"{out_dir}/reports")
+    names = [("nonneg", "season"), ("nonneg", "month"), ("nonneg", "ageRange"), ("day", "ageRange")]
+    tables = {
+        f"{out_dir}/{profile}_{dimension}": reports.filter((F.col("profile") == profile) & (F.col("dimension") == dimension))
+        for profile, dimension in names
+    }
+    write_parquet_tables(tables)
+    stored = None
+    for path in tables:
+        table = spark.read.parquet(path)
+        stored = table if stored is None else stored.unionByName(table)
     return stored.select("profile", "dimension", "value", "trips", "is_most", "is_least")
 
 
