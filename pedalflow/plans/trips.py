@@ -352,13 +352,15 @@ def trip_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or run_folder(spark, "trip_reports")
     freq = report_frequencies(load_study(spark, data_dir))
     flagged = flag_extremes(freq, "trips", [F.col("num_key"), F.col("value")], groups=["profile", "dimension"])
-    reports = flagged.select("profile", "dimension", "value", "trips", "is_most", "is_least")
+    # The flagged reports are a few hundred rows; keep them while the four tables are written.
+    reports = flagged.select("profile", "dimension", "value", "trips", "is_most", "is_least").persist()
     names = [("nonneg", "season"), ("nonneg", "month"), ("nonneg", "ageRange"), ("day", "ageRange")]
     tables = {
         f"{out_dir}/{profile}_{dimension}": reports.filter((F.col("profile") == profile) & (F.col("dimension") == dimension))
         for profile, dimension in names
     }
     write_parquet_tables(tables)
+    reports.unpersist()
     stored = None
     for path in tables:
         table = spark.read.parquet(path)
