@@ -26,7 +26,7 @@ from pedalflow.operators.summaries import (
     ordered_positions,
     shares_over_domain,
 )
-from pedalflow.session import run_folder
+from pedalflow.session import run_folder, shared_dir
 from pedalflow.sources.sinks import write_parquet_tables
 from pedalflow.sources.tables import read_table
 from pedalflow.sources.trip_files import read_trip_table, split_by_month_file, write_trip_table
@@ -352,15 +352,16 @@ def trip_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or run_folder(spark, "trip_reports")
     freq = report_frequencies(load_study(spark, data_dir))
     flagged = flag_extremes(freq, "trips", [F.col("num_key"), F.col("value")], groups=["profile", "dimension"])
-    # The flagged reports are a few hundred rows; keep them while the four tables are written.
-    reports = flagged.select("profile", "dimension", "value", "trips", "is_most", "is_least").persist()
+    # The flagged reports are a few hundred rows: checkpoint them once, so that the four table
+    # writes read the stored rows instead of each scanning the trips again.
+    shared_dir(spark)
+    reports = flagged.select("profile", "dimension", "value", "trips", "is_most", "is_least").checkpoint(eager=True)
     names = [("nonneg", "season"), ("nonneg", "month"), ("nonneg", "ageRange"), ("day", "ageRange")]
     tables = {
         f"{out_dir}/{profile}_{dimension}": reports.filter((F.col("profile") == profile) & (F.col("dimension") == dimension))
         for profile, dimension in names
     }
     write_parquet_tables(tables)
-    reports.unpersist()
     stored = None
     for path in tables:
         table = spark.read.parquet(path)
