@@ -541,3 +541,21 @@ def trips_per_rider_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips_in_day")
     )
     return per_day.groupBy("trips_in_day").agg(F.count(F.lit(1)).alias("rider_days"))
+
+
+def station_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file month and station under the day profile: departures, arrivals and their difference,
+    showing where bikes pile up (negative) or run short (positive). Each trip is expanded into its
+    departure and its arrival in the scan stage, so one grouped pass counts both; trips without a
+    station on one side count only on the other."""
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("idunplug_station").alias("station"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+            F.struct(F.col("idplug_station").alias("station"), F.lit(0).alias("out"), F.lit(1).alias("in")),
+        )
+    )
+    rows = day_rows(spark, data_dir).select("month", sides.alias("s")).filter(F.col("s.station").isNotNull())
+    agg = rows.groupBy("month", F.col("s.station").alias("station")).agg(
+        F.sum("s.out").cast("bigint").alias("departures"), F.sum("s.in").cast("bigint").alias("arrivals")
+    )
+    return agg.select("month", "station", "departures", "arrivals", (F.col("departures") - F.col("arrivals")).alias("net_departures"))
