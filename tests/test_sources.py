@@ -36,3 +36,27 @@ def test_monthly_exports_round_trip(spark, tmp_path):
     january = good.filter(F.col("month") == 1).filter(F.col("trip_id") == 1)
     write_trip_table(january, bad.limit(0), out)
     assert sorted(r.trip_id for r in read_trip_table(spark, out).collect()) == [1, 3]
+
+
+def test_trip_file_stream_replaces_a_redelivered_file(spark, tmp_path):
+    from pedalflow.streaming.trip_files import ingest_trip_files
+
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    january = landing / "source_file=201901_rides.json"
+    january.mkdir(parents=True)
+    write_export(january, "delivery-1.json", [{"trip_id": 1, "ageRange": 0, "travel_time": 60},
+                                              {"trip_id": 2, "ageRange": 1, "travel_time": 70}])
+    first = ingest_trip_files(spark, str(landing), out)
+    assert sorted(r.trip_id for r in first.collect()) == [1, 2]
+
+    # After a stop: January is delivered again whole (now one record) and February lands.
+    write_export(january, "delivery-2.json", [{"trip_id": 1, "ageRange": 0, "travel_time": 61}])
+    february = landing / "source_file=201902_rides.json"
+    february.mkdir()
+    write_export(february, "delivery-1.json", [{"trip_id": 3, "ageRange": 2, "travel_time": 80}])
+    odd = landing / "source_file=backfill_2019.json"
+    odd.mkdir()
+    write_export(odd, "delivery-1.json", [{"trip_id": 4, "ageRange": 2, "travel_time": 5}])
+    second = ingest_trip_files(spark, str(landing), out)
+    assert sorted((r.trip_id, r.month, r.travel_time) for r in second.collect()) == [(1, 1, 61), (3, 2, 80)]
+    assert [r.trip_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [4]
