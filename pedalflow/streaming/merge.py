@@ -118,7 +118,8 @@ def merge_runs_stream(
         store.write("emitted", merged_now.agg(F.count(F.lit(1)).alias("n")).select((F.col("n") + offset).alias("n")), version)
         store.write("held", candidates.filter(~ready), version)
         live = waiting.join(ends, on="producer", how="left").filter(F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq")))
-        store.write("pending", live.select("producer", "seq", "value") if not final else live.limit(0).select("producer", "seq", "value"), version)
+        kept_pending = live if not final else live.filter(F.lit(False))
+        store.write("pending", kept_pending.select("producer", "seq", "value"), version)
         store.write("progress", store.spark.createDataFrame([(version,)], "n bigint"), version)
         numbered.unpersist()
 

@@ -131,3 +131,35 @@ def test_repartitioning_changes_no_result(spark):
     seven = trips.usage_extremes(spark, folder).collect()
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert sorted(one) == sorted(seven)
+
+
+def test_label_primes_against_trial_division(spark):
+    folder = os.path.join(data_root(), "odd")
+    rows = messages.label_primes(spark, folder).collect()
+    small = [r for r in rows if r.value < 10**8]
+    assert small and all(r.is_prime == trial_division(r.value) for r in small)
+    assert all(not r.is_prime for r in rows if r.value < 2)
+
+
+def test_number_window_counts_agree_with_parts(spark):
+    from tests.compare import duck_rows
+
+    folder = os.path.join(data_root(), "odd")
+    got = {r.window_start: r for r in messages.number_window_counts(spark, folder).collect()}
+    _, kinds = duck_rows(folder, """
+        WITH m AS (SELECT DISTINCT seq, ts, topic, payload FROM messages WHERE topic = 'numbers'),
+        t AS (SELECT ts, trim(payload, ' ' || chr(9) || chr(13) || chr(10)) AS p FROM m)
+        SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS w,
+               count(*) FILTER (WHERE regexp_full_match(p, '[+-]?[0-9]+') AND TRY_CAST(p AS BIGINT) IS NOT NULL),
+               count(*) FILTER (WHERE regexp_full_match(p, '[+-]?(([0-9]+[.][0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[0-9]+[eE][+-]?[0-9]+)')),
+               count(*)
+        FROM t GROUP BY 1""")
+    assert len(kinds) == len(got)
+    for w, ints, reals, total in kinds:
+        r = got[w]
+        assert (r.integers, r.reals, r.invalid) == (ints, reals, total - ints - reals)
+    primes = messages.label_primes(spark, folder).filter("is_prime").join(
+        messages.number_messages(spark, folder).select("seq", "ts"), "seq"
+    ).groupBy(F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(3_600_000_000))).alias("w")).count()
+    per_hour = {r.w: r["count"] for r in primes.collect()}
+    assert all(got[w].primes == per_hour.get(w, 0) for w in got)
