@@ -56,8 +56,11 @@ class VersionedTables:
         found = self.versions(name)
         return found[-1] + 1 if found else 0
 
-    def write(self, name: str, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/{VERSION}={version}")
+    def write(self, name: str, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/{VERSION}={version}")
 
     def read_state(self, name: str, version: int, schema: StructType) -> DataFrame:
         """The state written by the latest version before ``version``; empty if there is none."""

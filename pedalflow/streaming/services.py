@@ -156,6 +156,12 @@ WINDOW_PARTS = StructType(
 )
 
 
+# Emitted windows are stored by epoch day, so looking up earlier emissions reads only the days
+# that the current batch touches, however long the job has been running.
+EMITTED_WINDOWS = StructType(WINDOW_PARTS.fields + [StructField("day", LongType())])
+DAY_US = 86_400_000_000
+
+
 def _merge_parts(parts: DataFrame) -> DataFrame:
     return parts.groupBy("window_start", "sensor").agg(
         F.sum("readings").cast("bigint").alias("readings"),
@@ -202,16 +208,23 @@ def temperature_monitor(
         closed = released_by_watermark(store, version, allowed_lateness_s, final)
         ready = merged.withColumn("ts", window_end).filter(closed).drop("ts")
         store.write("open", merged.withColumn("ts", window_end).filter(~closed).drop("ts"), version)
-        emitted = latest_rows(store.read_all("windows", WINDOW_PARTS).filter(F.col("v") < version))
-        keys = ready.select(F.col("window_start").alias("_ws"), F.col("sensor").alias("_s"))
-        touched = (emitted["window_start"] == keys["_ws"]) & emitted["sensor"].eqNullSafe(keys["_s"])
-        previous = emitted.join(keys, on=touched, how="left_semi")
+        span = ready.agg(F.min(F.unix_micros("window_start")).alias("lo"), F.max(F.unix_micros("window_start")).alias("hi")).first()
+        if span["lo"] is None:
+            previous = store.spark.createDataFrame([], WINDOW_PARTS)
+        else:
+            days = (F.col("day") >= span["lo"] // DAY_US) & (F.col("day") <= span["hi"] // DAY_US)
+            stored = store.read_all("windows", EMITTED_WINDOWS).filter(days & (F.col("v") < version)).drop("day")
+            emitted = latest_rows(stored)
+            keys = ready.select(F.col("window_start").alias("_ws"), F.col("sensor").alias("_s"))
+            touched = (emitted["window_start"] == keys["_ws"]) & emitted["sensor"].eqNullSafe(keys["_s"])
+            previous = emitted.join(keys, on=touched, how="left_semi")
         revised = _merge_parts(ready.unionByName(previous))
-        store.write("windows", revised, version)
+        day = F.floor(F.unix_micros("window_start") / F.lit(DAY_US)).cast("bigint")
+        store.write("windows", revised.withColumn("day", day), version, partition_by=["day"])
         merged.unpersist()
 
     store = run_versioned(readings, out_dir, step, flush_at_end=finish)
-    final_rows = latest_rows(store.read_all("windows", WINDOW_PARTS), keep_version=False)
+    final_rows = latest_rows(store.read_all("windows", EMITTED_WINDOWS).drop("day"), keep_version=False)
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us))
     return final_rows.select(
         "window_start",
