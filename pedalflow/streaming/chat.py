@@ -7,13 +7,12 @@ carried join events, which produce presence but no deliveries of their own.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from pedalflow.plans.chat import DELIVERY_COLUMNS, classify_events, deliveries, sessions_of, with_room_order
-from pedalflow.session import run_folder
+from pedalflow.session import run_folder, shared_dir
 from pedalflow.sources.schemas import ROOM_EVENTS
 from pedalflow.sources.streams import read_table_stream
 from pedalflow.streaming.runner import VersionedTables, event_time_progress, released_by_watermark, run_versioned
@@ -44,6 +43,7 @@ def chat_server(
 ) -> DataFrame:
     """Read room events as a stream and write every delivery, acknowledgement and announcement
     once (``deliveries`` in ``out_dir``). Returns all deliveries written."""
+    shared_dir(spark)
     out_dir = out_dir or run_folder(spark, "chat_server")
     events = read_table_stream(spark, data_dir, "room_events", max_files_per_trigger).dropDuplicates(["seq"])
 
@@ -61,12 +61,12 @@ def chat_server(
             F.lit(None).cast("string").alias("body"),
         )
         todo = rows.filter(ready).unionByName(carried)
-        classified = with_room_order(classify_events(todo)).persist(StorageLevel.MEMORY_AND_DISK)
+        # Sessions, room ends and deliveries all read the classified events: checkpoint them once.
+        classified = with_room_order(classify_events(todo)).checkpoint(eager=True)
         fresh = deliveries(classified).join(carried.select(F.col("seq").alias("event_seq")), on="event_seq", how="left_anti")
         store.write("deliveries", fresh.select(*DELIVERY_COLUMNS), version)
         still_open = sessions_of(classified).filter(F.col("quit_seq").isNull())
         store.write("open", still_open.select("room", "member", "join_seq", "join_ts"), version)
-        classified.unpersist()
 
     store = run_versioned(events, out_dir, step, flush_at_end=finish)
     return store.read_all("deliveries", DELIVERIES).select(*DELIVERY_COLUMNS)
