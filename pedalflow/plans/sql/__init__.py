@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns, one file per query.
+"""Reference SQL (DuckDB dialect) stating what each batch query returns, one file per query.
 
 The statements read the stored tables as views named after them. Tests run them in DuckDB and
 compare with the Spark results.

@@ -6,6 +6,7 @@ import pytest
 
 from pedalflow.plans import bridges, chat, messages, runs, sensors, trips
 from pedalflow.plans.sql import available, reference_sql
+from pedalflow.streaming import sql as stream_sql
 from pedalflow.streaming import chat as chat_stream
 from pedalflow.streaming import feed, merge, services
 from tests.compare import assert_same
@@ -24,13 +25,20 @@ def query(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", available())
+def statement(name):
+    return stream_sql.reference_sql(name) if name in stream_sql.available() else reference_sql(name)
+
+
+ALL = available() + stream_sql.available()
+
+
+@pytest.mark.parametrize("name", ALL)
 def test_matches_reference_sf001(spark, name):
     folder = os.path.join(data_root(), "sf0.01")
-    assert_same(query(name)(spark, folder), folder, reference_sql(name))
+    assert_same(query(name)(spark, folder), folder, statement(name))
 
 
-@pytest.mark.parametrize("name", [n for n in available() if n not in BATCH_ONLY_ODD])
+@pytest.mark.parametrize("name", [n for n in ALL if n not in BATCH_ONLY_ODD])
 def test_matches_reference_odd(spark, name):
     folder = os.path.join(data_root(), "odd")
-    assert_same(query(name)(spark, folder), folder, reference_sql(name))
+    assert_same(query(name)(spark, folder), folder, statement(name))

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from pedalflow.plans.sql import reference_sql
+from pedalflow.streaming.sql import reference_sql
 from pedalflow.streaming import chat as chat_stream
 from pedalflow.streaming import feed, merge, services
 from tests.compare import assert_same
