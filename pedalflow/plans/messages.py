@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions.numbers import is_prime, with_number_columns
 from pedalflow.functions.timers import TIMER_TOPIC, due_time, encode_request, timer_requests
 from pedalflow.functions.topics import is_temperature_topic, sensor_of, topic_in, topic_matches
-from pedalflow.sources.tables import distinct_by, read_table
+from pedalflow.sources.tables import read_table
 
 NUMBERS_TOPIC = "numbers"
 HUMIDITY_TOPIC = "humidity"
@@ -23,11 +23,14 @@ NUMBER_KINDS = ("integer", "real", "invalid")
 
 
 def messages_where(spark: SparkSession, data_dir: str, condition: Column | None = None) -> DataFrame:
-    """One row per message (by ``seq``) among those meeting ``condition``."""
+    """One row per message (by ``seq``) among those meeting ``condition``, with the columns the
+    queries use. Deliveries sharing a ``seq`` are identical copies, so a hash ``distinct`` over
+    those columns keeps one of each without the sort that a keyed de-duplication of string
+    columns needs."""
     df = read_table(spark, data_dir, "messages")
     if condition is not None:
         df = df.filter(condition)
-    return distinct_by(df, "seq")
+    return df.select(*MESSAGE_COLUMNS).distinct()
 
 
 def epoch_window_start(ts: Column, width_seconds: int) -> Column:
