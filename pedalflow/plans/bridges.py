@@ -162,3 +162,20 @@ def bridge_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         "bridge", "kind", "crossings", "duplicates", "never_entered", "on_bridge", "clock_skew",
         F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
     )
+
+
+def crossing_throughput(spark: SparkSession, data_dir: str, width_seconds: int = 3600) -> DataFrame:
+    """Crossings finished per bridge, kind and epoch-aligned hour of their exit, with the mean time
+    they spent on the bridge. Only crossings that entered and left in order count; one grouped pass."""
+    done = load_crossings(spark, data_dir).filter(
+        F.col("enter_ts").isNotNull() & F.col("exit_ts").isNotNull() & (F.col("exit_ts") >= F.col("enter_ts"))
+    )
+    micros = F.unix_micros("exit_ts")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(width_seconds * 1_000_000)))
+    inside_us = F.unix_micros("exit_ts") - F.unix_micros("enter_ts")
+    agg = done.groupBy("bridge", "kind", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("finished"), F.sum(inside_us.cast("decimal(38,0)")).alias("_inside_us")
+    )
+    return agg.select(
+        "bridge", "kind", "hour", "finished", (F.col("_inside_us").cast("double") / F.col("finished") / 1e6).alias("mean_inside_s")
+    )
