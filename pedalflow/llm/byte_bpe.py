@@ -25,8 +25,8 @@ from pedalflow.llm.arrow_columns import append_columns
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank files: contractions, words, numbers, punctuation, space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 8_000_000
-CACHED_PIECES = 500_000
+BLOCK_CHARS = 4_000_000
+CACHED_PIECES = 250_000
 
 NO_RANK = np.iinfo(np.int32).max
 
@@ -82,7 +82,6 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern)
         self.size = max(ranks.values()) + 1
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
         pairs = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -192,9 +191,6 @@ class BytePairEncoder:
             self.ids_of.update(zip(merging, self.merge([p.encode() for p in merging])))
         return [b"".join(map(self.ids_of.__getitem__, pieces)) for pieces in split]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
-
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
     """The lines of a rank file: a token in base 64 and its rank."""
@@ -207,6 +203,15 @@ def _encoder(rank_file: bytes) -> BytePairEncoder:
     return BytePairEncoder(read_ranks(rank_file))
 
 
+@lru_cache(maxsize=1)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
+
+
+def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
 def share_ranks(spark: SparkSession, tokenizer_dir: str | None = None) -> Broadcast:
     """The rank file, under 1 MB, for all executors. The folder defaults to the variable TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -243,7 +248,7 @@ def decode_ids(encoded: DataFrame, ranks: Broadcast, ids: str = "ids") -> DataFr
     """Add decoded, the bytes that the ids stand for."""
     return append_columns(
         encoded, ids, "decoded binary",
-        lambda column: [pa.array([_encoder(ranks.value).decode(x.as_py() or b"") for x in column], pa.binary())],
+        lambda column: [pa.array([decode(x.as_py() or b"", _tokens(ranks.value)) for x in column], pa.binary())],
     )
 
 

@@ -1,0 +1,27 @@
+"""Connected components of a graph given as links, by spreading the smallest label."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pedalflow.session import shared_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``links`` has a and b, not null. Returns node and label, the smallest node it is connected to.
+
+    Each step takes the smallest label among a node's neighbours and then the label of that label, so
+    the steps grow with the logarithm of the longest chain. Every step is checkpointed.
+    """
+    shared_dir(links.sparkSession)
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("label")).checkpoint()
+    while True:
+        near = both.join(labels, both.b == labels.node).groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
+        spread = labels.join(near, "node").select("node", F.least("label", "near").alias("label"), F.col("label").alias("before"))
+        up = spread.select(F.col("node").alias("label"), F.col("label").alias("above"))
+        step = spread.join(up, "label").select("node", F.least("label", "above").alias("label"), "before").checkpoint()
+        labels = step.select("node", "label")
+        if step.where("label != before").isEmpty():
+            return labels
