@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pedalflow.llm.arrow_columns import append_columns
-from pedalflow.llm.components import connected_components
 from pedalflow.llm.decontamination import words_of
 from pedalflow.session import shared_dir
 
@@ -113,13 +112,20 @@ def _similar_batch(pairs: pa.Array) -> list[pa.Array]:
     return [pa.array(out, pa.float64())]
 
 
+def _merged(links: DataFrame) -> DataFrame:
+    """class and label: the smallest class up to two links away. Longer chains merge over several turns."""
+    both = links.select("a", "b").union(links.select("b", "a"))
+    near = both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("b"), F.least("a", "near").alias("near"))
+    return both.join(near, "b").groupBy(F.col("a").alias("class")).agg(F.least("class", F.min("near")).alias("label"))
+
+
 def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFrame:
     """doc_id and class_id, the smallest doc_id among the documents connected by near-duplicate links.
 
     Equal texts are one class, empty ones included; a document with a null text is alone. Texts without
     words have no near duplicates. Only distinct texts are compared. In every bucket of texts with
-    a common sketch all are compared with one of them; as long as that links classes, another one is
-    drawn in the buckets that still hold several classes. No bucket is cut and no pairs within one are
+    a common sketch all are compared with one of them; as long as that links classes, others are drawn
+    in the buckets that still hold several classes. No bucket is cut and no pairs within one are
     listed.
     """
     spark = documents.sparkSession
@@ -140,7 +146,7 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
     classes = buckets.select("node", F.col("node").alias("class")).distinct().checkpoint()
     for turn in count():
         members = buckets.select("sketch", "node").join(classes, "node")
-        drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("class")))
+        drawn = F.min(F.struct(F.xxhash64("node", F.when(F.lit(turn > 0), F.col("sketch")), F.lit(turn)), F.col("node"), F.col("class")))
         heads = members.groupBy("sketch").agg(drawn.alias("head"), F.min("class").alias("low"), F.max("class").alias("high"))
         pairs = (
             members.join(heads.where("low < high"), "sketch").where("class != head.class")
@@ -154,8 +160,7 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
         links = judged.where(F.col("similarity") >= MIN_SIMILARITY).select(F.col("class").alias("a"), F.col("head_class").alias("b")).distinct().checkpoint()
         if links.isEmpty():
             break
-        merged = connected_components(links).select(F.col("node").alias("class"), "label")
-        classes = classes.join(merged, "class", "left").select("node", F.coalesce("label", "class").alias("class")).checkpoint()
+        classes = classes.join(_merged(links), "class", "left").select("node", F.coalesce("label", "class").alias("class")).checkpoint()
 
     placed = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("class", "node").alias("class"))
     named = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))

@@ -1,6 +1,6 @@
 """Removing long byte strings that occur more than once in the corpus.
 
-Every string of 200 bytes has an anchor, the 16 bytes in it with the smallest hash; equal strings have
+Every string of 200 bytes has an anchor, the 40 bytes in it with the smallest hash; equal strings have
 equal anchors. Consecutive strings with one anchor form a segment. Only segments whose anchor occurs
 again can hold repeated strings. Segments that are equal as a whole repeat; the distinct ones of an
 anchor meet in one task, which sorts their suffixes block by block and finds the equal strings.
@@ -18,13 +18,13 @@ from xxhash import xxh3_64_intdigest
 
 from pedalflow.llm.arrow_columns import append_columns
 from pedalflow.llm.suffix_blocks import eight_bytes, repeated_starts
-from pedalflow.session import shared_dir
+from pedalflow.session import run_folder, shared_dir
 
 LENGTH = 200
-GRAM = 16
+GRAM = 40
 BLOCK_BYTES = 4 << 20
 _PLACE_BITS = 23  # of a position in a block while anchors are chosen
-_ODD, _OTHER_ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 SEGMENT = "struct<gram:bigint,segment:bigint,start:bigint,strings:int>"
 
@@ -32,8 +32,12 @@ SEGMENT = "struct<gram:bigint,segment:bigint,start:bigint,strings:int>"
 def _segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor hash, start, strings) of the segments of a block of at most 2 ** 23 bytes."""
     words = eight_bytes(np.frombuffer(text, dtype=np.uint8))
-    grams = words[: len(text) - GRAM + 1] * _ODD + words[GRAM - 8 : len(text) - 7] * _OTHER_ODD
-    grams = (grams ^ (grams >> np.uint64(31))) * _ODD
+    n = len(text) - GRAM + 1
+    grams = np.zeros(n, dtype=np.uint64)
+    for at in range(0, GRAM, 8):
+        grams = (grams ^ words[at : at + n]) * _ODD
+        grams ^= grams >> np.uint64(31)
+    grams *= _ODD
     places = np.arange(len(grams), dtype=np.uint64)
     # Smallest hash in each window of grams, the leftmost one of equals: windows of 1, 2, 4, ... grams.
     smallest = grams >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | places
@@ -48,25 +52,30 @@ def _segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams[anchors], starts, np.diff(np.append(starts, strings))
 
 
-def text_segments(text: bytes) -> list[dict]:
-    """The segments of a text; none if it is shorter than 200 bytes. Long texts are cut into blocks."""
+def text_segments(text: bytes) -> list[tuple[np.ndarray, ...]]:
+    """(anchor hash, own hash, start, strings) of a text's segments, a block of it at a time.
+
+    A text shorter than 200 bytes has none.
+    """
     out = []
     for begin in range(0, len(text) - LENGTH + 1, BLOCK_BYTES):
         block = text[begin : begin + BLOCK_BYTES + LENGTH - 1]
         grams, starts, strings = _segments(block)
-        for gram, start, n in zip(grams.view(np.int64).tolist(), starts.tolist(), strings.tolist()):
-            whole = xxh3_64_intdigest(block[start : start + n + LENGTH - 1]) - (1 << 63)
-            out.append({"gram": gram, "segment": whole, "start": begin + start, "strings": n})
+        stops = starts + strings + LENGTH - 1
+        own = [xxh3_64_intdigest(block[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
+        out.append((grams.view(np.int64), np.array(own, dtype=np.uint64).view(np.int64), begin + starts, strings.astype(np.int32)))
     return out
 
 
-def _segment_type() -> pa.DataType:
-    return pa.list_(pa.struct([("gram", pa.int64()), ("segment", pa.int64()), ("start", pa.int64()), ("strings", pa.int32())]))
-
-
 def _segment_batch(texts: pa.Array) -> list[pa.Array]:
-    parts = [pa.array([text_segments(x.as_py() or b"")], _segment_type()) for x in texts.cast(pa.large_binary())]
-    return [pa.concat_arrays(parts) if parts else pa.array([], _segment_type())]
+    types = {"gram": np.int64, "segment": np.int64, "start": np.int64, "strings": np.int32}
+    parts, sizes = [tuple(np.zeros(0, dtype=t) for t in types.values())], [0]
+    for text in texts.cast(pa.large_binary()):
+        found = text_segments(text.as_py() or b"")
+        parts += found
+        sizes.append(sum(len(x[0]) for x in found))
+    columns = [pa.array(np.concatenate(x)) for x in zip(*parts)]
+    return [pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.StructArray.from_arrays(columns, names=list(types)))]
 
 
 def _runs(found: np.ndarray) -> list[dict]:
@@ -112,7 +121,9 @@ def repeated_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     shared_dir(documents.sparkSession)
     keyed = documents.select(F.xxhash64(text).alias("text_key"), F.octet_length(text).alias("n_bytes"), F.col(text).cast("binary").alias("text")).where(F.col("n_bytes") >= LENGTH)
     found = append_columns(keyed, "text", f"segments array<{SEGMENT}>", _segment_batch)
-    places = found.select("text_key", "n_bytes", F.inline("segments")).checkpoint()
+    stored = f"{run_folder(documents.sparkSession, 'repeated-bytes')}/segments"
+    found.select("text_key", "n_bytes", F.inline("segments")).write.parquet(stored)
+    places = documents.sparkSession.read.parquet(stored)
     repeated = places.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     same_place = ["text_key", "n_bytes", "start", "gram", "segment", "strings"]
     places = places.join(repeated, "gram").groupBy(*same_place).agg(F.count(F.lit(1)).alias("copies")).checkpoint()
