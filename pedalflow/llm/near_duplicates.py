@@ -2,7 +2,7 @@
 
 A document's k-mers are its runs of five words, each labelled with how often it occurred before. A
 sketch takes the three k-mers that a hash function puts first and keeps them in text order, so it
-agrees for texts that share k-mers in the same order. Documents that share a sketch are candidates;
+agrees for texts that share k-mers in the same order. Documents that share two sketches are candidates;
 aligning their k-mers inside a diagonal band decides.
 """
 
@@ -23,10 +23,11 @@ from pedalflow.session import shared_dir
 
 KMER_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Two texts of similarity 0.8 share a sketch of 3 k-mers with a chance of about 0.5, so one pair in a
-# million shares none of 20.
+# Two texts of similarity 0.8 share a sketch of 3 k-mers with a chance of about 0.5, so about one pair
+# in 70,000 shares fewer than 2 of 20. Texts that only have a passage in common seldom share 2.
 SKETCH_KMERS = 3
 SKETCHES = 20
+SHARED_SKETCHES = 2
 _CELLS = 1 << 20  # hashes held at a time while sketching
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -137,12 +138,14 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
         sketched.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
         .withColumn("node", F.monotonically_increasing_id()).checkpoint()
     )
+    # Texts of one to four words have one k-mer and share all sketches or none.
     buckets = texts.select("node", "digest", F.explode("sketches").alias("sketch"))
     common = buckets.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
     buckets = buckets.join(common, "sketch").checkpoint()
     wanted = buckets.select("digest", "node").distinct()
     bodies = keyed.join(wanted, "digest").groupBy("node").agg(F.first("text").cast("binary").alias("body")).checkpoint()
 
+    own = texts.select("node", "sketches")
     classes = buckets.select("node", F.col("node").alias("class")).distinct().checkpoint()
     for turn in count():
         members = buckets.select("sketch", "node").join(classes, "node")
@@ -151,6 +154,8 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
         pairs = (
             members.join(heads.where("low < high"), "sketch").where("class != head.class")
             .select("node", "class", F.col("head.node").alias("head"), F.col("head.class").alias("head_class")).distinct()
+            .join(own, "node").join(own.select(F.col("node").alias("head"), F.col("sketches").alias("head_sketches")), "head")
+            .where(F.size(F.array_intersect("sketches", "head_sketches")) >= SHARED_SKETCHES).drop("sketches", "head_sketches")
         )
         with_head = pairs.join(bodies.select(F.col("node").alias("head"), F.col("body").alias("a")), "head")
         both = with_head.join(bodies.withColumnRenamed("body", "b"), "node")

@@ -173,8 +173,10 @@ def remove_repeated(documents: DataFrame, text: str = "text") -> DataFrame:
     same text included. A null text counts as empty. Columns of these names are replaced.
     """
     keyed = documents.drop("n_bytes", "n_removed", "n_spans", "kept").withColumns({"text_key": F.xxhash64(text), "n_bytes": F.coalesce(F.octet_length(text), F.lit(0))})
-    joined = keyed.join(repeated_spans(documents, text), ["text_key", "n_bytes"], "left")
-    whole = joined.withColumn("_cut", F.struct(F.col(text).cast("binary").alias("text"), "spans")).drop(text, "text_key", "spans")
+    spans = repeated_spans(documents, text).withColumnRenamed("spans", "_spans")
+    joined = keyed.join(spans, ["text_key", "n_bytes"], "left")
+    cut = F.struct(F.col(text).cast("binary").alias("text"), F.col("_spans").alias("spans"))
+    whole = joined.withColumn("_cut", cut).drop(text, "text_key", "_spans")
     return append_columns(whole, "_cut", "n_removed bigint, n_spans bigint, kept binary", _cut_batch).drop("_cut")
 
 
