@@ -85,24 +85,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @F.pandas_udf(BooleanType())
 def _miller_rabin(values: pd.Series) -> pd.Series:
-    out = pd.Series(pd.NA, index=values.index, dtype="boolean")
-    present = values.notna()
-    out[present] = [_is_prime_int(int(v)) for v in values[present]]
-    return out
+    return pd.Series([_is_prime_int(int(v)) for v in values], dtype=bool)
 
 
 def is_prime(n: Column) -> Column:
     """Exact primality of a 64-bit integer column: nothing below 2 is prime.
 
     Small values use trial division in the JVM; larger ones go, in Arrow batches, to a
-    deterministic Miller-Rabin test. The Python side only sees the large values; others arrive
-    as nulls.
+    deterministic Miller-Rabin test. In their place other rows send 0: a batch with nulls would
+    reach pandas as floating point, which rounds integers above 2**53.
     """
     small = ~F.exists(
         F.sequence(F.lit(2).cast("bigint"), F.floor(F.sqrt(n.cast("double"))).cast("bigint")),
         lambda d: n % d == 0,
     )
-    large = _miller_rabin(F.when(n >= SMALL_PRIME_LIMIT, n))
+    large = _miller_rabin(F.when(n >= SMALL_PRIME_LIMIT, n).otherwise(F.lit(0).cast("bigint")))
     return (
         F.when(n.isNull(), F.lit(None).cast("boolean"))
         .when(n < 2, F.lit(False))

@@ -1,16 +1,17 @@
 """Monthly trip files picked up as they land, kept as one trip table partitioned by month.
 
-The landing folder holds one sub-folder per export file, ``source_file=<name>/``, and each
-delivery of that file is one JSON-lines file inside it. A file may arrive in any order and may be
-delivered again whole; a redelivery replaces the rows of its file, because every micro-batch
-overwrites exactly the (month, source_file) partitions it writes.
+The landing folder holds one sub-folder per export file, ``source_file=<name>/``. A delivery of that
+file is one JSON-lines file in it, or several part files of one Spark write, which share an id in
+their names. Deliveries may arrive in any order, spread over several micro-batches, and a file may be
+delivered again whole. Every micro-batch stores its rows under its own number, so a repeated batch
+replaces itself; readers take the newest delivery of each file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from pedalflow.plans.trips import tag_months
 from pedalflow.sources.schemas import MONTHLY_FILE_RECORD
@@ -20,32 +21,50 @@ from pedalflow.streaming.runner import drain
 LANDED_RECORD = StructType(MONTHLY_FILE_RECORD.fields + [StructField("source_file", StringType())])
 
 
-def latest_delivery(batch: DataFrame) -> DataFrame:
-    """Keep, for each export file, only the records of its newest delivery in the batch."""
-    delivered = batch.withColumn("_delivery", F.struct(F.col("_mtime"), F.col("_path")))
-    newest = delivered.groupBy("source_file").agg(F.max("_delivery").alias("_newest"))
-    return delivered.join(newest, on="source_file", how="inner").filter(F.col("_delivery") == F.col("_newest"))
+# Names of part files: part-<number>-<id of the write>, then sometimes a file counter.
+PART_FILE = r"^part-\d+-(.+?)(?:[.-]c\d+)?\.json.*$"
+
+
+def latest_delivery(rows: DataFrame) -> DataFrame:
+    """Keep, for each export file, only the records of its newest delivery."""
+    newest = rows.groupBy("source_file").agg(
+        F.max_by("delivery", F.struct("delivered_at", "delivery")).alias("delivery")
+    )
+    return rows.join(newest, on=["source_file", "delivery"], how="left_semi")
+
+
+def read_landed_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The trip table that ``ingest_trip_files`` keeps: the newest delivery of every export file."""
+    extra = [StructField(n, t) for n, t in (("source_file", StringType()), ("delivery", StringType()), ("delivered_at", TimestampType()))]
+    stored = spark.read.schema(StructType(TRIP_TABLE.fields + extra)).parquet(f"{out_dir}/trips")
+    return latest_delivery(stored).select(*TRIP_TABLE_COLUMNS)
 
 
 def ingest_trip_files(
     spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the landing folder into ``<out_dir>/trips`` (by month and file) and
-    ``<out_dir>/quarantine`` (files without a ``2019MM_`` name), then read the trip table back."""
+    """Stream the landing folder into ``<out_dir>/trips`` (by month, file and micro-batch) and
+    ``<out_dir>/quarantine`` (files without a ``2019MM_`` name), then read the trip table back.
+
+    Both folders hold every delivery; ``latest_delivery`` picks the current ones."""
     reader = spark.readStream.schema(LANDED_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     landed = reader.json(landing_dir).select(
         "*",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.regexp_replace("_metadata.file_name", PART_FILE, "$1").alias("delivery"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = tag_months(latest_delivery(batch))
-        good = rows.filter(F.col("month").isNotNull()).select(*TRIP_TABLE_COLUMNS, "source_file")
-        bad = rows.filter(F.col("month").isNull()).select(*MONTHLY_FILE_RECORD.names, "source_file")
-        for df, path, parts in ((good, "trips", ["month", "source_file"]), (bad, "quarantine", ["source_file"])):
+        origin = ["source_file", "delivery", "delivered_at", "batch"]
+        rows = tag_months(batch).withColumn("batch", F.lit(batch_id))
+        good = rows.filter(F.col("month").isNotNull()).select(*TRIP_TABLE_COLUMNS, *origin)
+        bad = rows.filter(F.col("month").isNull()).select(*MONTHLY_FILE_RECORD.names, *origin)
+        for df, path, parts in (
+            (good, "trips", ["month", "source_file", "batch"]),
+            (bad, "quarantine", ["source_file", "batch"]),
+        ):
             (
                 df.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -54,5 +73,4 @@ def ingest_trip_files(
             )
 
     drain(landed.writeStream.foreachBatch(each), f"{out_dir}/_checkpoint")
-    schema = StructType(TRIP_TABLE.fields + [StructField("source_file", StringType())])
-    return spark.read.schema(schema).parquet(f"{out_dir}/trips").select(*TRIP_TABLE_COLUMNS)
+    return read_landed_trips(spark, out_dir)

@@ -163,3 +163,14 @@ def test_number_window_counts_agree_with_parts(spark):
     ).groupBy(F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(3_600_000_000))).alias("w")).count()
     per_hour = {r.w: r["count"] for r in primes.collect()}
     assert all(got[w].primes == per_hour.get(w, 0) for w in got)
+
+
+def test_primes_next_to_nulls_and_small_values_are_exact(spark):
+    from pyspark.sql import functions as F
+
+    from pedalflow.functions.numbers import is_prime
+
+    expected = {None: None, -7: False, 0: False, 2: True, 9: False, 9007199254740997: True, 9007199254740993: False,
+                2305843009213693951: True, 9223372036854775783: True, 9223372036854775807: False}
+    rows = spark.createDataFrame([(n,) for n in expected], "n bigint").coalesce(1)
+    assert {r.n: r.p for r in rows.select("n", is_prime(F.col("n")).alias("p")).collect()} == expected

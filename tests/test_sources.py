@@ -60,3 +60,18 @@ def test_trip_file_stream_replaces_a_redelivered_file(spark, tmp_path):
     second = ingest_trip_files(spark, str(landing), out)
     assert sorted((r.trip_id, r.month, r.travel_time) for r in second.collect()) == [(1, 1, 61), (3, 2, 80)]
     assert [r.trip_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [4]
+
+
+def test_trip_file_stream_keeps_all_parts_of_a_delivery(spark, tmp_path):
+    from pedalflow.streaming.trip_files import ingest_trip_files
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    rows = spark.range(90).selectExpr("id AS trip_id", "1L AS ageRange", "60L AS travel_time", "concat('20190', 1 + id % 3, '_rides.json') AS source_file")
+    rows.repartition(3).write.partitionBy("source_file").json(landing)
+    first = ingest_trip_files(spark, landing, out, max_files_per_trigger=1)
+    assert sorted(r.trip_id for r in first.collect()) == list(range(90))
+    # January again, in two parts and with fewer records.
+    again = rows.where("source_file = '201901_rides.json' AND trip_id < 30").repartition(2)
+    again.write.mode("append").partitionBy("source_file").json(landing)
+    second = ingest_trip_files(spark, landing, out, max_files_per_trigger=1)
+    assert sorted(r.trip_id for r in second.collect()) == [i for i in range(90) if i % 3 or i < 30]
