@@ -153,7 +153,8 @@ def fit_outlier_limits(statistics: DataFrame) -> DataFrame:
 def judge_quality(statistics: DataFrame, limits: DataFrame) -> DataFrame:
     """Add squared_distance and kept: false for documents that fail the plain limits or are outliers.
 
-    Documents of groups too small to have limits have no distance and are kept if they pass the
+    ``statistics`` has to be a stored table, as for ``fit_outlier_limits``: planning the distances on
+    top of the text expressions takes very long. Documents of groups too small to have limits have no distance and are kept if they pass the
     plain limits.
     """
     joined = _keys(statistics).join(limits, ["_lang", "_source"], "left")
