@@ -14,14 +14,15 @@ from pedalflow.llm.decontamination import mark_contaminated
 from pedalflow.llm.near_duplicates import near_duplicate_classes
 from pedalflow.llm.pii_surrogates import replace_personal_data
 from pedalflow.llm.quality_outliers import fit_outlier_limits, judge_quality, with_statistics
-from pedalflow.session import run_folder, shared_dir
+from pedalflow.session import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. Statistics are stored without texts to fit the limits."""
-    shared_dir(spark)
-    limits = fit_outlier_limits(with_statistics(docs).drop("text").checkpoint())
-    return judge_quality(with_statistics(docs), limits).where("kept").select(docs.columns)
+    """Documents that pass the quality rules. They are stored with their statistics, which are read often."""
+    stored = f"{run_folder(spark, 'quality')}/statistics"
+    with_statistics(docs).write.parquet(stored)
+    statistics = spark.read.parquet(stored)
+    return judge_quality(statistics, fit_outlier_limits(statistics)).where("kept").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
