@@ -1,6 +1,7 @@
 """The chat server as a stream job: membership kept across micro-batches, deliveries written once.
 
-Events wait until the event-time watermark passes them and are then applied in ``seq`` order.
+Events wait until the event-time watermark passes them and all earlier ones of their room that have
+arrived, and are then applied in ``seq`` order.
 The membership state between batches is the table of open sessions; it re-enters each batch as
 carried join events, which produce presence but no deliveries of their own.
 """
@@ -48,11 +49,14 @@ def chat_server(
     events = read_table_stream(spark, data_dir, "room_events", max_files_per_trigger).dropDuplicates(["seq"])
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("progress", event_time_progress(batch, store, version), version)
-        rows = store.read_state("buffer", version, ROOM_EVENTS).unionByName(batch)
-        ready = released_by_watermark(store, version, allowed_lateness_s, final)
-        store.write("buffer", rows.filter(~ready), version)
-        carried = store.read_state("open", version, OPEN_SESSIONS).select(
+        store.write("progress", event_time_progress(batch, store), version)
+        rows = store.read_state("buffer", ROOM_EVENTS).unionByName(batch)
+        passed = released_by_watermark(store, version, allowed_lateness_s, final)
+        held = rows.filter(~passed).groupBy(F.col("room").alias("_room")).agg(F.min("seq").alias("_held"))
+        rows = rows.join(held, F.col("room").eqNullSafe(F.col("_room")), "left").drop("_room")
+        ready = F.col("_held").isNull() | (F.col("seq") < F.col("_held"))
+        store.write("buffer", rows.filter(~ready).drop("_held"), version)
+        carried = store.read_state("open", OPEN_SESSIONS).select(
             F.col("join_seq").alias("seq"),
             F.col("join_ts").alias("ts"),
             "room",
@@ -60,7 +64,7 @@ def chat_server(
             F.lit("join").alias("action"),
             F.lit(None).cast("string").alias("body"),
         )
-        todo = rows.filter(ready).unionByName(carried)
+        todo = rows.filter(ready).drop("_held").unionByName(carried)
         # Sessions, room ends and deliveries all read the classified events: checkpoint them once.
         classified = with_room_order(classify_events(todo)).checkpoint(eager=True)
         fresh = deliveries(classified).join(carried.select(F.col("seq").alias("event_seq")), on="event_seq", how="left_anti")
@@ -69,4 +73,4 @@ def chat_server(
         store.write("open", still_open.select("room", "member", "join_seq", "join_ts"), version)
 
     store = run_versioned(events, out_dir, step, flush_at_end=finish)
-    return store.read_all("deliveries", DELIVERIES).select(*DELIVERY_COLUMNS)
+    return store.results("deliveries", DELIVERIES).select(*DELIVERY_COLUMNS)

@@ -18,7 +18,7 @@ from pedalflow.plans.messages import NUMBER_KINDS, NUMBERS_TOPIC
 from pedalflow.session import run_folder
 from pedalflow.sources.schemas import MESSAGES
 from pedalflow.sources.streams import read_table_stream
-from pedalflow.streaming.runner import VersionedTables, drain
+from pedalflow.streaming.runner import VersionedTables, drain, run_versioned
 
 RELAY_TOPIC = "clients/test"
 
@@ -61,7 +61,6 @@ def sensor_running_mean(spark: SparkSession, data_dir: str, out_dir: str | None
     The aggregate lives in the state store (complete mode); each micro-batch stores a snapshot as a
     new version and the latest one is the result."""
     out_dir = out_dir or run_folder(spark, "sensor_running_mean")
-    store = VersionedTables(spark, out_dir)
     temps = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(is_temperature_topic(F.col("topic")))
     readings = distinct_messages(temps).select(
         sensor_of(F.col("topic")).alias("sensor"), integer_value(trimmed(F.col("payload"))).alias("value")
@@ -69,12 +68,12 @@ def sensor_running_mean(spark: SparkSession, data_dir: str, out_dir: str | None
     # Readings are 64-bit, so their sum is kept in DECIMAL(38, 0), which cannot overflow here.
     total = F.sum(F.col("value").cast("decimal(38,0)")).cast("decimal(38,0)")
     means = readings.groupBy("sensor").agg(F.count(F.lit(1)).alias("readings"), total.alias("total"))
-    sink = means.writeStream.outputMode("complete").foreachBatch(lambda df, bid: store.write("means", df, int(bid)))
-    drain(sink, f"{out_dir}/_checkpoint")
-    found = store.versions("means")
-    if not found:
-        return spark.createDataFrame([], "sensor string, readings bigint, mean_value double")
-    latest = spark.read.schema(SENSOR_MEANS).parquet(f"{out_dir}/means/v={found[-1]}")
+
+    def step(snapshot: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
+        store.write("means", snapshot, version)
+
+    store = run_versioned(means, out_dir, step, flush_at_end=False, output_mode="complete")
+    latest = store.read_state("means", SENSOR_MEANS)
     return latest.select("sensor", "readings", (F.col("total").cast("double") / F.col("readings")).alias("mean_value"))
 
 
@@ -96,17 +95,16 @@ def number_study(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Each micro-batch stores its distinct classified messages and its rejected payloads as a new
     version (``numbers`` and ``rejected`` in ``out_dir``); the study aggregates the stored rows."""
     out_dir = out_dir or run_folder(spark, "number_study")
-    store = VersionedTables(spark, out_dir)
     nums = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(F.col("topic") == NUMBERS_TOPIC)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
         typed = with_number_columns(batch)
         real = F.when(F.col("real_value") == 0, F.lit(0.0)).otherwise(F.col("real_value"))
         rows = typed.select("seq", "kind", "int_value", real.alias("real_value"), is_prime(F.col("int_value")).alias("is_prime"))
-        store.write("numbers", rows, int(batch_id))
-        store.write("rejected", typed.filter(F.col("kind") == "invalid").select("seq", "payload"), int(batch_id))
+        store.write("numbers", rows, version)
+        store.write("rejected", typed.filter(F.col("kind") == "invalid").select("seq", "payload"), version)
 
-    drain(distinct_messages(nums).writeStream.foreachBatch(each), f"{out_dir}/_checkpoint")
+    store = run_versioned(distinct_messages(nums), out_dir, step, flush_at_end=False)
     return summarize_numbers(store.read_all("numbers", NUMBER_ROWS))
 
 

@@ -64,8 +64,8 @@ def merge_runs_stream(
     stream = read_table_stream(spark, data_dir, "runs", max_files_per_trigger).dropDuplicates(["producer", "seq"])
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        before = store.read_state("producers", version, PRODUCERS)
-        slots = store.read_state("pending", version, RUNS).unionByName(batch.select("producer", "seq", "value"))
+        before = store.read_state("producers", PRODUCERS)
+        slots = store.read_state("pending", RUNS).unionByName(batch.select("producer", "seq", "value"))
         slots = slots.join(before.select("producer", "known_through"), on="producer", how="left").withColumn(
             "known_through", F.coalesce(F.col("known_through"), F.lit(0))
         ).filter(F.col("seq") > F.col("known_through"))
@@ -94,11 +94,11 @@ def merge_runs_stream(
                 "producer", F.coalesce("known_through", F.lit(0)).alias("known_through"), "top", "end_seq"
             )
         store.write("producers", prods, version)
-        prods = store.spark.read.schema(PRODUCERS).parquet(f"{store.root}/producers/v={version}")
+        prods = store.read_written("producers", version, PRODUCERS)
         done = F.col("end_seq").isNotNull() & (F.col("end_seq") <= F.col("known_through"))
         floor = prods.select(F.min(F.when(done, F.lit(NO_FLOOR)).otherwise(F.coalesce("top", F.lit(0)))).alias("f")).scalar()
         waiting = numbered.filter(~F.col("_next")).select("producer", "seq", "value")
-        candidates = store.read_state("held", version, RUNS).unionByName(absorbed.select("producer", "seq", "value"))
+        candidates = store.read_state("held", RUNS).unionByName(absorbed.select("producer", "seq", "value"))
         if final:
             # At the end of the input an end marker beyond a gap still ends its run.
             late_ends = waiting.groupBy("producer").agg(F.min(F.when(F.col("value") == END_OF_RUN, F.col("seq"))).alias("_e"))
@@ -110,18 +110,16 @@ def merge_runs_stream(
             ready = F.lit(True)
         else:
             ready = F.coalesce(F.col("value") < floor, F.lit(False))
-        offset = store.read_state("emitted", version, COUNT).select(F.coalesce(F.max("n"), F.lit(0))).scalar()
+        offset = store.read_state("emitted", COUNT).select(F.coalesce(F.max("n"), F.lit(0))).scalar()
         numbered_rows = with_global_positions(candidates.filter(ready), MERGE_ORDER)
         rows = numbered_rows.withColumn("position", F.col("position") + offset).select(*MERGE_COLUMNS)
         store.write("merged", rows, version)
-        merged_now = store.spark.read.schema(MERGED).parquet(f"{store.root}/merged/v={version}")
+        merged_now = store.read_written("merged", version, MERGED)
         store.write("emitted", merged_now.agg(F.count(F.lit(1)).alias("n")).select((F.col("n") + offset).alias("n")), version)
         store.write("held", candidates.filter(~ready), version)
         live = waiting.join(ends, on="producer", how="left").filter(F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq")))
-        kept_pending = live if not final else live.filter(F.lit(False))
-        store.write("pending", kept_pending.select("producer", "seq", "value"), version)
-        store.write("progress", store.spark.createDataFrame([(version,)], "n bigint"), version)
+        store.write("pending", live.select("producer", "seq", "value"), version)
         numbered.unpersist()
 
-    store = run_versioned(stream, out_dir, step, flush_at_end=finish, version_table="progress")
-    return store.read_all("merged", MERGED).select(*MERGE_COLUMNS)
+    store = run_versioned(stream, out_dir, step, flush_at_end=finish)
+    return store.results("merged", MERGED).select(*MERGE_COLUMNS)

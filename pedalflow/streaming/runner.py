@@ -2,21 +2,24 @@
 
 Stateless and built-in stateful jobs use Spark's own sinks and state store. Jobs whose state is
 not a built-in aggregate (a gate, pending timers, chat membership, a merge frontier) use
-:class:`VersionedTables`: every micro-batch ``N`` reads the state written by the latest earlier
-batch, and writes its output and its new state as version ``N`` of each table. A replayed batch
-overwrites its own version, so a restart after a failure neither loses nor doubles anything, and
-all the work stays in Spark DataFrames on the cluster.
+:class:`VersionedTables`: every micro-batch is a step that reads the state of the step before it and
+writes its output and its new state as the next version of each table. What a step wrote counts only
+once the step is recorded, which happens last, so a job that is stopped anywhere neither loses nor
+doubles anything.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 VERSION = "v"
+STEPS = StructType([StructField("batch", LongType())])
 
 
 def drain(writer, checkpoint: str) -> None:
@@ -26,55 +29,65 @@ def drain(writer, checkpoint: str) -> None:
 
 
 class VersionedTables:
-    """Tables under ``root``, each stored as one folder per version: ``<root>/<name>/v=<N>``."""
+    """Tables under ``root``, each stored as one folder per version: ``<root>/<name>/v=<N>``.
+
+    ``last`` is the latest recorded version (-1 before the first) and ``batch`` the latest micro-batch
+    it includes. They are looked up once, when the tables are opened. Later versions are remains of a
+    stopped step: they are never read, and the next step overwrites them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), hpath
-
-    def versions(self, name: str) -> list[int]:
-        fs, path = self._fs(f"{self.root}/{name}")
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            part = status.getPath().getName()
-            if part.startswith(VERSION + "=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(part.split("=", 1)[1]))
-        return sorted(found)
-
-    def latest_before(self, name: str, version: int) -> int | None:
-        earlier = [v for v in self.versions(name) if v < version]
-        return earlier[-1] if earlier else None
-
-    def next_version(self, name: str) -> int:
-        found = self.versions(name)
-        return found[-1] + 1 if found else 0
+        self.root = self.target = root.rstrip("/")
+        self.last = max(self._recorded(), default=-1)
+        self.batch = -1 if self.last < 0 else self.read_written("steps", self.last, STEPS).first()["batch"]
+
+    def _recorded(self) -> list[int]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/steps")
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        folders = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
+        return [int(f.getName().split("=")[1]) for f in folders if fs.exists(f.suffix("/_SUCCESS"))]
+
+    def closing(self) -> VersionedTables:
+        """The same tables, but what is written goes to a new folder and leaves these as they are."""
+        other = VersionedTables(self.spark, self.root)
+        other.target = f"{self.root}/closing/{uuid.uuid4().hex}"
+        return other
 
     def write(self, name: str, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/{VERSION}={version}")
+        writer.parquet(f"{self.target}/{name}/{VERSION}={version}")
+
+    def record(self, version: int, batch: int) -> None:
+        """Make all that was written as ``version`` count."""
+        self.write("steps", self.spark.range(1).select(F.lit(batch).cast("bigint").alias("batch")), version)
+        self.last, self.batch = version, batch
 
-    def read_state(self, name: str, version: int, schema: StructType) -> DataFrame:
-        """The state written by the latest version before ``version``; empty if there is none."""
-        found = self.latest_before(name, version)
-        if found is None:
+    def read_written(self, name: str, version: int, schema: StructType) -> DataFrame:
+        """What the running step has written to a table."""
+        return self.spark.read.schema(schema).parquet(f"{self.target}/{name}/{VERSION}={version}")
+
+    def read_state(self, name: str, schema: StructType) -> DataFrame:
+        """The state that the last recorded step left; empty if there is none."""
+        if self.last < 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{VERSION}={found}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{VERSION}={self.last}")
 
     def read_all(self, name: str, schema: StructType) -> DataFrame:
-        """Every version of an output table, with its version number in column ``v``."""
+        """Every recorded version of an output table, with its version number in column ``v``."""
         full = StructType(schema.fields + [StructField(VERSION, LongType(), True)])
-        if not self.versions(name):
+        if self.last < 0:
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(full).parquet(f"{self.root}/{name}").filter(F.col(VERSION) <= self.last)
+
+    def results(self, name: str, schema: StructType) -> DataFrame:
+        """``read_all``, and what the closing step wrote if these are the tables of one."""
+        rows = self.read_all(name, schema)
+        if self.target == self.root:
+            return rows
+        return rows.unionByName(self.spark.read.schema(rows.schema).parquet(f"{self.target}/{name}"))
 
 
 def run_versioned(
@@ -82,42 +95,52 @@ def run_versioned(
     root: str,
     step: Callable[[DataFrame, int, VersionedTables, bool], None],
     flush_at_end: bool = True,
-    version_table: str = "progress",
+    output_mode: str = "append",
 ) -> VersionedTables:
     """Drive ``stream`` through ``step(batch, version, store, final)`` until the input is drained.
 
-    ``step`` must write a ``version_table`` version for each call. With ``flush_at_end`` it is
-    called once more with an empty batch and ``final=True`` once all available input has been
-    read: the caller declares the input complete, so every buffered row is final. Leave it off
-    while more input is still to come.
+    ``step`` must write the same tables in each call. With ``flush_at_end`` it is called once more
+    with an empty batch and ``final=True`` once all available input has been read, to write every row
+    that still waits for later input. That closing step leaves the stored state alone: if more input
+    comes after all, the next run goes on as if there had been no end. The tables returned give the
+    job's ``results``.
     """
     spark = stream.sparkSession
     store = VersionedTables(spark, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        step(batch, int(batch_id), store, False)
-
-    drain(stream.writeStream.foreachBatch(each), f"{root}/_checkpoint")
+        if batch_id <= store.batch:
+            # Recorded, but the job stopped before Spark noted it: only Spark's own state is missing.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        version = store.last + 1
+        step(batch, version, store, False)
+        store.record(version, int(batch_id))
+        batch.unpersist()
+
+    drain(stream.writeStream.outputMode(output_mode).foreachBatch(each), f"{root}/_checkpoint")
     if flush_at_end:
-        empty = spark.createDataFrame([], stream.schema)
-        step(empty, store.next_version(version_table), store, True)
+        store = store.closing()
+        step(spark.createDataFrame([], stream.schema), store.last + 1, store, True)
     return store
 
 
 PROGRESS = StructType([StructField("max_ts", TimestampType(), True)])
 
 
-def event_time_progress(batch: DataFrame, store: VersionedTables, version: int) -> DataFrame:
+def event_time_progress(batch: DataFrame, store: VersionedTables) -> DataFrame:
     """The largest event time ``ts`` seen up to this batch, as a one-row DataFrame."""
-    previous = store.read_state("progress", version, PROGRESS)
+    previous = store.read_state("progress", PROGRESS)
     seen = batch.select(F.col("ts").alias("max_ts")).unionByName(previous)
     return seen.agg(F.max("max_ts").alias("max_ts"))
 
 
 def released_by_watermark(store: VersionedTables, version: int, lateness_s: int, final: bool):
     """A predicate on ``ts``: rows the watermark (largest ``ts`` seen minus ``lateness_s``) has
-    passed, read from this batch's ``progress`` version; everything at the end of the input."""
+    passed, read from this batch's ``progress`` version; everything at the end of the input. Rows
+    without a time need not wait."""
     if final:
         return F.lit(True)
-    now = store.spark.read.schema(PROGRESS).parquet(f"{store.root}/progress/{VERSION}={version}").select(F.max("max_ts")).scalar()
-    return F.col("ts") <= F.timestamp_micros(F.unix_micros(now) - F.lit(lateness_s * 1_000_000))
+    now = store.read_written("progress", version, PROGRESS).select(F.max("max_ts")).scalar()
+    return F.coalesce(F.col("ts") <= F.timestamp_micros(F.unix_micros(now) - F.lit(lateness_s * 1_000_000)), F.lit(True))

@@ -3,15 +3,14 @@
 All three keep their state in :class:`~pedalflow.streaming.runner.VersionedTables`, so pending
 timers, the gate and open windows survive restarts, and every output row is written once.
 
-Event time is the messages' ``ts``. The gate and the monitor hold rows until the event-time
-watermark (the largest ``ts`` seen minus ``allowed_lateness_s``) passes them, then apply them in
-(ts, seq) order; when the input is drained everything still held is final and is flushed.
+Event time is the messages' ``ts``. The monitor writes a window once the event-time watermark (the
+largest ``ts`` seen minus ``allowed_lateness_s``) passes it. Late readings correct what was written.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -56,9 +55,8 @@ def timer_service(spark: SparkSession, data_dir: str, out_dir: str | None = None
     feed = distinct_messages(read_table_stream(spark, data_dir, "messages", max_files_per_trigger)).select("seq", "ts", "topic", "payload")
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        progress = event_time_progress(batch, store, version)
-        store.write("progress", progress, version)
-        now = store.spark.read.schema(PROGRESS).parquet(f"{store.root}/progress/v={version}").select(F.max("max_ts")).scalar()
+        store.write("progress", event_time_progress(batch, store), version)
+        now = store.read_written("progress", version, PROGRESS).select(F.max("max_ts")).scalar()
         decoded = batch.filter(F.col("topic") == TIMER_TOPIC).withColumn("req", decode_request(F.col("payload")))
         store.write("rejected", decoded.filter(~F.col("req.valid")).select("seq", "ts", "payload"), version)
         fresh = decoded.filter(F.col("req.valid")).select(
@@ -67,14 +65,14 @@ def timer_service(spark: SparkSession, data_dir: str, out_dir: str | None = None
             F.col("req.target").alias("topic"),
             F.col("req.body").alias("payload"),
         )
-        waiting = store.read_state("pending", version, TIMERS).unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        waiting = store.read_state("pending", TIMERS).unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         due = F.col("due_ts") <= now
         store.write("released", waiting.filter(due), version)
         store.write("pending", waiting.filter(~F.coalesce(due, F.lit(False))), version)
         waiting.unpersist()
 
     store = run_versioned(feed, out_dir, step, flush_at_end=False)
-    return store.read_all("released", TIMERS).select("request_seq", "due_ts", "topic", "payload")
+    return store.results("released", TIMERS).select("request_seq", "due_ts", "topic", "payload")
 
 
 GATE_ROWS = StructType(
@@ -94,6 +92,7 @@ FORWARDED = StructType(
         StructField("humidity", DoubleType()),
     ]
 )
+JUDGED_FROM = StructType([StructField("start", TimestampType())])
 
 
 def humidity_gate_service(
@@ -102,46 +101,49 @@ def humidity_gate_service(
     sensor_topic: str = DEFAULT_GATE_SENSOR,
     k0: float = 25,
     k1: float = 70,
-    allowed_lateness_s: int = 86400,
     out_dir: str | None = None,
-    finish: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Forward humidity readings while the gate is open, as a stream.
 
-    Readings wait in ``buffer`` until the watermark passes them. The gate state between batches is
-    two carried rows: the latest deciding thermometer reading and the latest closing humidity
-    reading, which is all the gate needs to decide on any later reading. Returns every forwarded row."""
+    A reading counts at its event time however late it arrives. Each micro-batch judges all readings
+    from the hour of its earliest one on, and what it forwards replaces what was forwarded from there
+    on before. The gate at that hour follows from the last signals of the hours before, which are
+    stored beside the readings; so input in order costs no more than its own hours. Returns every
+    forwarded row as it stands."""
     out_dir = out_dir or run_folder(spark, "humidity_gate_service")
     stream = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(F.col("topic").isin(sensor_topic, HUMIDITY_TOPIC))
     readings = distinct_messages(stream).select(
         "seq", "ts", "site", "topic", numeric_reading(F.col("payload")).alias("value")
     ).filter(F.col("value").isNotNull())
+    topic, value, reading = F.col("topic"), F.col("value"), F.struct("ts", "seq", "site", "topic", "value")
+
+    def signals(rows: DataFrame, *keys: Column) -> DataFrame:
+        """The last reading that sets the gate and the last that can close it."""
+        latest = rows.groupBy(*keys).agg(
+            F.max(F.when(gate_signal(topic, value, sensor_topic, k0).isNotNull(), reading)).alias("g"),
+            F.max(F.when(gate_closer(topic, value, k1).isNotNull(), reading)).alias("c"),
+        )
+        return latest.select(F.explode(F.array("g", "c")).alias("r")).filter("r IS NOT NULL").select("r.*")
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("progress", event_time_progress(batch, store, version), version)
-        rows = store.read_state("buffer", version, GATE_ROWS).unionByName(batch)
-        ready = released_by_watermark(store, version, allowed_lateness_s, final)
-        store.write("buffer", rows.filter(~ready), version)
-        carried = store.read_state("carry", version, GATE_ROWS).withColumn("_carried", F.lit(True))
-        todo = rows.filter(ready).withColumn("_carried", F.lit(False)).unionByName(carried)
-        todo = todo.persist(StorageLevel.MEMORY_AND_DISK)
-        judged = gate_passes(todo, sensor_topic, k0, k1)
+        store.write("readings", batch, version)
+        store.write("signals", signals(batch, F.date_trunc("hour", "ts")), version)
+        store.write("judged_from", batch.agg(F.date_trunc("hour", F.min("ts")).alias("start")), version)
+        start = store.read_written("judged_from", version, JUDGED_FROM).select(F.max("start")).scalar()
+        again = store.read_all("readings", GATE_ROWS).drop("v").filter(F.col("ts") >= start)
+        before = signals(store.read_all("signals", GATE_ROWS).filter(F.col("ts") < start))
+        todo = batch.withColumn("_carried", F.lit(False)).unionByName(again.withColumn("_carried", F.lit(False)))
+        judged = gate_passes(todo.unionByName(before.withColumn("_carried", F.lit(True))), sensor_topic, k0, k1)
         out = judged.filter(F.col("passes") & ~F.col("_carried"))
         store.write("forwarded", out.select("seq", "ts", "site", F.col("value").alias("humidity")), version)
-        topic, value = F.col("topic"), F.col("value")
-        latest = todo.agg(
-            F.max(F.when(gate_signal(topic, value, sensor_topic, k0).isNotNull(), F.struct("ts", "seq", "site", "topic", "value"))).alias("g"),
-            F.max(F.when(gate_closer(topic, value, k1).isNotNull(), F.struct("ts", "seq", "site", "topic", "value"))).alias("c"),
-        )
-        carry = latest.select(F.explode(F.array("g", "c")).alias("r")).filter(F.col("r").isNotNull()).select(
-            "r.seq", "r.ts", "r.site", "r.topic", "r.value"
-        )
-        store.write("carry", carry, version)
-        todo.unpersist()
 
-    store = run_versioned(readings, out_dir, step, flush_at_end=finish)
-    return store.read_all("forwarded", FORWARDED).select("seq", "ts", "site", "humidity")
+    store = run_versioned(readings, out_dir, step, flush_at_end=False)
+    # One row a micro-batch: from when on later ones have replaced its output.
+    later = Window.orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, -1)
+    replaced = store.read_all("judged_from", JUDGED_FROM).select("v", F.min("start").over(later).alias("replaced_from"))
+    rows = store.results("forwarded", FORWARDED).join(replaced, "v")
+    return rows.filter("replaced_from IS NULL OR ts IS NULL OR ts < replaced_from").select("seq", "ts", "site", "humidity")
 
 
 WINDOW_PARTS = StructType(
@@ -194,7 +196,7 @@ def temperature_monitor(
     width_us = width_seconds * 1_000_000
 
     def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("progress", event_time_progress(batch, store, version), version)
+        store.write("progress", event_time_progress(batch, store), version)
         both = batch.withColumn("sensor", F.explode(F.array(F.col("sensor"), F.lit(None).cast("string"))))
         fresh = both.groupBy(epoch_window_start(F.col("ts"), width_seconds).alias("window_start"), "sensor").agg(
             F.count(F.lit(1)).alias("readings"),
@@ -202,7 +204,7 @@ def temperature_monitor(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        merged = _merge_parts(store.read_state("open", version, WINDOW_PARTS).unionByName(fresh))
+        merged = _merge_parts(store.read_state("open", WINDOW_PARTS).unionByName(fresh))
         merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
         window_end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us))
         closed = released_by_watermark(store, version, allowed_lateness_s, final)
@@ -213,7 +215,7 @@ def temperature_monitor(
             previous = store.spark.createDataFrame([], WINDOW_PARTS)
         else:
             days = (F.col("day") >= span["lo"] // DAY_US) & (F.col("day") <= span["hi"] // DAY_US)
-            stored = store.read_all("windows", EMITTED_WINDOWS).filter(days & (F.col("v") < version)).drop("day")
+            stored = store.read_all("windows", EMITTED_WINDOWS).filter(days).drop("day")
             emitted = latest_rows(stored)
             keys = ready.select(F.col("window_start").alias("_ws"), F.col("sensor").alias("_s"))
             touched = (emitted["window_start"] == keys["_ws"]) & emitted["sensor"].eqNullSafe(keys["_s"])
@@ -224,7 +226,7 @@ def temperature_monitor(
         merged.unpersist()
 
     store = run_versioned(readings, out_dir, step, flush_at_end=finish)
-    final_rows = latest_rows(store.read_all("windows", EMITTED_WINDOWS).drop("day"), keep_version=False)
+    final_rows = latest_rows(store.results("windows", EMITTED_WINDOWS).drop("day"), keep_version=False)
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us))
     return final_rows.select(
         "window_start",

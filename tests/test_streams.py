@@ -7,7 +7,9 @@ import pytest
 
 from pedalflow.streaming.sql import reference_sql
 from pedalflow.streaming import chat as chat_stream
+from pedalflow.plans.chat import fan_out_messages
 from pedalflow.streaming import feed, merge, services
+from pedalflow.streaming.runner import VersionedTables, run_versioned
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -37,7 +39,7 @@ JOBS = {
     "chat_server": ("room_events", "seq", lambda s, d, o, **kw: chat_stream.chat_server(s, d, out_dir=o, **kw)),
     "merge_runs_stream": ("runs", "seq", lambda s, d, o, **kw: merge.merge_runs_stream(s, d, out_dir=o, **kw)),
 }
-FLUSHING = {"humidity_gate_service", "temperature_monitor", "chat_server", "merge_runs_stream"}
+FLUSHING = {"temperature_monitor", "chat_server", "merge_runs_stream"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -58,6 +60,88 @@ def test_many_batches_and_restart(spark, tmp_path, name):
     assert_same(result, source, reference_sql(name))
 
 
+@pytest.mark.parametrize("name", sorted(FLUSHING | {"humidity_gate_service"}))
+def test_input_that_grows_after_the_end(spark, tmp_path, name):
+    """Finish, run without new files, add files, run again."""
+    table, order, run = JOBS[name]
+    source = os.path.join(data_root(), "odd")
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    paths = split_table(source, table, 3, data, order)
+    os.rename(paths[2], paths[2] + ".held")
+    first = run(spark, data, out).count()
+    assert run(spark, data, out).count() == first
+    os.rename(paths[2] + ".held", paths[2])
+    assert_same(run(spark, data, out), source, reference_sql(name))
+
+
+def test_stop_at_each_write(spark, tmp_path, monkeypatch):
+    """A job that is stopped before and after each of its writes in turn loses and doubles nothing."""
+    folder, root = str(tmp_path / "in"), str(tmp_path / "out")
+    for value in (1, 10):
+        spark.range(value, value + 2).coalesce(1).write.mode("append").parquet(folder)
+    schema = spark.read.parquet(folder).schema
+
+    def step(batch, version, store, final):
+        rows = store.read_state("held", schema).unionByName(batch)
+        store.write("held", rows.filter("id % 2 = 1" if not final else "false"), version)
+        store.write("out", rows.filter("id % 2 = 0" if not final else "true"), version)
+
+    write, done = VersionedTables.write, set()
+
+    def stopping(self, name, df, version, *args):
+        for moment in ("before", "after"):
+            if (name, version, self.target == self.root, moment) not in done:
+                done.add((name, version, self.target == self.root, moment))
+                raise RuntimeError("stopped by the test")
+            if moment == "before":
+                write(self, name, df, version, *args)
+
+    monkeypatch.setattr(VersionedTables, "write", stopping)
+    for _ in range(30):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder).dropDuplicates(["id"])
+        try:
+            store = run_versioned(stream, root, step)
+            break
+        except Exception as stop:
+            assert "stopped by the test" in str(stop)
+    assert len(done) == 16  # two steps of three writes, a closing one of two
+    assert sorted(r.id for r in store.results("out", schema).collect()) == [1, 2, 10, 11]
+
+
+def test_chat_events_whose_times_run_backwards(spark, tmp_path):
+    from tests.tables import at, write_in_parts
+
+    def e(seq, t, member, action):
+        return dict(seq=seq, ts=at(t), room=1, member=member, action=action, body="hello" if action == "message" else None)
+
+    # Chat events made up for the test: later ones carry earlier times.
+    first = [e(1, 5000, 1, "join"), e(2, 4000, 2, "join"), e(3, 1000, 1, "message")]
+    later = [e(4, 3000, 2, "quit"), e(5, 9000, 1, "message"), e(6, 100, 2, "join")]
+    folder = str(tmp_path / "data")
+    write_in_parts(spark, folder, "room_events", [first, later])
+    result = chat_stream.chat_server(spark, folder, out_dir=str(tmp_path / "o"), max_files_per_trigger=1)
+    columns = result.columns
+    assert sorted(map(str, result.collect())) == sorted(map(str, fan_out_messages(spark, folder).select(columns).collect()))
+
+
+def test_gate_corrects_what_it_forwarded_long_ago(spark, tmp_path):
+    from tests.tables import at, write_in_parts
+
+    def m(seq, t, topic, payload):
+        return dict(seq=seq, ts=at(t), site=0, topic=topic, payload=payload, qos=0, retain=False)
+
+    week = 7 * 86400
+    parts = [
+        [m(1, 10, "temperature/s0", "31"), m(2, 20, "humidity", "40"), m(3, week, "humidity", "41")],
+        [m(4, 2 * week, "humidity", "42")],
+        [m(5, 15, "temperature/s0", "20"), m(6, week + 1, "temperature/s0", "35"), m(7, 12, "humidity", "43")],
+    ]
+    folder = str(tmp_path / "data")
+    write_in_parts(spark, folder, "messages", parts)
+    out = services.humidity_gate_service(spark, folder, "temperature/s0", 25, 70, out_dir=str(tmp_path / "o"), max_files_per_trigger=1)
+    assert [r.seq for r in out.orderBy("seq").collect()] == [4, 7]
+
+
 def test_merge_waits_for_listed_producers(spark, tmp_path):
     source = os.path.join(data_root(), "odd")
     data = str(tmp_path / "data")
