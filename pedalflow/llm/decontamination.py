@@ -27,7 +27,7 @@ SHARD_WORDS = 2_000_000
 PASS_BYTES = 64 << 20
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII; A-Z count as a-z.
-_TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 _GAP = 1  # ends a run of indexed words; the ids of words start above it
 
@@ -35,7 +35,7 @@ FOUND = "n_words bigint, n_hit bigint, items array<string>, spans array<struct<s
 
 
 def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_TO_WORDS).split()
+    return text.translate(WORD_BYTES).split()
 
 
 @dataclass

@@ -2,32 +2,33 @@
 
 A document's k-mers are its runs of five words, each labelled with how often it occurred before. A
 sketch takes the three k-mers that a hash function puts first and keeps them in text order, so it
-agrees for texts that share k-mers in the same order. Documents that share two sketches are candidates;
+agrees for texts that share k-mers in the same order. Documents that share a sketch are candidates;
 aligning their k-mers inside a diagonal band decides.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from pedalflow.llm.arrow_columns import append_columns
-from pedalflow.llm.decontamination import words_of
-from pedalflow.session import shared_dir
+from pedalflow.llm.decontamination import WORD_BYTES
+from pedalflow.session import run_folder, shared_dir
 
 KMER_WORDS = 5
 MIN_SIMILARITY = 0.8
 # Two texts of similarity 0.8 share a sketch of 3 k-mers with a chance of about 0.5, so about one pair
-# in 70,000 shares fewer than 2 of 20. Texts that only have a passage in common seldom share 2.
+# in a million shares none of 20.
 SKETCH_KMERS = 3
 SKETCHES = 20
-SHARED_SKETCHES = 2
+# Turns in which every bucket takes part; later ones are for buckets whose classes still merge.
+FIRST_TURNS = 3
 _CELLS = 1 << 20  # hashes held at a time while sketching
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -39,20 +40,46 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_SEEDS = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))
+# Odd factors: each puts the k-mers, whose hashes are mixed already, in another order.
+_SEEDS = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
+_PLACES = _mixed(np.arange(101, 101 + KMER_WORDS, dtype=np.uint64)) | np.uint64(1)
+_BYTES = _mixed(np.arange(1001, 1257, dtype=np.uint64))
+_LAST = np.uint64(2**64 - 1)
+
+
+@lru_cache(maxsize=4)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2**bits powers of an odd number modulo 2**64, and their inverses."""
+    factors = int(_ODD), pow(int(_ODD), -1, 2**64)
+    return tuple(np.cumprod(np.full(1 << bits, x, dtype=np.uint64)) for x in factors)
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    """A polynomial hash of each word, from running sums over the text's bytes."""
+    letters = np.frombuffer(b" " + text.translate(WORD_BYTES) + b" ", dtype=np.uint8)
+    inside = letters != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, stops = edges[::2], edges[1::2]
+    powers, inverses = _powers(len(letters).bit_length())
+    sums = _BYTES.take(letters)
+    sums *= powers[: len(letters)]
+    np.cumsum(sums, out=sums)
+    # The inverse takes a word's place in the text out of its hash.
+    return _mixed((sums[stops] - sums[starts]) * inverses[starts])
 
 
 def labelled_kmers(text: bytes) -> np.ndarray:
     """Hashes of a text's k-mers in order, all different; one of all words if there are fewer than five."""
-    words = words_of(text)
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    n = max(1, len(words) - KMER_WORDS + 1) if words else 0
+    words = _word_hashes(text)
+    n = max(1, len(words) - KMER_WORDS + 1) if len(words) else 0
     kmers = np.zeros(n, dtype=np.uint64)
     for i in range(min(KMER_WORDS, len(words))):
-        kmers = _mixed(kmers + hashes[i : i + n])
-    order = np.argsort(kmers, kind="stable")
-    first = np.concatenate(([True], kmers[order][1:] != kmers[order][:-1]))[:n]
-    if not first.all():
+        kmers += words[i : i + n] * _PLACES[i]
+    kmers = _mixed(kmers)
+    ranked = np.sort(kmers)
+    if (ranked[1:] == ranked[:-1]).any():
+        order = np.argsort(kmers, kind="stable")
+        first = np.concatenate(([True], kmers[order][1:] != kmers[order][:-1]))
         places = np.arange(n)
         earlier = places - np.maximum.accumulate(np.where(first, places, 0))
         kmers[order] = _mixed(kmers[order] + earlier.astype(np.uint64) * _ODD)
@@ -66,10 +93,14 @@ def sketches(kmers: np.ndarray) -> np.ndarray:
     kept, out = min(SKETCH_KMERS, len(kmers)), []
     step = max(1, _CELLS // len(kmers))
     for start in range(0, SKETCHES, step):
-        seeds = _SEEDS[start : start + step, None]
-        ranked = _mixed(kmers[None, :] ^ seeds)
-        places = np.sort(np.argpartition(ranked, kept - 1, axis=1)[:, :kept], axis=1)
-        key = seeds[:, 0].copy()
+        seeds = _SEEDS[start : start + step]
+        ranked, rows = kmers[None, :] * seeds[:, None], np.arange(len(seeds))
+        places = np.empty((len(seeds), kept), dtype=np.int64)
+        for i in range(kept):
+            places[:, i] = ranked.argmin(axis=1)
+            ranked[rows, places[:, i]] = _LAST
+        places.sort(axis=1)
+        key = seeds
         for i in range(kept):
             key = _mixed(key + kmers[places[:, i]])
         out.append(key)
@@ -120,52 +151,62 @@ def _merged(links: DataFrame) -> DataFrame:
     return both.join(near, "b").groupBy(F.col("a").alias("class")).agg(F.least("class", F.min("near")).alias("label"))
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFrame:
     """doc_id and class_id, the smallest doc_id among the documents connected by near-duplicate links.
 
     Equal texts are one class, empty ones included; a document with a null text is alone. Texts without
-    words have no near duplicates. Only distinct texts are compared. In every bucket of texts with
-    a common sketch all are compared with one of them; as long as that links classes, others are drawn
-    in the buckets that still hold several classes. No bucket is cut and no pairs within one are
-    listed.
+    words have no near duplicates. Only distinct texts are compared. In every turn each bucket of
+    texts with a common sketch has one text compared with all that are not in its class yet, and that
+    text leaves the bucket. After ``FIRST_TURNS`` turns only buckets go on in which the last turn
+    merged classes. No bucket is cut and no pairs within one are listed.
     """
     spark = documents.sparkSession
     shared_dir(spark)
+    folder = run_folder(spark, "near_duplicates")
     column = F.col(text)
     keyed = documents.select("doc_id", F.sha2(column.cast("binary"), 256).alias("digest"), column.alias("text"))
-    sketched = append_columns(keyed, "text", "sketches array<bigint>", _sketch_batch).drop("text").checkpoint()
-    texts = (
+    sketched = _stored(append_columns(keyed, "text", "sketches array<bigint>", _sketch_batch).drop("text"), f"{folder}/sketches")
+    texts = _stored(
         sketched.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
-        .withColumn("node", F.monotonically_increasing_id()).checkpoint()
+        .withColumn("node", F.monotonically_increasing_id()), f"{folder}/texts",
     )
-    # Texts of one to four words have one k-mer and share all sketches or none.
-    buckets = texts.select("node", "digest", F.explode("sketches").alias("sketch"))
+    # Texts of one to seven words have up to three k-mers and share all sketches or none.
+    buckets = texts.select("node", F.explode("sketches").alias("sketch"))
     common = buckets.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
-    buckets = buckets.join(common, "sketch").checkpoint()
-    wanted = buckets.select("digest", "node").distinct()
-    bodies = keyed.join(wanted, "digest").groupBy("node").agg(F.first("text").cast("binary").alias("body")).checkpoint()
-
-    own = texts.select("node", "sketches")
-    classes = buckets.select("node", F.col("node").alias("class")).distinct().checkpoint()
+    members = _stored(
+        buckets.join(common, "sketch").select("sketch", "node", F.col("node").alias("class"), F.lit(True).alias("merged")), f"{folder}/members"
+    )
+    classes = members.select("node", "class").distinct().checkpoint()
+    wanted = texts.join(classes, "node").select("digest", "node", "first_id")
+    bodies = _stored(
+        keyed.join(wanted, "digest").where("doc_id = first_id").dropDuplicates(["node"]).select("node", F.col("text").cast("binary").alias("body")),
+        f"{folder}/bodies",
+    )
     for turn in count():
-        members = buckets.select("sketch", "node").join(classes, "node")
-        drawn = F.min(F.struct(F.xxhash64("node", F.when(F.lit(turn > 0), F.col("sketch")), F.lit(turn)), F.col("node"), F.col("class")))
-        heads = members.groupBy("sketch").agg(drawn.alias("head"), F.min("class").alias("low"), F.max("class").alias("high"))
-        pairs = (
-            members.join(heads.where("low < high"), "sketch").where("class != head.class")
-            .select("node", "class", F.col("head.node").alias("head"), F.col("head.class").alias("head_class")).distinct()
-            .join(own, "node").join(own.select(F.col("node").alias("head"), F.col("sketches").alias("head_sketches")), "head")
-            .where(F.size(F.array_intersect("sketches", "head_sketches")) >= SHARED_SKETCHES).drop("sketches", "head_sketches")
-        )
-        with_head = pairs.join(bodies.select(F.col("node").alias("head"), F.col("body").alias("a")), "head")
-        both = with_head.join(bodies.withColumnRenamed("body", "b"), "node")
+        head = F.min(F.struct(F.xxhash64("node"), F.col("node"), F.col("class"))).alias("head")
+        heads = members.groupBy("sketch").agg(head, F.min("class").alias("low"), F.max("class").alias("high"), F.bool_or("merged").alias("active"))
+        active = heads.where("low < high" if turn < FIRST_TURNS else "low < high AND active").select("sketch", "head")
+        members = members.join(active, "sketch").where("node != head.node").checkpoint()
+        pairs = members.where("class != head.class").select(
+            "node", "class", F.col("head.node").alias("head"), F.col("head.class").alias("head_class")
+        ).distinct()
+        with_body = pairs.join(bodies.withColumnRenamed("body", "b"), "node")
+        both = with_body.join(bodies.select(F.col("node").alias("head"), F.col("body").alias("a")), "head")
         judged = append_columns(
             both.select("class", "head_class", F.struct("a", "b").alias("texts")), "texts", "similarity double", _similar_batch
         )
         links = judged.where(F.col("similarity") >= MIN_SIMILARITY).select(F.col("class").alias("a"), F.col("head_class").alias("b")).distinct().checkpoint()
-        if links.isEmpty():
+        if links.isEmpty() and (turn >= FIRST_TURNS or members.isEmpty()):
             break
-        classes = classes.join(_merged(links), "class", "left").select("node", F.coalesce("label", "class").alias("class")).checkpoint()
+        labels = _merged(links).checkpoint()
+        merged = F.coalesce("label", "class")
+        classes = classes.join(labels, "class", "left").select("node", merged.alias("class")).checkpoint()
+        members = members.join(labels, "class", "left").select("sketch", "node", merged.alias("class"), (merged != F.col("class")).alias("merged"))
 
     placed = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("class", "node").alias("class"))
     named = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))
