@@ -177,7 +177,9 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
     )
     # Texts of one to seven words have up to three k-mers and share all sketches or none.
     buckets = texts.select("node", F.explode("sketches").alias("sketch"))
-    common = buckets.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
+    # Buckets of the same texts would repeat each other's comparisons, so one of them stands for all.
+    same = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"nodes{i}") for i in range(2)]]
+    common = buckets.groupBy("sketch").agg(*same).where("n > 1").groupBy("n", "nodes0", "nodes1").agg(F.min("sketch").alias("sketch")).select("sketch")
     members = _stored(
         buckets.join(common, "sketch").select("sketch", "node", F.col("node").alias("class"), F.lit(True).alias("merged")), f"{folder}/members"
     )
