@@ -3,12 +3,14 @@
 A document's k-mers are its runs of five words, each labelled with how often it occurred before. A
 sketch takes the three k-mers that a hash function puts first and keeps them in text order, so it
 agrees for texts that share k-mers in the same order. Documents that share a sketch are candidates;
-aligning their k-mers inside a diagonal band decides.
+aligning their k-mers inside a diagonal band decides. Where many different texts share a sketch, only
+those that also share one of their rarest k-mers are compared: similar texts always do.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import count
 
@@ -27,7 +29,7 @@ MIN_SIMILARITY = 0.8
 # in a million shares none of 20.
 SKETCH_KMERS = 3
 SKETCHES = 20
-# Turns in which every bucket takes part; later ones are for buckets whose classes still merge.
+# Turns in which a bucket has one text compared with the others; after them, ever more at a time.
 FIRST_TURNS = 3
 _CELLS = 1 << 20  # hashes held at a time while sketching
 
@@ -130,8 +132,13 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _sketch_batch(texts: pa.Array) -> list[pa.Array]:
-    rows = [sketches(labelled_kmers(x.as_py() or b"")).view(np.int64) for x in texts.cast(pa.large_binary())]
-    return [pa.array(rows, pa.list_(pa.int64()))]
+    kmers = [labelled_kmers(x.as_py() or b"") for x in texts.cast(pa.large_binary())]
+    rows = [sketches(x).view(np.int64) for x in kmers]
+    return [pa.array(rows, pa.list_(pa.int64())), pa.array([len(x) for x in kmers], pa.int64())]
+
+
+def _kmer_batch(texts: pa.Array) -> list[pa.Array]:
+    return [pa.array([labelled_kmers(x.as_py()).view(np.int64) for x in texts], pa.list_(pa.int64()))]
 
 
 def _similar_batch(pairs: pa.Array) -> list[pa.Array]:
@@ -156,59 +163,118 @@ def _stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _members(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts of all buckets that hold several, with the bucket's size n and their class.
+
+    Buckets of the same texts would repeat each other's comparisons, so one of them stands for all.
+    ``shared`` is the number of buckets that a text has in common with others: an original has more
+    than its edited copies.
+    """
+    same = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"nodes{i}") for i in range(2)]]
+    common = (
+        buckets.groupBy("bucket").agg(*same).where("n > 1").groupBy("n", "nodes0", "nodes1")
+        .agg(F.min("bucket").alias("bucket"), F.count(F.lit(1)).alias("equal")).select("bucket", "n", "equal")
+    )
+    members = buckets.join(common, "bucket").checkpoint()
+    shared = members.groupBy("node").agg(F.sum("equal").alias("shared"))
+    return members.drop("equal").join(shared.join(classes, "node"), "node").checkpoint()
+
+
+def _rare_kmers(bodies: DataFrame) -> DataFrame:
+    """Buckets by k-mer that hold every pair of similar texts.
+
+    Texts of ``MIN_SIMILARITY`` have that share of the longer one's k-mers in common. So if each text
+    leaves out one k-mer less than that share, the most frequent ones, they still have one in common.
+    """
+    kmers = append_columns(bodies, "body", "kmers array<bigint>", _kmer_batch).select("node", "size", F.explode("kmers").alias("kmer"))
+    frequent = kmers.groupBy("kmer").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    ranked = kmers.join(frequent, "kmer").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("texts", "kmer"))).alias("kmers"))
+    # K-mers of one text only are the rarest and need no bucket. The small term is for rounding.
+    kept = F.size("kmers") - F.ceil(F.col("size") * MIN_SIMILARITY - 1e-6) + 1
+    rarest = F.slice("kmers", F.lit(1), F.greatest(kept, F.lit(0)).cast("int"))
+    return ranked.select("node", "size", F.explode(rarest).alias("rare")).select(F.col("rare.kmer").alias("bucket"), "node", "size")
+
+
+def _open(members: DataFrame) -> DataFrame:
+    """Buckets of more than one class, each with the text that is to be compared next."""
+    order = F.struct(-F.col("shared"), F.xxhash64("node", "bucket"), "node", "class", "size")
+    ends = members.groupBy("bucket").agg(F.min(order).alias("head"), F.min("class").alias("low"), F.max("class").alias("high"))
+    return ends.where("low < high").select("bucket", "head")
+
+
+def _link(members: DataFrame, classes: DataFrame, bodies: DataFrame, turns: Iterable[int]) -> tuple[DataFrame, DataFrame]:
+    """The members left in buckets after ``turns``, and the class of every text.
+
+    In every turn, one or more texts of each open bucket are compared with all others in it that are not
+    in their class yet, and leave it. A bucket closes when it is used up or holds one class.
+    """
+    for turn in turns:
+        members = members.join(_open(members), "bucket").checkpoint()
+        if members.isEmpty():
+            break
+        if turn < FIRST_TURNS:
+            members = members.where("node != head.node")
+            pairs, members = members, members.drop("head")
+        else:
+            drawn = F.pmod(F.xxhash64("node", "bucket"), "n") < 2 ** (turn - FIRST_TURNS + 1)
+            members = members.drop("head").withColumn("drawn", drawn)
+            heads = members.where("drawn").select("bucket", F.struct("node", "class", "size").alias("head"))
+            pairs = members.join(heads, "bucket").where("NOT drawn OR node < head.node")
+            members = members.where("NOT drawn").drop("drawn")
+        # The shorter text's k-mers have to be enough for the similarity.
+        enough = F.least("size", "head.size") / F.greatest("size", "head.size") >= MIN_SIMILARITY
+        pairs = pairs.where("class != head.class").where(enough).select(
+            "node", "class", F.col("head.node").alias("head"), F.col("head.class").alias("head_class")
+        ).distinct()
+        with_body = pairs.join(bodies.select("node", F.col("body").alias("b")), "node")
+        both = with_body.join(bodies.select(F.col("node").alias("head"), F.col("body").alias("a")), "head")
+        judged = append_columns(
+            both.select("class", "head_class", F.struct("a", "b").alias("texts")), "texts", "similarity double", _similar_batch
+        )
+        links = judged.where(F.col("similarity") >= MIN_SIMILARITY).select(F.col("class").alias("a"), F.col("head_class").alias("b")).distinct().checkpoint()
+        if links.isEmpty():
+            continue
+        labels = _merged(links).checkpoint()
+        merged = F.coalesce("label", "class").alias("class")
+        classes = classes.join(labels, "class", "left").select("node", merged).checkpoint()
+        members = members.join(labels, "class", "left").select("bucket", "n", "node", "size", "shared", merged)
+    return members, classes
+
+
 def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFrame:
     """doc_id and class_id, the smallest doc_id among the documents connected by near-duplicate links.
 
     Equal texts are one class, empty ones included; a document with a null text is alone. Texts without
-    words have no near duplicates. Only distinct texts are compared. In every turn each bucket of
-    texts with a common sketch has one text compared with all that are not in its class yet, and that
-    text leaves the bucket. After ``FIRST_TURNS`` turns only buckets go on in which the last turn
-    merged classes. No bucket is cut and no pairs within one are listed.
+    words have no near duplicates. Only distinct texts are compared: those with a common sketch, until
+    each was compared with all that are not in its class yet. Buckets that are still open after
+    ``FIRST_TURNS`` turns are split by rare k-mers, which loses no similar pair.
     """
     spark = documents.sparkSession
     shared_dir(spark)
     folder = run_folder(spark, "near_duplicates")
     column = F.col(text)
     keyed = documents.select("doc_id", F.sha2(column.cast("binary"), 256).alias("digest"), column.alias("text"))
-    sketched = _stored(append_columns(keyed, "text", "sketches array<bigint>", _sketch_batch).drop("text"), f"{folder}/sketches")
+    sketched = _stored(
+        append_columns(keyed, "text", "sketches array<bigint>, size bigint", _sketch_batch).drop("text"), f"{folder}/sketches"
+    )
     texts = _stored(
-        sketched.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
+        sketched.where("digest IS NOT NULL").groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"), F.first("size").alias("size"))
         .withColumn("node", F.monotonically_increasing_id()), f"{folder}/texts",
     )
     # Texts of one to seven words have up to three k-mers and share all sketches or none.
-    buckets = texts.select("node", F.explode("sketches").alias("sketch"))
-    # Buckets of the same texts would repeat each other's comparisons, so one of them stands for all.
-    same = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"nodes{i}") for i in range(2)]]
-    common = buckets.groupBy("sketch").agg(*same).where("n > 1").groupBy("n", "nodes0", "nodes1").agg(F.min("sketch").alias("sketch")).select("sketch")
-    members = _stored(
-        buckets.join(common, "sketch").select("sketch", "node", F.col("node").alias("class"), F.lit(True).alias("merged")), f"{folder}/members"
-    )
+    buckets = texts.select(F.explode("sketches").alias("bucket"), "node", "size")
+    members = _members(buckets, texts.select("node", F.col("node").alias("class")))
     classes = members.select("node", "class").distinct().checkpoint()
     wanted = texts.join(classes, "node").select("digest", "node", "first_id")
     bodies = _stored(
         keyed.join(wanted, "digest").where("doc_id = first_id").dropDuplicates(["node"]).select("node", F.col("text").cast("binary").alias("body")),
         f"{folder}/bodies",
     )
-    for turn in count():
-        head = F.min(F.struct(F.xxhash64("node"), F.col("node"), F.col("class"))).alias("head")
-        heads = members.groupBy("sketch").agg(head, F.min("class").alias("low"), F.max("class").alias("high"), F.bool_or("merged").alias("active"))
-        active = heads.where("low < high" if turn < FIRST_TURNS else "low < high AND active").select("sketch", "head")
-        members = members.join(active, "sketch").where("node != head.node").checkpoint()
-        pairs = members.where("class != head.class").select(
-            "node", "class", F.col("head.node").alias("head"), F.col("head.class").alias("head_class")
-        ).distinct()
-        with_body = pairs.join(bodies.withColumnRenamed("body", "b"), "node")
-        both = with_body.join(bodies.select(F.col("node").alias("head"), F.col("body").alias("a")), "head")
-        judged = append_columns(
-            both.select("class", "head_class", F.struct("a", "b").alias("texts")), "texts", "similarity double", _similar_batch
-        )
-        links = judged.where(F.col("similarity") >= MIN_SIMILARITY).select(F.col("class").alias("a"), F.col("head_class").alias("b")).distinct().checkpoint()
-        if links.isEmpty() and (turn >= FIRST_TURNS or members.isEmpty()):
-            break
-        labels = _merged(links).checkpoint()
-        merged = F.coalesce("label", "class")
-        classes = classes.join(labels, "class", "left").select("node", merged.alias("class")).checkpoint()
-        members = members.join(labels, "class", "left").select("sketch", "node", merged.alias("class"), (merged != F.col("class")).alias("merged"))
+    members, classes = _link(members, classes, bodies, range(FIRST_TURNS))
+    left = members.join(_open(members), "bucket").select("node", "size").distinct().checkpoint()
+    if not left.isEmpty():
+        _, classes = _link(_members(_rare_kmers(bodies.join(left, "node")), classes), classes, bodies, count())
 
     placed = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("class", "node").alias("class"))
     named = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))
