@@ -152,10 +152,27 @@ def _similar_batch(pairs: pa.Array) -> list[pa.Array]:
 
 
 def _merged(links: DataFrame) -> DataFrame:
-    """class and label: the smallest class up to two links away. Longer chains merge over several turns."""
-    both = links.select("a", "b").union(links.select("b", "a"))
-    near = both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("b"), F.least("a", "near").alias("near"))
-    return both.join(near, "b").groupBy(F.col("a").alias("class")).agg(F.least("class", F.min("near")).alias("label"))
+    """class and label: the smallest class among all that are connected with it by links.
+
+    Each step moves every class to the smallest one up to two links away, and the links with them,
+    until none is left between different classes.
+    """
+    labels = None
+    while True:
+        both = links.select("a", "b").union(links.select("b", "a"))
+        near = both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("b"), F.least("a", "near").alias("near"))
+        step = both.join(near, "b").groupBy(F.col("a").alias("class")).agg(F.least("class", F.min("near")).alias("label")).checkpoint()
+        moved = step.select(F.col("class").alias("label"), F.col("label").alias("next"))
+        if labels is None:
+            labels = step
+        else:
+            labels = labels.join(moved, "label", "left").select("class", F.coalesce("next", "label").alias("label")).checkpoint()
+        ends = [step.select(F.col("class").alias(end), F.col("label").alias(f"new_{end}")) for end in ("a", "b")]
+        links = links.join(ends[0], "a").join(ends[1], "b").where("new_a != new_b").select(
+            F.col("new_a").alias("a"), F.col("new_b").alias("b")
+        ).distinct().checkpoint()
+        if links.isEmpty():
+            return labels
 
 
 def _stored(df: DataFrame, folder: str) -> DataFrame:
@@ -234,7 +251,7 @@ def _link(members: DataFrame, classes: DataFrame, bodies: DataFrame, turns: Iter
         links = judged.where(F.col("similarity") >= MIN_SIMILARITY).select(F.col("class").alias("a"), F.col("head_class").alias("b")).distinct().checkpoint()
         if links.isEmpty():
             continue
-        labels = _merged(links).checkpoint()
+        labels = _merged(links)
         merged = F.coalesce("label", "class").alias("class")
         classes = classes.join(labels, "class", "left").select("node", merged).checkpoint()
         members = members.join(labels, "class", "left").select("bucket", "n", "node", "size", "shared", merged)
