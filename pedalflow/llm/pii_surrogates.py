@@ -24,7 +24,8 @@ PATTERNS = (
     r"[\p{L}\d._%+-]{1,64}@[\p{L}\d-]+(?:\.[\p{L}\d-]+)+",  # e-mail address
     rf"(?<!\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",  # IP address
     r"[0-9a-fA-F]{32,}+(?![\p{L}\d])",  # digest or hexadecimal secret
-    r"(?:AKIA|ASIA|gh[opsu]_|sk-|xox[bp]-)[\p{L}\d_-]*\d[\p{L}\d_-]{15,}",  # access key
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\d])",  # access key id
+    r"(?:AKIA|ASIA|gh[opsu]_|sk-|xox[bp]-)(?=[\p{L}_-]*\d)[\p{L}\d_-]{16,}",  # access key
     r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",  # international phone number
     r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",  # national phone number
     r"\d(?:[ -]?\d){12,18}(?!\d)",  # card number
@@ -122,8 +123,8 @@ def _lay_out(value: Column, surrogate: Column) -> Column:
 
 
 def _found(text: Column) -> Column:
-    """All values in a text. Only texts with a digit, an @ or a title are searched: others have none."""
-    possible = text.rlike("[0-9@]")
+    """All values in a text. Only texts with a digit, an @, a key's start or a title are searched: others have none."""
+    possible = text.rlike("[0-9@]|AKIA|ASIA")
     for title in TITLES.split("|"):
         possible = possible | text.contains(title)
     return F.when(possible, F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).otherwise(F.array().cast("array<string>"))
