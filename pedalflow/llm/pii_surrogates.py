@@ -1,6 +1,8 @@
 """Replacing personal data by surrogates of the same kind, script and format.
 
-E-mail and IP addresses, phone and card numbers, secrets and titled names are found by patterns.
+E-mail and IP addresses, phone and card numbers, secrets and titled names are found by patterns. A
+name found after a title is replaced in its whole document, each part by a surrogate of its own, so
+that 'Mrs. Anna Smith', 'Anna Smith' and 'Mrs. Smith' still are one person.
 Each one is replaced, character by character, under a keyed digest: digits by digits, vowels by
 vowels and consonants by consonants of the same script and case. One value has one surrogate in the
 whole corpus, however it is punctuated, and two values never share one: surrogates that meet are
@@ -10,6 +12,7 @@ drawn anew. Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +20,12 @@ from pyspark.sql import functions as F
 from pedalflow.session import shared_dir
 
 # Titles that announce a name. They stay in the text and keep the surrogate's gender right.
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme|г-н|г-жа"
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme|г-н|г-жа"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_NAME = r"\p{Lu}\p{Ll}{1,30}"
+_PART = r"\p{Lu}(?:\p{L}|['’](?=\p{Lu}))+"
+_NAME = rf"{_PART}(?:-{_PART})*"
+_START = r"(?<![\p{L}\d])"
+TITLED = rf"{_START}(?:(?:{TITLES})\.? )+({_NAME}(?: {_NAME})?)"
 PATTERNS = (
     r"[\p{L}\d._%+-]{1,64}@[\p{L}\d-]+(?:\.[\p{L}\d-]+)+",  # e-mail address
     rf"(?<!\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",  # IP address
@@ -30,9 +36,7 @@ PATTERNS = (
     r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",  # national phone number
     r"\d(?:[ -]?\d){12,18}(?!\d)",  # card number
     r"(?<!-)\d{3}-\d{2}-\d{4}(?![\d-])",  # social security number
-    rf"(?:{TITLES})\.? {_NAME}(?: {_NAME})?(?!\p{{L}})",  # title and name
 )
-PERSONAL = rf"(?<![\p{{L}}\d])(?:{'|'.join(PATTERNS)})"
 
 ALPHABETS = ("0123456789", "aeiou", "bcdfghklmnprstvw", "jqxyz", "áéíóú", "àèìòù", "âêîôû", "äöü", "аеиоу", "бвгдклмнпрст")
 HEX_LETTERS = "abcdef"
@@ -48,9 +52,9 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def canonical(value: Column) -> Column:
-    """What identifies a value: numbers without punctuation, names without title, all in lower case."""
+    """What identifies a value: numbers without punctuation, all in lower case."""
     number = value.rlike(r"^[+(]?\d[\d() .-]*$") & ~value.rlike(r"^\d+\.\d+\.\d+\.\d+$")
-    return F.when(number, F.regexp_replace(value, r"[^\d+]", "")).otherwise(F.lower(F.regexp_replace(value, rf"^(?:{TITLES})\.? ", "")))
+    return F.when(number, F.regexp_replace(value, r"[^\d+]", "")).otherwise(F.lower(value))
 
 
 def _luhn(digits: Column) -> Column:
@@ -71,14 +75,14 @@ def _draw(value: Column, attempt: Column, key: str) -> Column:
     def drawn(seed: Column) -> Column:
         pick = lambda i, n: F.pmod(F.xxhash64(seed, i), F.lit(n)).cast("int")
         hexadecimal = value.rlike("^[0-9a-f]{32,}$")
-        is_name = value.rlike(r"^\p{L}+(?: \p{L}+)?$")
+        is_name = value.rlike(r"^\p{L}+(?:['’]\p{L}+)*$")
         # Kept: country codes, top-level domains, and the last letter of a name, which often tells its gender.
         kept_start = F.when(value.rlike(r"^\+[17]"), 2).when(value.startswith("+"), 3).otherwise(0)
         kept_end = F.when(value.contains("@"), F.length(F.substring_index(value, ".", -1))).otherwise(0)
 
         def replace(i: Column) -> Column:
             c = F.substring(value, i, F.lit(1))
-            ends_name = is_name & F.substring(value, i + 1, F.lit(1)).isin("", " ")
+            ends_name = is_name & (i == F.length(value))
             out = F.when((i <= kept_start) | (i > F.length(value) - kept_end) | ends_name, c)
             out = out.when(hexadecimal & F.lit(HEX_LETTERS).contains(c), F.substring(F.lit(HEX_LETTERS), pick(i, 6) + 1, F.lit(1)))
             for letters in ALPHABETS:
@@ -109,25 +113,36 @@ def _draw(value: Column, attempt: Column, key: str) -> Column:
 
 def _lay_out(value: Column, surrogate: Column) -> Column:
     """Give a canonical surrogate the punctuation and the capitals of the value it replaces."""
-    title = F.length(F.regexp_extract(value, rf"^(?:{TITLES})\.? ", 0))
     number = value.rlike(r"^[+(\d]") & (F.length(canonical(value)) < F.length(value))
 
     def place(i: Column) -> Column:
         c = F.substring(value, i, F.lit(1))
-        at = F.when(number, F.length(F.regexp_replace(F.substring(value, F.lit(1), i), r"[^\d+]", ""))).otherwise(i - title)
+        at = F.when(number, F.length(F.regexp_replace(F.substring(value, F.lit(1), i), r"[^\d+]", ""))).otherwise(i)
         new = F.substring(surrogate, at, F.lit(1))
-        return F.when((i <= title) | number & ~c.rlike(r"[\d+]"), c).when(c != F.lower(c), F.upper(new)).otherwise(new)
+        return F.when(number & ~c.rlike(r"[\d+]"), c).when(c != F.lower(c), F.upper(new)).otherwise(new)
 
     laid = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), place), "")
     return F.concat(laid, F.substring(surrogate, F.length(canonical(value)) + 1, F.length(surrogate)))
 
 
-def _found(text: Column) -> Column:
-    """All values in a text. Only texts with a digit, an @, a key's start or a title are searched: others have none."""
-    possible = text.rlike("[0-9@]|AKIA|ASIA")
-    for title in TITLES.split("|"):
-        possible = possible | text.contains(title)
-    return F.when(possible, F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).otherwise(F.array().cast("array<string>"))
+def _names(text: Column) -> Column:
+    """The parts of all names that follow a title, joined by |; null for texts without personal data.
+
+    Texts without a digit, an @, a key's start or a title have none.
+    """
+    titles = TITLES.split("|")
+    titled = reduce(lambda a, b: a | b, [text.contains(title) for title in titles])
+    parts = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(1)), lambda name: F.split(name, "[ -]")))
+    names = F.array_join(F.array_except(parts, F.array(*map(F.lit, titles))), "|")
+    return F.when(titled, names).when(text.rlike("[0-9@]|AKIA|ASIA"), "")
+
+
+def _personal(names: Column, whole: bool = False) -> Column:
+    """The pattern of all personal data in a text with these ``names``, part by part or as ``whole`` names."""
+    others = f"{_START}(?:{'|'.join(PATTERNS)}"
+    part = F.concat(F.lit("(?:"), names, F.lit(")"))
+    name = F.concat(part, F.lit("(?:[ -]"), part, F.lit(")*")) if whole else part
+    return F.when(names == "", f"{others})").otherwise(F.concat(F.lit(f"{others}|"), name, F.lit(r"(?!\p{L}))")))
 
 
 def redrawn_values(values: DataFrame, key: str) -> DataFrame:
@@ -158,14 +173,17 @@ def replace_personal_data(documents: DataFrame, text: str = "text", key: str = D
     """``documents`` with surrogates in the column ``text`` and their number in n_replaced.
 
     Texts without personal data stay as they are; a null text stays null with none replaced. A column
-    n_replaced is replaced. Names are only found after a title.
+    n_replaced is replaced. Names count once however many parts they have. A name that never follows a
+    title in its document is not found.
     """
     shared_dir(documents.sparkSession)
     column = F.col(text)
-    matches = documents.select(F.xxhash64(column).alias("_text"), F.explode(_found(column)).alias("value"))
+    found = documents.withColumn("_names", _names(column)).withColumn(
+        "_found", F.coalesce(F.regexp_extract_all(column, _personal(F.col("_names")), F.lit(0)), F.array().cast("array<string>"))
+    )
+    matches = found.select(F.xxhash64(column).alias("_text"), F.explode("_found").alias("value"))
     values = matches.select(canonical(F.col("value")).alias("value")).distinct().checkpoint()
     redrawn = redrawn_values(values, key)
-    found = documents.withColumn("_found", _found(column))
     attempt = lambda v: F.lit(0)
     if not redrawn.isEmpty():
         # A text's map may hold values of another text with the same hash; that does no harm.
@@ -177,11 +195,13 @@ def replace_personal_data(documents: DataFrame, text: str = "text", key: str = D
         "_found", lambda m: _lay_out(m, _let(canonical(m), lambda v: _draw(v, attempt(v), key)))
     )
     replaced = found.withColumn("_new", F.when(F.size("_found") > 0, new))
-    between = F.split(column, PERSONAL)
+    between = F.split(column, _personal(F.col("_names")))
     joined = F.array_join(F.zip_with(between, F.col("_new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    whole = F.regexp_extract_all(column, _personal(F.col("_names"), whole=True), F.lit(0))
+    n_replaced = F.size(F.when(F.col("_names") != "", whole).otherwise(F.col("_found")))
     return replaced.withColumns(
-        {text: F.when(F.size("_found") > 0, joined).otherwise(column), "n_replaced": F.size("_found").cast("bigint")}
-    ).drop("_found", "_new", "_redrawn")
+        {text: F.when(F.size("_found") > 0, joined).otherwise(column), "n_replaced": n_replaced.cast("bigint")}
+    ).drop("_names", "_found", "_new", "_redrawn")
 
 
 def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
