@@ -8,6 +8,7 @@ come from ``documents.parquet`` in ``sf_dir``, benchmark items from ``benchmark.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalflow.llm.byte_bpe import encode_texts, share_ranks
 from pedalflow.llm.decontamination import mark_contaminated
@@ -26,9 +27,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
-    others = near_duplicate_classes(docs.select("doc_id", "text")).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest doc_id of each group of near duplicates.
+
+    Rows are told apart by a number of their own, stored with them: a doc_id may be missing or repeated.
+    """
+    stored = f"{run_folder(spark, 'rows')}/documents"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
