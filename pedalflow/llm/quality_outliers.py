@@ -117,45 +117,57 @@ def fit_outlier_limits(statistics: DataFrame) -> DataFrame:
     ``statistics`` has lang, source and the columns of ``with_statistics``; it is read about
     2 * STEPS times, so pass a stored table. Documents that fail the plain limits take no part. The
     core starts from medians and quartiles and is then refined by concentration steps: keep the three
-    quarters of a group nearest to its centre, and estimate centre and covariance from these.
+    quarters of a group nearest to its centre, and estimate centre and covariance from these. Sources with
+    fewer than ``MIN_GROUP`` documents are pooled by language; where the pool is too small as well, the
+    limits come from the whole language, and for a small language from all documents.
     """
     shared_dir(statistics.sparkSession)
     own = _keys(statistics.where(~F.col("base_failed")))
     counts = own.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_n"))
+    group = lambda lang, pool: F.struct(lang.alias("lang"), pool.alias("pool"))
     pool = F.when(F.col("_n") >= MIN_GROUP, F.concat(F.lit("="), F.col("_source"))).otherwise("rest")
-    pools = counts.select("_lang", "_source", pool.alias("_pool")).checkpoint()
+    own_group, language, everything = group(F.col("_lang"), pool), group(F.col("_lang"), F.lit("all")), group(F.lit(""), F.lit("every language"))
+    sized = counts.withColumn("_own", own_group)
+    pool_sizes = sized.groupBy("_own").agg(F.sum("_n").alias("_in_pool"))
+    language_sizes = counts.groupBy("_lang").agg(F.sum("_n").alias("_in_language"))
+    judged_by = F.when(F.col("_in_pool") >= MIN_GROUP, F.col("_own")).when(F.col("_in_language") >= MIN_GROUP, language).otherwise(everything)
+    pools = sized.join(pool_sizes, "_own").join(language_sizes, "_lang").select("_lang", "_source", "_own", judged_by.alias("_group")).checkpoint()
+    # Documents take part in every group they belong to that is to judge some source.
+    parts = pools.select("_lang", "_source", F.explode(F.array("_own", language, everything)).alias("_group")).join(
+        pools.select("_group").distinct(), "_group"
+    ).checkpoint()
 
     vectors = own.select("_lang", "_source", *[v.alias(f"v{i}") for i, v in enumerate(_vector())])
     vector = [F.col(f"v{i}") for i in range(N)]
-    pooled = vectors.join(pools, ["_lang", "_source"])
-    quartiles = pooled.groupBy("_lang", "_pool").agg(
+    pooled = vectors.join(parts, ["_lang", "_source"]).select("_group", *vector)
+    quartiles = pooled.groupBy("_group").agg(
         F.count(F.lit(1)).alias("n"), *[F.percentile_approx(v, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, v in enumerate(vector)]
     )
     spread = lambda i: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2)
     model = _with_factor(
         quartiles.where(F.col("n") >= MIN_GROUP).select(
-            "_lang", "_pool",
+            "_group",
             *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(N)],
             *[(spread(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in CELLS],
         )
     ).checkpoint()
     for _ in range(STEPS):
-        near = pooled.join(model, ["_lang", "_pool"]).select("_lang", "_pool", *vector, _squared_distance(vector).alias("d"))
-        limits = near.groupBy("_lang", "_pool").agg(F.percentile_approx("d", CORE_SHARE, F.lit(1000)).alias("limit"))
-        moments = near.join(limits, ["_lang", "_pool"]).where("d <= limit").groupBy("_lang", "_pool").agg(
+        near = pooled.join(model, "_group").select("_group", *vector, _squared_distance(vector).alias("d"))
+        limits = near.groupBy("_group").agg(F.percentile_approx("d", CORE_SHARE, F.lit(1000)).alias("limit"))
+        moments = near.join(limits, "_group").where("d <= limit").groupBy("_group").agg(
             *[F.avg(v).alias(f"m{i}") for i, v in enumerate(vector)],
             *[(F.covar_pop(vector[i], vector[j]) * CORE_CORRECTION).alias(f"c{i}{j}") for i, j in CELLS],
         )
         model = _with_factor(moments).checkpoint()
-    return pools.join(model, ["_lang", "_pool"]).drop("_pool").checkpoint()
+    return pools.join(model, "_group").drop("_group", "_own").checkpoint()
 
 
 def judge_quality(statistics: DataFrame, limits: DataFrame) -> DataFrame:
     """Add squared_distance and kept: false for documents that fail the plain limits or are outliers.
 
     ``statistics`` has to be a stored table, as for ``fit_outlier_limits``: planning the distances on
-    top of the text expressions takes very long. Documents of groups too small to have limits have no distance and are kept if they pass the
-    plain limits.
+    top of the text expressions takes very long. With fewer than ``MIN_GROUP`` documents in all there are no distances, and those that
+    pass the plain limits are kept.
     """
     joined = _keys(statistics).join(limits, ["_lang", "_source"], "left")
     judged = joined.withColumn("squared_distance", _squared_distance(_vector()))
