@@ -16,6 +16,10 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
         path = os.path.join(data_dir, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
+        if os.path.isdir(path):
+            path += "/*.parquet"
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
