@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pedalflow.plans import bridge_service, bridges, chat, messages, runs, sensors, station_planning, trips
+from pedalflow.plans import bridge_service, bridges, chat, chat_reports, messages, runs, sensors, station_planning, trips
 from pedalflow.plans.sql import available, reference_sql
 from pedalflow.streaming import sql as stream_sql
 from pedalflow.streaming import chat as chat_stream
@@ -12,7 +12,7 @@ from pedalflow.streaming import feed, merge, services
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-MODULES = [trips, station_planning, messages, sensors, runs, bridges, bridge_service, chat, feed, services, chat_stream, merge]
+MODULES = [trips, station_planning, messages, sensors, runs, bridges, bridge_service, chat, chat_reports, feed, services, chat_stream, merge]
 BATCH_ONLY_ODD = {"ingest_messages", "relay_messages", "sensor_running_mean", "timer_service", "humidity_gate_service",
                   "temperature_monitor", "chat_server", "merge_runs_stream"}
 
