@@ -36,18 +36,23 @@ def ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.schema(MESSAGES).parquet(f"{out_dir}/messages")
 
 
-def relay_messages(
-    spark: SparkSession, data_dir: str, topic_filter: str = "temperature/#", out_dir: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Republish the messages matching ``topic_filter`` under topic 'clients/test', payload as is.
+def relay(messages: DataFrame, topic_filter: str, out_dir: str) -> DataFrame:
+    """Republish a stream of messages matching ``topic_filter`` under topic 'clients/test'; returns what is stored.
 
-    Messages already on the output topic are skipped, so the relay never feeds itself."""
-    out_dir = out_dir or run_folder(spark, "relay_messages")
+    Payloads may be strings or bytes and are never read, so every byte stays as it is. Messages already on
+    the output topic are skipped, so the relay never feeds itself."""
     topic = F.col("topic")
-    stream = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(topic_matches(topic, topic_filter) & (topic != RELAY_TOPIC))
-    relayed = distinct_messages(stream).select("seq", "ts", F.lit(RELAY_TOPIC).alias("topic"), "payload")
+    relayed = distinct_messages(messages.filter(topic_matches(topic, topic_filter) & (topic != RELAY_TOPIC)))
+    relayed = relayed.select("seq", "ts", F.lit(RELAY_TOPIC).alias("topic"), "payload")
     drain(relayed.writeStream.format("parquet").option("path", f"{out_dir}/relayed").outputMode("append"), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/relayed").select("seq", "ts", "topic", "payload")
+    return messages.sparkSession.read.schema(relayed.schema).parquet(f"{out_dir}/relayed")
+
+
+def relay_messages(
+    spark: SparkSession, data_dir: str, topic_filter: str = "temperature/#", out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The stored feed, relayed as text."""
+    return relay(read_table_stream(spark, data_dir, "messages", max_files_per_trigger), topic_filter, out_dir or run_folder(spark, "relay_messages"))
 
 
 SENSOR_MEANS = StructType(

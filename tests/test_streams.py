@@ -206,3 +206,19 @@ def test_gate_applies_a_late_reading_at_its_event_time(spark, tmp_path):
                                          max_files_per_trigger=1)
     # The reading at t = 15, delivered late, closed the gate before t = 20 and t = 30.
     assert [r.seq for r in out.orderBy("seq").collect()] == [6]
+
+
+def test_relay_of_bytes_resumes_without_loss(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tests.tables import at, write_in_parts
+
+    # Payloads that are no valid text, made up for the test.
+    payloads = [b"", b"\x00\xff\xfe ", b" \t\n", b"\xc3\x28", bytes(range(256))]
+    rows = [dict(seq=i, ts=at(i), site=0, topic="a/b" if i % 4 else "clients/test", payload=payloads[i % 5].hex(), qos=0, retain=False) for i in range(40)]
+    folder, out = str(tmp_path / "data"), str(tmp_path / "o")
+    for part in (rows[:20], rows[15:]):
+        write_in_parts(spark, folder, "messages", [part])
+        stream = feed.read_table_stream(spark, folder, "messages").withColumn("payload", F.unhex("payload"))
+        relayed = feed.relay(stream, "a/#", out).collect()
+    assert sorted((r.seq, bytes(r.payload)) for r in relayed) == [(i, payloads[i % 5]) for i in range(40) if i % 4]
