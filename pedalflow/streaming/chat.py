@@ -1,76 +1,51 @@
-"""The chat server as a stream job: membership kept across micro-batches, deliveries written once.
+"""The chat server as a stream job: every delivery written once, and corrected if an event comes late.
 
-Events wait until the event-time watermark passes them and all earlier ones of their room that have
-arrived, and are then applied in ``seq`` order.
-The membership state between batches is the table of open sessions; it re-enters each batch as
-carried join events, which produce presence but no deliveries of their own.
+An event counts at its ``seq``. Each micro-batch delivers the events of a room from its earliest new one
+on, and these deliveries replace what was written from there on before. Whether a member was present at
+that place follows from the member's last join or quit before it, so input in order costs its own events
+and one row for each member's moves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from pedalflow.plans.chat import DELIVERY_COLUMNS, classify_events, deliveries, sessions_of, with_room_order
+from pedalflow.plans.chat import DELIVERY_COLUMNS, classify_events, deliveries, with_room_order
 from pedalflow.session import run_folder, shared_dir
 from pedalflow.sources.schemas import ROOM_EVENTS
 from pedalflow.sources.streams import read_table_stream
-from pedalflow.streaming.runner import VersionedTables, event_time_progress, released_by_watermark, run_versioned
+from pedalflow.streaming.runner import BatchOutput, not_replaced, run_batches
 
-OPEN_SESSIONS = StructType(
-    [
-        StructField("room", LongType()),
-        StructField("member", LongType()),
-        StructField("join_seq", LongType()),
-        StructField("join_ts", TimestampType()),
-    ]
-)
-DELIVERIES = StructType(
-    [
-        StructField("event_seq", LongType()),
-        StructField("room", LongType()),
-        StructField("sender", LongType()),
-        StructField("recipient", LongType()),
-        StructField("kind", StringType()),
-        StructField("body", StringType()),
-    ]
-)
+MOVES = "room bigint, member bigint, seq bigint, action string"
+STARTS = "room bigint, start bigint"
+DELIVERIES = "event_seq bigint, room bigint, sender bigint, recipient bigint, kind string, body string"
 
 
-def chat_server(
-    spark: SparkSession, data_dir: str, allowed_lateness_s: int = 600, out_dir: str | None = None, finish: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Read room events as a stream and write every delivery, acknowledgement and announcement
-    once (``deliveries`` in ``out_dir``). Returns all deliveries written."""
+def chat_server(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read room events as a stream and write every delivery, acknowledgement and announcement once.
+
+    ``deliveries`` in ``out_dir`` holds what each micro-batch wrote. Returns the deliveries that stand,
+    which do not depend on the order in which events arrived."""
     shared_dir(spark)
     out_dir = out_dir or run_folder(spark, "chat_server")
     events = read_table_stream(spark, data_dir, "room_events", max_files_per_trigger).dropDuplicates(["seq"])
 
-    def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("progress", event_time_progress(batch, store), version)
-        rows = store.read_state("buffer", ROOM_EVENTS).unionByName(batch)
-        passed = released_by_watermark(store, version, allowed_lateness_s, final)
-        held = rows.filter(~passed).groupBy(F.col("room").alias("_room")).agg(F.min("seq").alias("_held"))
-        rows = rows.join(held, F.col("room").eqNullSafe(F.col("_room")), "left").drop("_room")
-        ready = F.col("_held").isNull() | (F.col("seq") < F.col("_held"))
-        store.write("buffer", rows.filter(~ready).drop("_held"), version)
-        carried = store.read_state("open", OPEN_SESSIONS).select(
-            F.col("join_seq").alias("seq"),
-            F.col("join_ts").alias("ts"),
-            "room",
-            "member",
-            F.lit("join").alias("action"),
-            F.lit(None).cast("string").alias("body"),
-        )
-        todo = rows.filter(ready).drop("_held").unionByName(carried)
+    def step(rows: DataFrame, output: BatchOutput) -> None:
+        output.write("events", rows.sortWithinPartitions("room", "seq"))
+        output.write("moves", rows.where(F.col("action").isin("join", "quit")))
+        output.write("starts", rows.groupBy("room").agg(F.min("seq").alias("start")))
+        starts = output.written("starts")
+        again = output.rows("events").drop("batch").join(starts, "room").where("seq >= start").drop("start")
+        # The last move of each member before the start; those who had joined enter the batch as carried joins.
+        earlier = output.rows("moves").join(starts, "room").where("seq < start").groupBy("room", "member")
+        present = earlier.agg(F.max(F.struct("seq", "action")).alias("last")).where("last.action = 'join'")
+        carried = present.select("room", "member", "last.seq", F.lit("join").alias("action"))
+        todo = rows.unionByName(again).unionByName(carried, allowMissingColumns=True)
         # Sessions, room ends and deliveries all read the classified events: checkpoint them once.
         classified = with_room_order(classify_events(todo)).checkpoint(eager=True)
-        fresh = deliveries(classified).join(carried.select(F.col("seq").alias("event_seq")), on="event_seq", how="left_anti")
-        store.write("deliveries", fresh.select(*DELIVERY_COLUMNS), version)
-        still_open = sessions_of(classified).filter(F.col("quit_seq").isNull())
-        store.write("open", still_open.select("room", "member", "join_seq", "join_ts"), version)
+        output.write("deliveries", deliveries(classified).join(starts, "room").where("event_seq >= start"))
 
-    store = run_versioned(events, out_dir, step, flush_at_end=finish)
-    return store.results("deliveries", DELIVERIES).select(*DELIVERY_COLUMNS)
+    tables = {"events": ROOM_EVENTS, "moves": MOVES, "starts": STARTS, "deliveries": DELIVERIES}
+    output = run_batches(events, out_dir, tables, step)
+    return not_replaced(output.rows("deliveries"), output.rows("starts"), "event_seq", ["room"]).select(*DELIVERY_COLUMNS)

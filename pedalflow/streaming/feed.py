@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
 from pedalflow.functions.numbers import integer_value, is_prime, trimmed, with_number_columns
 from pedalflow.functions.topics import is_temperature_topic, sensor_of, topic_matches
@@ -18,7 +17,7 @@ from pedalflow.plans.messages import NUMBER_KINDS, NUMBERS_TOPIC
 from pedalflow.session import run_folder
 from pedalflow.sources.schemas import MESSAGES
 from pedalflow.sources.streams import read_table_stream
-from pedalflow.streaming.runner import VersionedTables, drain, run_versioned
+from pedalflow.streaming.runner import drain, run_batches
 
 RELAY_TOPIC = "clients/test"
 
@@ -55,16 +54,14 @@ def relay_messages(
     return relay(read_table_stream(spark, data_dir, "messages", max_files_per_trigger), topic_filter, out_dir or run_folder(spark, "relay_messages"))
 
 
-SENSOR_MEANS = StructType(
-    [StructField("sensor", StringType()), StructField("readings", LongType()), StructField("total", DecimalType(38, 0))]
-)
+SENSOR_TOTALS = "sensor string, readings bigint, total decimal(38,0)"
 
 
 def sensor_running_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Mean of the integer readings of each temperature sensor since the feed began.
 
-    The aggregate lives in the state store (complete mode); each micro-batch stores a snapshot as a
-    new version and the latest one is the result."""
+    Count and sum live in the state store. Each micro-batch writes the sensors it changed; a sensor's row
+    with the most readings is the current one."""
     out_dir = out_dir or run_folder(spark, "sensor_running_mean")
     temps = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(is_temperature_topic(F.col("topic")))
     readings = distinct_messages(temps).select(
@@ -72,45 +69,25 @@ def sensor_running_mean(spark: SparkSession, data_dir: str, out_dir: str | None
     ).filter(F.col("value").isNotNull())
     # Readings are 64-bit, so their sum is kept in DECIMAL(38, 0), which cannot overflow here.
     total = F.sum(F.col("value").cast("decimal(38,0)")).cast("decimal(38,0)")
-    means = readings.groupBy("sensor").agg(F.count(F.lit(1)).alias("readings"), total.alias("total"))
-
-    def step(snapshot: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("means", snapshot, version)
-
-    store = run_versioned(means, out_dir, step, flush_at_end=False, output_mode="complete")
-    latest = store.read_state("means", SENSOR_MEANS)
-    return latest.select("sensor", "readings", (F.col("total").cast("double") / F.col("readings")).alias("mean_value"))
-
-
-NUMBER_ROWS = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("kind", StringType()),
-        StructField("int_value", LongType()),
-        StructField("real_value", DoubleType()),
-        StructField("is_prime", BooleanType()),
-    ]
-)
-REJECTED_ROWS = StructType([StructField("seq", LongType()), StructField("payload", StringType())])
+    totals = readings.groupBy("sensor").agg(F.count(F.lit(1)).alias("readings"), total.alias("total"))
+    output = run_batches(totals, out_dir, {"totals": SENSOR_TOTALS}, lambda rows, out: out.write("totals", rows), output_mode="update")
+    latest = output.rows("totals").groupBy("sensor").agg(F.max(F.struct("readings", "total")).alias("t"))
+    return latest.select("sensor", "t.readings", (F.col("t.total").cast("double") / F.col("t.readings")).alias("mean_value"))
 
 
 def number_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Integers, reals and invalid payloads on topic 'numbers': counts, distinct values, primes.
 
-    Each micro-batch stores its distinct classified messages and its rejected payloads as a new
-    version (``numbers`` and ``rejected`` in ``out_dir``); the study aggregates the stored rows."""
+    The classified messages are appended to ``numbers`` in ``out_dir``, by kind: its folder
+    ``kind=invalid`` holds the rejected payloads. The study aggregates what is stored."""
     out_dir = out_dir or run_folder(spark, "number_study")
     nums = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(F.col("topic") == NUMBERS_TOPIC)
-
-    def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        typed = with_number_columns(batch)
-        real = F.when(F.col("real_value") == 0, F.lit(0.0)).otherwise(F.col("real_value"))
-        rows = typed.select("seq", "kind", "int_value", real.alias("real_value"), is_prime(F.col("int_value")).alias("is_prime"))
-        store.write("numbers", rows, version)
-        store.write("rejected", typed.filter(F.col("kind") == "invalid").select("seq", "payload"), version)
-
-    store = run_versioned(distinct_messages(nums), out_dir, step, flush_at_end=False)
-    return summarize_numbers(store.read_all("numbers", NUMBER_ROWS))
+    typed = with_number_columns(distinct_messages(nums))
+    real = F.when(F.col("real_value") == 0, F.lit(0.0)).otherwise(F.col("real_value"))
+    rejected = F.when(F.col("kind") == "invalid", F.col("payload"))
+    rows = typed.select("seq", "int_value", real.alias("real_value"), is_prime(F.col("int_value")).alias("is_prime"), rejected.alias("payload"), "kind")
+    drain(rows.writeStream.format("parquet").partitionBy("kind").option("path", f"{out_dir}/numbers"), f"{out_dir}/_checkpoint")
+    return summarize_numbers(spark.read.schema(rows.schema).parquet(f"{out_dir}/numbers"))
 
 
 def summarize_numbers(rows: DataFrame) -> DataFrame:

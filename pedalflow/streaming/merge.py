@@ -1,13 +1,13 @@
 """The ordered merge as a stream: producer slots arrive in any order, and a row of the merge is
-appended, with its final position, as soon as no producer can still place a row before it.
+written, with its position, as soon as no producer can still place a row before it.
 
-A producer's contiguous prefix is its slots 1..k with none missing. Runs ascend, so the values a
-producer may still add are at least its floor: the largest value in that prefix (0 with none).
+A producer's contiguous prefix is its slots 1..k with none missing. Runs are meant to ascend, so the
+values a producer may still add are at least its floor: the largest value in that prefix (0 with none).
 A producer whose end marker lies inside its prefix has finished and has no floor. A kept row is
 final when its producer's slots up to it are all known (so it cannot turn out to be a stray) and
-its value is below every floor. Floors and prefixes only grow, so every newly final row orders
-after every row already written and positions simply continue. At the end of the input all
-remaining rows are final.
+its value is below every floor. As long as runs ascend, every newly final row orders after every row
+already written and positions simply continue. Where one does not, the rows from its place on are
+written again with their new positions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from pedalflow.operators.positions import with_global_positions
 from pedalflow.operators.scan import number_bucket, running_sums
@@ -23,18 +22,12 @@ from pedalflow.plans.runs import END_OF_RUN, MERGE_COLUMNS, MERGE_ORDER
 from pedalflow.session import run_folder
 from pedalflow.sources.schemas import RUNS
 from pedalflow.sources.streams import read_table_stream
-from pedalflow.streaming.runner import VersionedTables, run_versioned
-
-PRODUCERS = StructType(
-    [
-        StructField("producer", LongType()),
-        StructField("known_through", LongType()),
-        StructField("top", LongType()),
-        StructField("end_seq", LongType()),
-    ]
-)
-COUNT = StructType([StructField("n", LongType())])
-MERGED = StructType([StructField(c, LongType()) for c in MERGE_COLUMNS])
+from pedalflow.sources.tables import read_table
+from pedalflow.streaming.runner import BatchOutput, not_replaced, run_batches
+
+PRODUCERS = "producer bigint, known_through bigint, top bigint, end_seq bigint"
+MERGED = "position bigint, value bigint, producer bigint, seq bigint"
+EXTENT = "start bigint, n bigint"  # the value from which on a batch's rows replace earlier ones; all rows
 NO_FLOOR = 9223372036854775807
 
 
@@ -42,6 +35,24 @@ def _kept(df: DataFrame) -> DataFrame:
     return df.filter((F.col("value") >= 0) & (F.col("end_seq").isNull() | (F.col("seq") < F.col("end_seq"))))
 
 
+def _standing(output: BatchOutput) -> DataFrame:
+    return not_replaced(output.rows("merged"), output.rows("extent"), "value")
+
+
+def _place(output: BatchOutput, rows: DataFrame, already: int) -> tuple[DataFrame, int | None]:
+    """``rows`` with their positions in the merge, and with them the rows already written that they shift.
+
+    Also returns the smallest value among them. Written rows are sorted by value, so that only files with
+    values from there on are read."""
+    start = rows.agg(F.min("value")).first()[0]
+    if start is None:
+        return output.spark.createDataFrame([], MERGED), None
+    shifted = _standing(output).where(F.col("value") >= start)
+    before = already - shifted.count()
+    placed = with_global_positions(rows.unionByName(shifted.drop("position")), MERGE_ORDER)
+    return placed.withColumn("position", F.col("position") + before).select(*MERGE_COLUMNS), start
+
+
 def merge_runs_stream(
     spark: SparkSession,
     data_dir: str,
@@ -51,21 +62,26 @@ def merge_runs_stream(
     expected_producers: list[int] | None = None,
     bucket_width: int = 4096,
 ) -> DataFrame:
-    """Consume producer slots as a stream and append each merged row once its place is final.
+    """Consume producer slots as a stream and write each merged row once its place is final.
 
-    State between batches, all in tables: per producer the end of its contiguous prefix, the
-    largest kept value in it and its end marker (``producers``); slots that arrived beyond a gap
-    (``pending``); and kept values already in a prefix but not yet final (``held``). A batch
-    touches only that state and its own slots, never the whole history.
+    Kept between batches: per producer the end of its contiguous prefix, the largest kept value in it and
+    its end marker (``producers``); slots that arrived beyond a gap (``pending``); and kept values already
+    in a prefix but not yet final (``held``).
 
-    Only producers seen so far can hold rows back, unless ``expected_producers`` lists them all:
-    a listed producer that has not reported yet blocks every row."""
+    Every producer holds the merge back from the start: those of ``expected_producers``, by default all
+    in the stored table. Returns the rows written, and at the end of the input (``finish``) the rest."""
     out_dir = out_dir or run_folder(spark, "merge_runs_stream")
     stream = read_table_stream(spark, data_dir, "runs", max_files_per_trigger).dropDuplicates(["producer", "seq"])
+    if expected_producers is None:
+        producers = read_table(spark, data_dir, "runs").select("producer").distinct()
+    else:
+        producers = spark.createDataFrame([(int(p),) for p in expected_producers], "producer bigint")
+    listed = f"{run_folder(spark, 'merge_runs_stream')}/producers"
+    producers.write.parquet(listed)
 
-    def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        before = store.read_state("producers", PRODUCERS)
-        slots = store.read_state("pending", RUNS).unionByName(batch.select("producer", "seq", "value"))
+    def step(rows: DataFrame, output: BatchOutput) -> None:
+        before = output.latest("producers")
+        slots = output.latest("pending").unionByName(rows.select("producer", "seq", "value"))
         slots = slots.join(before.select("producer", "known_through"), on="producer", how="left").withColumn(
             "known_through", F.coalesce(F.col("known_through"), F.lit(0))
         ).filter(F.col("seq") > F.col("known_through"))
@@ -76,7 +92,8 @@ def merge_runs_stream(
         grown = numbered.filter("_next").groupBy("producer").agg(
             F.max("seq").alias("_kt"), F.min(F.when(F.col("value") == END_OF_RUN, F.col("seq"))).alias("_end")
         )
-        prods = before.join(grown, on="producer", how="full").select(
+        every = spark.read.schema("producer bigint").parquet(listed).join(before, on="producer", how="full")
+        prods = every.join(grown, on="producer", how="full").select(
             "producer",
             F.greatest(F.coalesce("known_through", F.lit(0)), F.coalesce("_kt", F.lit(0))).alias("known_through"),
             "top",
@@ -85,41 +102,31 @@ def merge_runs_stream(
         ends = prods.select("producer", "end_seq")
         absorbed = _kept(numbered.filter("_next").select("producer", "seq", "value").join(ends, on="producer", how="left"))
         tops = absorbed.groupBy("producer").agg(F.max("value").alias("_top"))
-        prods = prods.join(tops, on="producer", how="left").select(
-            "producer", "known_through", F.greatest("top", "_top").alias("top"), "end_seq"
-        )
-        if expected_producers:
-            listed = store.spark.createDataFrame([(int(p),) for p in expected_producers], "producer bigint")
-            prods = listed.join(prods, on="producer", how="full").select(
-                "producer", F.coalesce("known_through", F.lit(0)).alias("known_through"), "top", "end_seq"
-            )
-        store.write("producers", prods, version)
-        prods = store.read_written("producers", version, PRODUCERS)
+        prods = prods.join(tops, on="producer", how="left").withColumn("top", F.greatest("top", "_top"))
+        output.write("producers", prods)
         done = F.col("end_seq").isNotNull() & (F.col("end_seq") <= F.col("known_through"))
-        floor = prods.select(F.min(F.when(done, F.lit(NO_FLOOR)).otherwise(F.coalesce("top", F.lit(0)))).alias("f")).scalar()
-        waiting = numbered.filter(~F.col("_next")).select("producer", "seq", "value")
-        candidates = store.read_state("held", RUNS).unionByName(absorbed.select("producer", "seq", "value"))
-        if final:
-            # At the end of the input an end marker beyond a gap still ends its run.
-            late_ends = waiting.groupBy("producer").agg(F.min(F.when(F.col("value") == END_OF_RUN, F.col("seq"))).alias("_e"))
-            all_ends = prods.select("producer", "end_seq").join(late_ends, on="producer", how="full").select(
-                "producer", F.least("end_seq", "_e").alias("end_seq")
-            )
-            rest = _kept(waiting.join(all_ends, on="producer", how="left")).select("producer", "seq", "value")
-            candidates = candidates.unionByName(rest)
-            ready = F.lit(True)
-        else:
-            ready = F.coalesce(F.col("value") < floor, F.lit(False))
-        offset = store.read_state("emitted", COUNT).select(F.coalesce(F.max("n"), F.lit(0))).scalar()
-        numbered_rows = with_global_positions(candidates.filter(ready), MERGE_ORDER)
-        rows = numbered_rows.withColumn("position", F.col("position") + offset).select(*MERGE_COLUMNS)
-        store.write("merged", rows, version)
-        merged_now = store.read_written("merged", version, MERGED)
-        store.write("emitted", merged_now.agg(F.count(F.lit(1)).alias("n")).select((F.col("n") + offset).alias("n")), version)
-        store.write("held", candidates.filter(~ready), version)
-        live = waiting.join(ends, on="producer", how="left").filter(F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq")))
-        store.write("pending", live.select("producer", "seq", "value"), version)
+        floor = output.written("producers").select(F.min(F.when(done, F.lit(NO_FLOOR)).otherwise(F.coalesce("top", F.lit(0))))).first()[0]
+        ready = F.col("value") < F.lit(floor)
+        candidates = output.latest("held").unionByName(absorbed.select("producer", "seq", "value"))
+        output.write("held", candidates.filter(~ready))
+        waiting = numbered.filter(~F.col("_next")).join(ends, on="producer", how="left")
+        output.write("pending", waiting.filter(F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq"))))
+        already = output.latest("extent").agg(F.max("n")).first()[0] or 0
+        merged, start = _place(output, candidates.filter(ready), already)
+        output.write("merged", merged.sortWithinPartitions("value"))
+        fresh = output.written("merged")
+        kept_before = already if start is None else fresh.agg(F.min("position") - 1).first()[0]
+        output.write("extent", spark.createDataFrame([(NO_FLOOR if start is None else start, kept_before + fresh.count())], EXTENT))
         numbered.unpersist()
 
-    store = run_versioned(stream, out_dir, step, flush_at_end=finish)
-    return store.results("merged", MERGED).select(*MERGE_COLUMNS)
+    tables = {"producers": PRODUCERS, "held": RUNS, "pending": RUNS, "merged": MERGED, "extent": EXTENT}
+    output = run_batches(stream, out_dir, tables, step)
+    written = _standing(output).select(*MERGE_COLUMNS)
+    if not finish:
+        return written
+    # Past the last gap an end marker still ends its run.
+    pending = output.latest("pending")
+    late_ends = pending.where(F.col("value") == END_OF_RUN).groupBy("producer").agg(F.min("seq").alias("end_seq"))
+    rest = _kept(pending.join(late_ends, "producer", "left")).select("producer", "seq", "value").unionByName(output.latest("held"))
+    last, start = _place(output, rest, output.latest("extent").agg(F.max("n")).first()[0] or 0)
+    return written if start is None else written.where(F.col("value") < start).unionByName(last)

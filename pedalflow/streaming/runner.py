@@ -1,25 +1,22 @@
-"""Running stream jobs to completion, and micro-batch jobs whose state lives in tables.
-
-Stateless and built-in stateful jobs use Spark's own sinks and state store. Jobs whose state is
-not a built-in aggregate (a gate, pending timers, chat membership, a merge frontier) use
-:class:`VersionedTables`: every micro-batch is a step that reads the state of the step before it and
-writes its output and its new state as the next version of each table. What a step wrote counts only
-once the step is recorded, which happens last, so a job that is stopped anywhere neither loses nor
-doubles anything.
+"""Running stream jobs to completion, and micro-batch jobs that correct what they wrote earlier.
+
+Progress, de-duplication and aggregates are kept by Spark, in its checkpoint and state store. A job whose
+output is not a plain append writes each micro-batch's rows to a folder of its own,
+``<root>/<table>/batch=<id>``, and reads only what earlier batches wrote. Spark repeats a batch that was
+stopped with the same id and the same input, so its folders are overwritten with the same rows, and
+nothing is lost or doubled wherever the job stops.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
-VERSION = "v"
-STEPS = StructType([StructField("batch", LongType())])
+BATCH = "batch"
 
 
 def drain(writer, checkpoint: str) -> None:
@@ -28,119 +25,67 @@ def drain(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-class VersionedTables:
-    """Tables under ``root``, each stored as one folder per version: ``<root>/<name>/v=<N>``.
+class BatchOutput:
+    """The tables that a job's micro-batches write, as seen by batch ``batch``, or by readers if it is None."""
 
-    ``last`` is the latest recorded version (-1 before the first) and ``batch`` the latest micro-batch
-    it includes. They are looked up once, when the tables are opened. Later versions are remains of a
-    stopped step: they are never read, and the next step overwrites them.
-    """
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType], batch: int | None = None):
+        self.spark, self.root, self.schemas, self.batch = spark, root, schemas, batch
+
+    def rows(self, name: str) -> DataFrame:
+        """What earlier batches wrote, with the number of the ``batch``."""
+        schema = StructType([*self.schemas[name].fields, StructField(BATCH, LongType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        return rows if self.batch is None else rows.where(F.col(BATCH) < self.batch)
+
+    def latest(self, name: str) -> DataFrame:
+        """What the last batch wrote: for tables that every batch writes as a whole."""
+        # Looked up in a table with a row for every batch, since the last one may have left this table empty.
+        last = self.batch - 1 if self.batch is not None else self.rows("batches").agg(F.max("id")).first()[0]
+        return self.rows(name).where(F.col(BATCH) == last).drop(BATCH)
+
+    def write(self, name: str, df: DataFrame) -> None:
+        columns = self.schemas[name].names
+        df.select(*columns).write.mode("overwrite").parquet(f"{self.root}/{name}/{BATCH}={self.batch}")
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = self.target = root.rstrip("/")
-        self.last = max(self._recorded(), default=-1)
-        self.batch = -1 if self.last < 0 else self.read_written("steps", self.last, STEPS).first()["batch"]
-
-    def _recorded(self) -> list[int]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/steps")
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        folders = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
-        return [int(f.getName().split("=")[1]) for f in folders if fs.exists(f.suffix("/_SUCCESS"))]
-
-    def closing(self) -> VersionedTables:
-        """The same tables, but what is written goes to a new folder and leaves these as they are."""
-        other = VersionedTables(self.spark, self.root)
-        other.target = f"{self.root}/closing/{uuid.uuid4().hex}"
-        return other
-
-    def write(self, name: str, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.target}/{name}/{VERSION}={version}")
-
-    def record(self, version: int, batch: int) -> None:
-        """Make all that was written as ``version`` count."""
-        self.write("steps", self.spark.range(1).select(F.lit(batch).cast("bigint").alias("batch")), version)
-        self.last, self.batch = version, batch
-
-    def read_written(self, name: str, version: int, schema: StructType) -> DataFrame:
-        """What the running step has written to a table."""
-        return self.spark.read.schema(schema).parquet(f"{self.target}/{name}/{VERSION}={version}")
-
-    def read_state(self, name: str, schema: StructType) -> DataFrame:
-        """The state that the last recorded step left; empty if there is none."""
-        if self.last < 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{VERSION}={self.last}")
-
-    def read_all(self, name: str, schema: StructType) -> DataFrame:
-        """Every recorded version of an output table, with its version number in column ``v``."""
-        full = StructType(schema.fields + [StructField(VERSION, LongType(), True)])
-        if self.last < 0:
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(f"{self.root}/{name}").filter(F.col(VERSION) <= self.last)
-
-    def results(self, name: str, schema: StructType) -> DataFrame:
-        """``read_all``, and what the closing step wrote if these are the tables of one."""
-        rows = self.read_all(name, schema)
-        if self.target == self.root:
-            return rows
-        return rows.unionByName(self.spark.read.schema(rows.schema).parquet(f"{self.target}/{name}"))
-
-
-def run_versioned(
-    stream: DataFrame,
-    root: str,
-    step: Callable[[DataFrame, int, VersionedTables, bool], None],
-    flush_at_end: bool = True,
-    output_mode: str = "append",
-) -> VersionedTables:
-    """Drive ``stream`` through ``step(batch, version, store, final)`` until the input is drained.
-
-    ``step`` must write the same tables in each call. With ``flush_at_end`` it is called once more
-    with an empty batch and ``final=True`` once all available input has been read, to write every row
-    that still waits for later input. That closing step leaves the stored state alone: if more input
-    comes after all, the next run goes on as if there had been no end. The tables returned give the
-    job's ``results``.
+    def written(self, name: str) -> DataFrame:
+        """What this batch has written."""
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.root}/{name}/{BATCH}={self.batch}")
+
+
+def run_batches(
+    stream: DataFrame, root: str, tables: dict[str, StructType | str], step: Callable[[DataFrame, BatchOutput], None], output_mode: str = "append"
+) -> BatchOutput:
+    """Drive ``stream`` through ``step(rows, output)`` until its input is drained; returns all output.
+
+    ``tables`` gives the schema of each table, or its columns as ``name type, ...``. Every step must write
+    each table that is read by ``latest``.
     """
     spark = stream.sparkSession
-    store = VersionedTables(spark, root)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.batch:
-            # Recorded, but the job stopped before Spark noted it: only Spark's own state is missing.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        version = store.last + 1
-        step(batch, version, store, False)
-        store.record(version, int(batch_id))
-        batch.unpersist()
+    tables = {name: StructType.fromDDL(t) if isinstance(t, str) else t for name, t in tables.items()}
+    tables["batches"] = StructType([StructField("id", LongType())])
+    for name, schema in tables.items():  # an empty batch before the first, so that every table can be read
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/{name}/{BATCH}=-1")
+
+    def each(rows: DataFrame, batch: int) -> None:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        output = BatchOutput(spark, root, tables, int(batch))
+        step(rows, output)
+        output.write("batches", spark.createDataFrame([(int(batch),)], tables["batches"]))
+        rows.unpersist()
 
     drain(stream.writeStream.outputMode(output_mode).foreachBatch(each), f"{root}/_checkpoint")
-    if flush_at_end:
-        store = store.closing()
-        step(spark.createDataFrame([], stream.schema), store.last + 1, store, True)
-    return store
+    return BatchOutput(spark, root, tables)
 
 
-PROGRESS = StructType([StructField("max_ts", TimestampType(), True)])
+def not_replaced(rows: DataFrame, starts: DataFrame, place: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows that still stand where later batches write everything from some place on anew.
 
-
-def event_time_progress(batch: DataFrame, store: VersionedTables) -> DataFrame:
-    """The largest event time ``ts`` seen up to this batch, as a one-row DataFrame."""
-    previous = store.read_state("progress", PROGRESS)
-    seen = batch.select(F.col("ts").alias("max_ts")).unionByName(previous)
-    return seen.agg(F.max("max_ts").alias("max_ts"))
+    ``starts`` holds, for each batch and key, the ``start`` from which on the batch's rows replace all
+    earlier ones. It has one row for each of them, a small part of ``rows``.
+    """
+    later = Window.partitionBy(*keys).orderBy(F.desc(BATCH)).rowsBetween(Window.unboundedPreceding, -1)
+    replaced = starts.select(*keys, BATCH, F.min("start").over(later).alias("_replaced_from"))
+    standing = rows.join(replaced, [*keys, BATCH]).where(F.col("_replaced_from").isNull() | (F.col(place) < F.col("_replaced_from")))
+    return standing.drop("_replaced_from", BATCH)
 
 
-def released_by_watermark(store: VersionedTables, version: int, lateness_s: int, final: bool):
-    """A predicate on ``ts``: rows the watermark (largest ``ts`` seen minus ``lateness_s``) has
-    passed, read from this batch's ``progress`` version; everything at the end of the input. Rows
-    without a time need not wait."""
-    if final:
-        return F.lit(True)
-    now = store.read_written("progress", version, PROGRESS).select(F.max("max_ts")).scalar()
-    return F.coalesce(F.col("ts") <= F.timestamp_micros(F.unix_micros(now) - F.lit(lateness_s * 1_000_000)), F.lit(True))

@@ -1,25 +1,14 @@
 """Stateful stream services: timer releases, the humidity gate and windowed temperature reports.
 
-All three keep their state in :class:`~pedalflow.streaming.runner.VersionedTables`, so pending
-timers, the gate and open windows survive restarts, and every output row is written once.
-
-Event time is the messages' ``ts``. The monitor writes a window once the event-time watermark (the
-largest ``ts`` seen minus ``allowed_lateness_s``) passes it. Late readings correct what was written.
+Event time is the messages' ``ts``, and every message counts at it however late it arrives. Nothing that
+waits is written again: a request or a window is stored once with the time at which it is due, and a
+micro-batch releases what lies between the latest event time before it and the latest one with it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from pedalflow.functions.numbers import numeric_reading
 from pedalflow.functions.timers import TIMER_TOPIC, decode_request, due_time
@@ -29,70 +18,56 @@ from pedalflow.plans.sensors import DEFAULT_GATE_SENSOR, gate_closer, gate_passe
 from pedalflow.session import run_folder
 from pedalflow.sources.streams import read_table_stream
 from pedalflow.streaming.feed import distinct_messages
-from pedalflow.streaming.runner import PROGRESS, VersionedTables, event_time_progress, released_by_watermark, run_versioned
+from pedalflow.streaming.runner import BatchOutput, not_replaced, run_batches
+
+CLOCK = "latest bigint"
+BEGINNING = -(1 << 62)
+
+
+def advance_clock(rows: DataFrame, output: BatchOutput, ts: str = "ts") -> tuple[int, int]:
+    """The latest event time before this batch and with it, in microseconds; stored for the next batch."""
+    before = output.latest("clock").agg(F.max("latest")).first()[0]
+    before = BEGINNING if before is None else before
+    seen = rows.agg(F.max(F.unix_micros(ts))).first()[0]
+    now = before if seen is None else max(before, seen)
+    output.write("clock", output.spark.createDataFrame([(now,)], CLOCK))
+    return before, now
+
 
-TIMERS = StructType(
-    [
-        StructField("request_seq", LongType()),
-        StructField("due_ts", TimestampType()),
-        StructField("topic", StringType()),
-        StructField("payload", StringType()),
-    ]
-)
-REJECTED_REQUESTS = StructType(
-    [StructField("seq", LongType()), StructField("ts", TimestampType()), StructField("payload", StringType())]
-)
+TIMERS = "request_seq bigint, due_ts timestamp, topic string, payload string"
+REJECTED_REQUESTS = "seq bigint, ts timestamp, payload string"
 
 
 def timer_service(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hold each valid timer request until its due time has passed in event time, then publish its
     body on its target topic, once.
 
-    Event time advances with every message of the feed. Invalid requests go to ``rejected``;
-    requests not yet due stay in ``pending`` across batches and restarts. Returns every released
-    message."""
+    Event time advances with every message of the feed. Invalid requests go to ``rejected``, valid ones
+    to ``requests``, sorted by due time so that a batch reads little more than what it releases. Returns
+    every released message."""
     out_dir = out_dir or run_folder(spark, "timer_service")
     feed = distinct_messages(read_table_stream(spark, data_dir, "messages", max_files_per_trigger)).select("seq", "ts", "topic", "payload")
+    due = F.unix_micros("due_ts")
 
-    def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("progress", event_time_progress(batch, store), version)
-        now = store.read_written("progress", version, PROGRESS).select(F.max("max_ts")).scalar()
-        decoded = batch.filter(F.col("topic") == TIMER_TOPIC).withColumn("req", decode_request(F.col("payload")))
-        store.write("rejected", decoded.filter(~F.col("req.valid")).select("seq", "ts", "payload"), version)
+    def step(rows: DataFrame, output: BatchOutput) -> None:
+        before, now = advance_clock(rows, output)
+        decoded = rows.filter(F.col("topic") == TIMER_TOPIC).withColumn("req", decode_request(F.col("payload")))
+        output.write("rejected", decoded.filter(~F.col("req.valid")))
         fresh = decoded.filter(F.col("req.valid")).select(
-            F.col("seq").alias("request_seq"),
-            due_time(F.col("ts"), F.col("req.delay_s")).alias("due_ts"),
-            F.col("req.target").alias("topic"),
-            F.col("req.body").alias("payload"),
+            F.col("seq").alias("request_seq"), due_time(F.col("ts"), F.col("req.delay_s")).alias("due_ts"),
+            F.col("req.target").alias("topic"), F.col("req.body").alias("payload"),
         )
-        waiting = store.read_state("pending", TIMERS).unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-        due = F.col("due_ts") <= now
-        store.write("released", waiting.filter(due), version)
-        store.write("pending", waiting.filter(~F.coalesce(due, F.lit(False))), version)
-        waiting.unpersist()
-
-    store = run_versioned(feed, out_dir, step, flush_at_end=False)
-    return store.results("released", TIMERS).select("request_seq", "due_ts", "topic", "payload")
-
-
-GATE_ROWS = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("ts", TimestampType()),
-        StructField("site", LongType()),
-        StructField("topic", StringType()),
-        StructField("value", DoubleType()),
-    ]
-)
-FORWARDED = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("ts", TimestampType()),
-        StructField("site", LongType()),
-        StructField("humidity", DoubleType()),
-    ]
-)
-JUDGED_FROM = StructType([StructField("start", TimestampType())])
+        output.write("requests", fresh.sortWithinPartitions("due_ts"))
+        waiting = output.rows("requests").where(due > before).drop("batch")
+        output.write("released", waiting.unionByName(output.written("requests")).where(due <= now))
+
+    tables = {"clock": CLOCK, "rejected": REJECTED_REQUESTS, "requests": TIMERS, "released": TIMERS}
+    return run_batches(feed, out_dir, tables, step).rows("released").select("request_seq", "due_ts", "topic", "payload")
+
+
+GATE_ROWS = "seq bigint, ts timestamp, site bigint, topic string, value double"
+FORWARDED = "seq bigint, ts timestamp, site bigint, humidity double"
+JUDGED_FROM = "start timestamp"
 
 
 def humidity_gate_service(
@@ -126,51 +101,30 @@ def humidity_gate_service(
         )
         return latest.select(F.explode(F.array("g", "c")).alias("r")).filter("r IS NOT NULL").select("r.*")
 
-    def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("readings", batch, version)
-        store.write("signals", signals(batch, F.date_trunc("hour", "ts")), version)
-        store.write("judged_from", batch.agg(F.date_trunc("hour", F.min("ts")).alias("start")), version)
-        start = store.read_written("judged_from", version, JUDGED_FROM).select(F.max("start")).scalar()
-        again = store.read_all("readings", GATE_ROWS).drop("v").filter(F.col("ts") >= start)
-        before = signals(store.read_all("signals", GATE_ROWS).filter(F.col("ts") < start))
-        todo = batch.withColumn("_carried", F.lit(False)).unionByName(again.withColumn("_carried", F.lit(False)))
-        judged = gate_passes(todo.unionByName(before.withColumn("_carried", F.lit(True))), sensor_topic, k0, k1)
-        out = judged.filter(F.col("passes") & ~F.col("_carried"))
-        store.write("forwarded", out.select("seq", "ts", "site", F.col("value").alias("humidity")), version)
-
-    store = run_versioned(readings, out_dir, step, flush_at_end=False)
-    # One row a micro-batch: from when on later ones have replaced its output.
-    later = Window.orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, -1)
-    replaced = store.read_all("judged_from", JUDGED_FROM).select("v", F.min("start").over(later).alias("replaced_from"))
-    rows = store.results("forwarded", FORWARDED).join(replaced, "v")
-    return rows.filter("replaced_from IS NULL OR ts IS NULL OR ts < replaced_from").select("seq", "ts", "site", "humidity")
-
-
-WINDOW_PARTS = StructType(
-    [
-        StructField("window_start", TimestampType()),
-        StructField("sensor", StringType()),
-        StructField("readings", LongType()),
-        StructField("total", DoubleType()),
-        StructField("min_value", DoubleType()),
-        StructField("max_value", DoubleType()),
-    ]
-)
-
-
-# Emitted windows are stored by epoch day, so looking up earlier emissions reads only the days
-# that the current batch touches, however long the job has been running.
-EMITTED_WINDOWS = StructType(WINDOW_PARTS.fields + [StructField("day", LongType())])
-DAY_US = 86_400_000_000
-
-
-def _merge_parts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("window_start", "sensor").agg(
-        F.sum("readings").cast("bigint").alias("readings"),
-        F.sum("total").alias("total"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-    )
+    def step(rows: DataFrame, output: BatchOutput) -> None:
+        output.write("readings", rows.sortWithinPartitions("ts"))
+        output.write("signals", signals(rows, F.date_trunc("hour", "ts")))
+        start = rows.agg(F.date_trunc("hour", F.min("ts")).alias("start")).where("start IS NOT NULL")
+        output.write("judged_from", start)
+        since = output.written("judged_from").select(F.max("start")).scalar()
+        again = output.rows("readings").drop("batch").filter(F.col("ts") >= since)
+        before = signals(output.rows("signals").drop("batch").filter(F.col("ts") < since))
+        todo = rows.unionByName(again).withColumn("_carried", F.lit(False)).unionByName(before.withColumn("_carried", F.lit(True)))
+        judged = gate_passes(todo, sensor_topic, k0, k1).filter(F.col("passes") & ~F.col("_carried"))
+        output.write("forwarded", judged.withColumn("humidity", F.col("value")))
+
+    tables = {"readings": GATE_ROWS, "signals": GATE_ROWS, "judged_from": JUDGED_FROM, "forwarded": FORWARDED}
+    output = run_batches(readings, out_dir, tables, step)
+    return not_replaced(output.rows("forwarded"), output.rows("judged_from"), "ts").select("seq", "ts", "site", "humidity")
+
+
+WINDOWS = "window_start timestamp, sensor string, readings bigint, total double, min_value double, max_value double"
+
+
+def current_windows(rows: DataFrame) -> DataFrame:
+    """The latest row of each window and sensor, which is the one with the most readings."""
+    latest = F.max(F.struct("readings", "total", "min_value", "max_value")).alias("w")
+    return rows.groupBy("window_start", "sensor").agg(latest).select("window_start", "sensor", "w.*")
 
 
 def temperature_monitor(
@@ -184,65 +138,30 @@ def temperature_monitor(
 ) -> DataFrame:
     """Per window: min, max and mean temperature per sensor and over all sensors (sensor null).
 
-    Each micro-batch adds its partial aggregates to the open windows (``open``); a window is
-    written to ``windows`` once the watermark passes its end. A reading later than that adds a
-    revised row for its window in a later version, so the stored table never loses a reading;
-    the result keeps the latest row of each window."""
+    The state store keeps the aggregates. A window is written to ``windows`` once event time is
+    ``allowed_lateness_s`` past its end, and until then to ``open``; a later reading adds a revised row, so
+    none is ever lost. Returns the latest row of each window, with the open ones if the input has
+    ended (``finish``)."""
     out_dir = out_dir or run_folder(spark, "temperature_monitor")
     stream = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).filter(is_temperature_topic(F.col("topic")))
     readings = distinct_messages(stream).select(
-        "ts", sensor_of(F.col("topic")).alias("sensor"), numeric_reading(F.col("payload")).alias("value")
+        "ts", F.explode(F.array(sensor_of(F.col("topic")), F.lit(None).cast("string"))).alias("sensor"), numeric_reading(F.col("payload")).alias("value")
     ).filter(F.col("value").isNotNull())
-    width_us = width_seconds * 1_000_000
-
-    def step(batch: DataFrame, version: int, store: VersionedTables, final: bool) -> None:
-        store.write("progress", event_time_progress(batch, store), version)
-        both = batch.withColumn("sensor", F.explode(F.array(F.col("sensor"), F.lit(None).cast("string"))))
-        fresh = both.groupBy(epoch_window_start(F.col("ts"), width_seconds).alias("window_start"), "sensor").agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.sum("value").alias("total"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        merged = _merge_parts(store.read_state("open", WINDOW_PARTS).unionByName(fresh))
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        window_end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us))
-        closed = released_by_watermark(store, version, allowed_lateness_s, final)
-        ready = merged.withColumn("ts", window_end).filter(closed).drop("ts")
-        store.write("open", merged.withColumn("ts", window_end).filter(~closed).drop("ts"), version)
-        span = ready.agg(F.min(F.unix_micros("window_start")).alias("lo"), F.max(F.unix_micros("window_start")).alias("hi")).first()
-        if span["lo"] is None:
-            previous = store.spark.createDataFrame([], WINDOW_PARTS)
-        else:
-            days = (F.col("day") >= span["lo"] // DAY_US) & (F.col("day") <= span["hi"] // DAY_US)
-            stored = store.read_all("windows", EMITTED_WINDOWS).filter(days).drop("day")
-            emitted = latest_rows(stored)
-            keys = ready.select(F.col("window_start").alias("_ws"), F.col("sensor").alias("_s"))
-            touched = (emitted["window_start"] == keys["_ws"]) & emitted["sensor"].eqNullSafe(keys["_s"])
-            previous = emitted.join(keys, on=touched, how="left_semi")
-        revised = _merge_parts(ready.unionByName(previous))
-        day = F.floor(F.unix_micros("window_start") / F.lit(DAY_US)).cast("bigint")
-        store.write("windows", revised.withColumn("day", day), version, partition_by=["day"])
-        merged.unpersist()
-
-    store = run_versioned(readings, out_dir, step, flush_at_end=finish)
-    final_rows = latest_rows(store.results("windows", EMITTED_WINDOWS).drop("day"), keep_version=False)
-    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_us))
-    return final_rows.select(
-        "window_start",
-        end.alias("window_end"),
-        "sensor",
-        "readings",
-        "min_value",
-        "max_value",
-        (F.col("total") / F.col("readings")).alias("mean_value"),
+    windows = readings.groupBy(epoch_window_start(F.col("ts"), width_seconds).alias("window_start"), "sensor").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"), F.max("ts").alias("ts"),
+    )
+    closes = F.unix_micros("window_start") + F.lit((width_seconds + allowed_lateness_s) * 1_000_000)
+
+    def step(rows: DataFrame, output: BatchOutput) -> None:
+        before, now = advance_clock(rows, output)
+        output.write("open", rows.where(closes > now).sortWithinPartitions("window_start"))
+        closing = output.rows("open").where((closes > before) & (closes <= now)).drop("batch")
+        output.write("windows", current_windows(closing.unionByName(rows.where(closes <= now).drop("ts"))))
+
+    output = run_batches(windows, out_dir, {"clock": CLOCK, "open": WINDOWS, "windows": WINDOWS}, step, output_mode="update")
+    rows = output.rows("windows").unionByName(output.rows("open")) if finish else output.rows("windows")
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width_seconds * 1_000_000))
+    return current_windows(rows).select(
+        "window_start", end.alias("window_end"), "sensor", "readings", "min_value", "max_value", (F.col("total") / F.col("readings")).alias("mean_value")
     )
-
-
-def latest_rows(rows: DataFrame, keep_version: bool = False) -> DataFrame:
-    """The row of the highest version ``v`` per (window_start, sensor); a null sensor is a key too."""
-    if "v" not in rows.columns:
-        return rows
-    newest = F.max("v").over(Window.partitionBy("window_start", "sensor"))
-    out = rows.withColumn("_newest", newest).filter(F.col("v") == F.col("_newest")).drop("_newest")
-    return out if keep_version else out.drop("v")

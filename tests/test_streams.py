@@ -9,7 +9,7 @@ from pedalflow.streaming.sql import reference_sql
 from pedalflow.streaming import chat as chat_stream
 from pedalflow.plans.chat import fan_out_messages
 from pedalflow.streaming import feed, merge, services
-from pedalflow.streaming.runner import VersionedTables, run_versioned
+from pedalflow.streaming.runner import BatchOutput, run_batches
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -39,7 +39,7 @@ JOBS = {
     "chat_server": ("room_events", "seq", lambda s, d, o, **kw: chat_stream.chat_server(s, d, out_dir=o, **kw)),
     "merge_runs_stream": ("runs", "seq", lambda s, d, o, **kw: merge.merge_runs_stream(s, d, out_dir=o, **kw)),
 }
-FLUSHING = {"temperature_monitor", "chat_server", "merge_runs_stream"}
+FLUSHING = {"temperature_monitor", "merge_runs_stream"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -60,7 +60,7 @@ def test_many_batches_and_restart(spark, tmp_path, name):
     assert_same(result, source, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", sorted(FLUSHING | {"humidity_gate_service"}))
+@pytest.mark.parametrize("name", sorted(FLUSHING | {"humidity_gate_service", "chat_server", "timer_service", "sensor_running_mean"}))
 def test_input_that_grows_after_the_end(spark, tmp_path, name):
     """Finish, run without new files, add files, run again."""
     table, order, run = JOBS[name]
@@ -81,31 +81,60 @@ def test_stop_at_each_write(spark, tmp_path, monkeypatch):
         spark.range(value, value + 2).coalesce(1).write.mode("append").parquet(folder)
     schema = spark.read.parquet(folder).schema
 
-    def step(batch, version, store, final):
-        rows = store.read_state("held", schema).unionByName(batch)
-        store.write("held", rows.filter("id % 2 = 1" if not final else "false"), version)
-        store.write("out", rows.filter("id % 2 = 0" if not final else "true"), version)
+    def step(rows, output):
+        todo = output.latest("held").unionByName(rows)
+        output.write("held", todo.filter("id % 2 = 1"))
+        output.write("out", todo.filter("id % 2 = 0").unionByName(output.latest("held")))
 
-    write, done = VersionedTables.write, set()
+    write, done = BatchOutput.write, set()
 
-    def stopping(self, name, df, version, *args):
+    def stopping(self, name, df):
         for moment in ("before", "after"):
-            if (name, version, self.target == self.root, moment) not in done:
-                done.add((name, version, self.target == self.root, moment))
+            if (name, self.batch, moment) not in done:
+                done.add((name, self.batch, moment))
                 raise RuntimeError("stopped by the test")
             if moment == "before":
-                write(self, name, df, version, *args)
+                write(self, name, df)
 
-    monkeypatch.setattr(VersionedTables, "write", stopping)
+    monkeypatch.setattr(BatchOutput, "write", stopping)
     for _ in range(30):
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder).dropDuplicates(["id"])
         try:
-            store = run_versioned(stream, root, step)
+            output = run_batches(stream, root, {"held": schema, "out": schema}, step)
             break
         except Exception as stop:
             assert "stopped by the test" in str(stop)
-    assert len(done) == 16  # two steps of three writes, a closing one of two
-    assert sorted(r.id for r in store.results("out", schema).collect()) == [1, 2, 10, 11]
+    assert len(done) == 12  # two batches of three writes
+    assert sorted(r.id for r in output.rows("out").collect()) == [1, 2, 10]
+    assert sorted(r.id for r in output.latest("held").collect()) == [1, 11]
+
+
+@pytest.mark.parametrize("name", ["chat_server", "merge_runs_stream", "temperature_monitor", "timer_service"])
+def test_any_order_of_arrival(spark, tmp_path, name):
+    """Files arrive in an order that has nothing to do with time, the latest rows first."""
+    table, order, run = JOBS[name]
+    source, data = os.path.join(data_root(), "odd"), str(tmp_path / "data")
+    for i, path in enumerate(reversed(split_table(source, table, 4, data, order))):
+        os.utime(path, (1_700_001_000 + i, 1_700_001_000 + i))
+    assert_same(run(spark, data, str(tmp_path / "out"), max_files_per_trigger=1), source, reference_sql(name))
+
+
+def test_merge_corrects_runs_that_do_not_ascend(spark, tmp_path):
+    from tests.tables import write_in_parts
+
+    parts = [[(1, 1, 5), (1, 2, 6), (1, 3, 20), (2, 1, 7), (2, 2, 21)], [(1, 4, 3), (1, 5, 30), (2, 3, 30), (1, 7, 4)], [(2, 4, 9), (1, 6, -1)]]
+    rows = [[dict(producer=p, seq=s, value=v) for p, s, v in part] for part in parts]
+    folder, out = str(tmp_path / "data"), str(tmp_path / "o")
+    seen = []
+    for i, part in enumerate(rows):
+        write_in_parts(spark, folder, "runs", [part])
+        written = merge.merge_runs_stream(spark, folder, out_dir=out, finish=False).orderBy("position").collect()
+        assert [r.position for r in written] == list(range(1, len(written) + 1))
+        seen.append([r.value for r in written])
+        final = merge.merge_runs_stream(spark, folder, out_dir=out).orderBy("position").collect()
+        kept = [(v, p, s) for q in parts[: i + 1] for p, s, v in q if v >= 0 and not (i == 2 and p == 1 and s > 6)]
+        assert [(r.value, r.producer, r.seq) for r in final] == sorted(kept)
+    assert seen == [[5, 6, 7], [3, 5, 6, 7, 20, 21], [3, 5, 6, 7, 9, 20, 21]]
 
 
 def test_chat_events_whose_times_run_backwards(spark, tmp_path):
