@@ -11,6 +11,7 @@ drawn anew. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
@@ -22,29 +23,34 @@ from pedalflow.session import shared_dir
 # Titles that announce a name. They stay in the text and keep the surrogate's gender right.
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme|г-н|г-жа"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_PART = r"\p{Lu}(?:\p{L}|['’](?=\p{Lu}))+"
-_NAME = rf"{_PART}(?:-{_PART})*"
+# Repeated groups are possessive: Java's matcher would otherwise go one call deeper for each letter.
+_PART = r"\p{Lu}(?:\p{L}|['’](?=\p{Lu})){1,63}+(?!\p{L})"
+_NAME = rf"{_PART}(?:-{_PART})*+"
 _START = r"(?<![\p{L}\d])"
-TITLED = rf"{_START}(?:(?:{TITLES})\.? )+({_NAME}(?: {_NAME})?)"
+TITLED = rf"{_START}(?:(?:{TITLES})\.? ){{1,8}}+({_NAME}(?: {_NAME})?)"
 PATTERNS = (
-    r"[\p{L}\d._%+-]{1,64}@[\p{L}\d-]+(?:\.[\p{L}\d-]+)+",  # e-mail address
+    r"[\p{L}\d._%+-]{1,64}@[\p{L}\d-]{1,63}+(?:\.[\p{L}\d-]{1,63}+){1,126}+",  # e-mail address
     rf"(?<!\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",  # IP address
-    r"[0-9a-fA-F]{32,}+(?![\p{L}\d])",  # digest or hexadecimal secret
+    r"[0-9a-fA-F]{32,1024}+(?![\p{L}\d])",  # digest or hexadecimal secret
     r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\d])",  # access key id
-    r"(?:AKIA|ASIA|gh[opsu]_|sk-|xox[bp]-)(?=[\p{L}_-]*\d)[\p{L}\d_-]{16,}",  # access key
+    r"(?:AKIA|ASIA|gh[opsu]_|sk-|xox[bp]-)(?=[\p{L}_-]{0,512}+\d)[\p{L}\d_-]{16,512}+(?![\p{L}\d_-])",  # access key
     r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",  # international phone number
     r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",  # national phone number
     r"\d(?:[ -]?\d){12,18}(?!\d)",  # card number
     r"(?<!-)\d{3}-\d{2}-\d{4}(?![\d-])",  # social security number
 )
 
-ALPHABETS = ("0123456789", "aeiou", "bcdfghklmnprstvw", "jqxyz", "áéíóú", "àèìòù", "âêîôû", "äöü", "аеиоу", "бвгдклмнпрст")
+# Letters that stand in for each other: vowels, consonants and accented letters of one script.
+ALPHABETS = (
+    "0123456789", "aeiou", "bcdfghklmnprstvw", "jqxyz", "áéíóú", "àèìòù", "âêîôû", "äöü", "ąęėįų", "ćłńśźżčšžřňďťľ", "ãõåøæœëïÿñçßğşı",
+    "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρσςτφχψ", "аеиоуыэюяёіїє", "бвгдджзйклмнпрстфхцчшщъьґ",
+)
+OTHER_LETTERS = "bcdfghklmnprstvwaeiou"  # for a letter of none of them, so that no letter stays by chance
 HEX_LETTERS = "abcdef"
-# Draws after which a format counts as used up: further ones add digits.
+NAME_VALUE = r"^[\p{L}'’]++$"
+# Draws after which the surrogates of a format count as used up: further ones are longer, a name by letters.
 DRAWS_IN_FORMAT = 12
 
-DEFAULT_KEY = "change this key for every release"
-
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once."""
@@ -75,7 +81,7 @@ def _draw(value: Column, attempt: Column, key: str) -> Column:
     def drawn(seed: Column) -> Column:
         pick = lambda i, n: F.pmod(F.xxhash64(seed, i), F.lit(n)).cast("int")
         hexadecimal = value.rlike("^[0-9a-f]{32,}$")
-        is_name = value.rlike(r"^\p{L}+(?:['’]\p{L}+)*$")
+        is_name = value.rlike(NAME_VALUE)
         # Kept: country codes, top-level domains, and the last letter of a name, which often tells its gender.
         kept_start = F.when(value.rlike(r"^\+[17]"), 2).when(value.startswith("+"), 3).otherwise(0)
         kept_end = F.when(value.contains("@"), F.length(F.substring_index(value, ".", -1))).otherwise(0)
@@ -87,7 +93,7 @@ def _draw(value: Column, attempt: Column, key: str) -> Column:
             out = out.when(hexadecimal & F.lit(HEX_LETTERS).contains(c), F.substring(F.lit(HEX_LETTERS), pick(i, 6) + 1, F.lit(1)))
             for letters in ALPHABETS:
                 out = out.when(F.lit(letters).contains(c), F.substring(F.lit(letters), pick(i, len(letters)) + 1, F.lit(1)))
-            return out.otherwise(c)
+            return out.when(c.rlike(r"\p{L}"), F.substring(F.lit(OTHER_LETTERS), pick(i, len(OTHER_LETTERS)) + 1, F.lit(1))).otherwise(c)
 
         plain = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), replace), "")
         body = lambda x: F.concat(F.substring(x, F.lit(1), F.length(x) - 1), F.lit("0"))
@@ -107,7 +113,9 @@ def _draw(value: Column, attempt: Column, key: str) -> Column:
         )
 
     seed = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), value), 256)
-    more = F.when(attempt > DRAWS_IN_FORMAT, F.pmod(F.crc32(seed), F.lit(10**9)).cast("string")).otherwise("")
+    digits = F.pmod(F.crc32(seed), F.lit(10**9)).cast("string")
+    letters = F.concat(F.translate(digits, "0123456789", "aeioulnrst"), F.substring(value, -1, 1))
+    more = F.when(attempt > DRAWS_IN_FORMAT, F.when(value.rlike(NAME_VALUE), letters).otherwise(digits)).otherwise("")
     return F.concat(_let(seed, drawn), more)
 
 
@@ -141,12 +149,12 @@ def _personal(names: Column, whole: bool = False) -> Column:
     """The pattern of all personal data in a text with these ``names``, part by part or as ``whole`` names."""
     others = f"{_START}(?:{'|'.join(PATTERNS)}"
     part = F.concat(F.lit("(?:"), names, F.lit(")"))
-    name = F.concat(part, F.lit("(?:[ -]"), part, F.lit(")*")) if whole else part
+    name = F.concat(part, F.lit("(?:[ -]"), part, F.lit("){0,16}+")) if whole else part
     return F.when(names == "", f"{others})").otherwise(F.concat(F.lit(f"{others}|"), name, F.lit(r"(?!\p{L}))")))
 
 
 def redrawn_values(values: DataFrame, key: str) -> DataFrame:
-    """The values whose first surrogate was taken or is itself in the corpus: value, attempt.
+    """The values whose first surrogate was taken, shows the value or is itself in the corpus: value, attempt.
 
     ``values`` has the distinct canonical values. Every value draws; of those that draw the same
     surrogate one keeps it, and the others draw again until no two are equal.
@@ -154,11 +162,12 @@ def redrawn_values(values: DataFrame, key: str) -> DataFrame:
     drawn = values.select("value", F.lit(0).alias("attempt")).checkpoint()
     while True:
         current = drawn.select("value", "attempt", _draw(F.col("value"), F.col("attempt"), key).alias("surrogate"))
+        current = current.withColumn("shows", F.contains("surrogate", "value"))
         owners = current.groupBy("surrogate").agg(F.min(F.struct("attempt", "value"))["value"].alias("owner"), F.count(F.lit(1)).alias("n"))
         real = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         lost = (
-            current.join(owners.join(real, "surrogate", "left").where("n > 1 OR real"), "surrogate")
-            .where("real OR value != owner")
+            current.join(owners.join(real, "surrogate", "left"), "surrogate")
+            .where("shows OR real OR value != owner")
             .select("value", F.lit(True).alias("again"))
             .checkpoint()
         )
@@ -169,13 +178,18 @@ def redrawn_values(values: DataFrame, key: str) -> DataFrame:
         ).checkpoint()
 
 
-def replace_personal_data(documents: DataFrame, text: str = "text", key: str = DEFAULT_KEY) -> DataFrame:
+def replace_personal_data(documents: DataFrame, text: str = "text", key: str | None = None) -> DataFrame:
     """``documents`` with surrogates in the column ``text`` and their number in n_replaced.
 
     Texts without personal data stay as they are; a null text stays null with none replaced. A column
     n_replaced is replaced. Names count once however many parts they have. A name that never follows a
-    title in its document is not found.
+    title in its document is not found, nor is a word of more than 64 letters or a hexadecimal number of
+    more than 1024 digits.
+
+    ``key`` decides which surrogates are drawn. Keep it secret: whoever has it can test a guess. Without
+    one, a random key is used and forgotten, so that no later run gives the same surrogates.
     """
+    key = key or secrets.token_hex(32)
     shared_dir(documents.sparkSession)
     column = F.col(text)
     found = documents.withColumn("_names", _names(column)).withColumn(
