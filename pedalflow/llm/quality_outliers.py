@@ -19,6 +19,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Sources with fewer documents in a language are judged together; if these are still fewer, not at all.
 MIN_GROUP = 100
+# Groups up to this number are sent to all tasks, so that a source with very many documents is not one task.
+SMALL_TABLE_ROWS = 10_000
 CORE_SHARE = 0.75
 STEPS = 3
 # For 4 statistics: the 0.9999 quantile of chi-square, and what the covariance of a normal
@@ -111,6 +113,11 @@ def _keys(df: DataFrame) -> DataFrame:
     return df.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))})
 
 
+def _by_group(table: DataFrame) -> DataFrame:
+    """``table``, which is checkpointed and has a row for each group, to be broadcast if it is small."""
+    return F.broadcast(table) if table.count() <= SMALL_TABLE_ROWS else table
+
+
 def fit_outlier_limits(statistics: DataFrame) -> DataFrame:
     """Centre and covariance factor of the typical documents of each language and source.
 
@@ -136,6 +143,7 @@ def fit_outlier_limits(statistics: DataFrame) -> DataFrame:
     parts = pools.select("_lang", "_source", F.explode(F.array("_own", language, everything)).alias("_group")).join(
         pools.select("_group").distinct(), "_group"
     ).checkpoint()
+    parts = _by_group(parts)
 
     vectors = own.select("_lang", "_source", *[v.alias(f"v{i}") for i, v in enumerate(_vector())])
     vector = [F.col(f"v{i}") for i in range(N)]
@@ -152,7 +160,7 @@ def fit_outlier_limits(statistics: DataFrame) -> DataFrame:
         )
     ).checkpoint()
     for _ in range(STEPS):
-        near = pooled.join(model, "_group").select("_group", *vector, _squared_distance(vector).alias("d"))
+        near = pooled.join(_by_group(model), "_group").select("_group", *vector, _squared_distance(vector).alias("d"))
         limits = near.groupBy("_group").agg(F.percentile_approx("d", CORE_SHARE, F.lit(1000)).alias("limit"))
         moments = near.join(limits, "_group").where("d <= limit").groupBy("_group").agg(
             *[F.avg(v).alias(f"m{i}") for i, v in enumerate(vector)],
@@ -169,7 +177,7 @@ def judge_quality(statistics: DataFrame, limits: DataFrame) -> DataFrame:
     top of the text expressions takes very long. With fewer than ``MIN_GROUP`` documents in all there are no distances, and those that
     pass the plain limits are kept.
     """
-    joined = _keys(statistics).join(limits, ["_lang", "_source"], "left")
+    joined = _keys(statistics).join(_by_group(limits), ["_lang", "_source"], "left")
     judged = joined.withColumn("squared_distance", _squared_distance(_vector()))
     typical = F.coalesce(F.col("squared_distance") <= MAX_SQUARED_DISTANCE, F.lit(True))
     parts = [f"m{i}" for i in range(N)] + [f"l{i}{j}" for i, j in CELLS]
