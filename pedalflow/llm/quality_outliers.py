@@ -159,10 +159,12 @@ def fit_outlier_limits(statistics: DataFrame) -> DataFrame:
             *[(spread(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in CELLS],
         )
     ).checkpoint()
+    # Every table of limits below has the groups of this one.
+    side = F.broadcast if model.count() <= SMALL_TABLE_ROWS else lambda table: table
     for _ in range(STEPS):
-        near = pooled.join(_by_group(model), "_group").select("_group", *vector, _squared_distance(vector).alias("d"))
+        near = pooled.join(side(model), "_group").select("_group", *vector, _squared_distance(vector).alias("d"))
         limits = near.groupBy("_group").agg(F.percentile_approx("d", CORE_SHARE, F.lit(1000)).alias("limit"))
-        moments = near.join(limits, "_group").where("d <= limit").groupBy("_group").agg(
+        moments = near.join(side(limits), "_group").where("d <= limit").groupBy("_group").agg(
             *[F.avg(v).alias(f"m{i}") for i, v in enumerate(vector)],
             *[(F.covar_pop(vector[i], vector[j]) * CORE_CORRECTION).alias(f"c{i}{j}") for i, j in CELLS],
         )
