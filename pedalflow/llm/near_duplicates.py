@@ -4,7 +4,8 @@ A document's k-mers are its runs of five words, each labelled with how often it
 sketch takes the three k-mers that a hash function puts first and keeps them in text order, so it
 agrees for texts that share k-mers in the same order. Documents that share a sketch are candidates;
 aligning their k-mers inside a diagonal band decides. Where many different texts share a sketch, only
-those that also share one of their rarest k-mers are compared: similar texts always do.
+those that also share one of their rarest k-mers are compared: similar texts always do. Before two
+texts are aligned, bitmaps of their k-mers tell most unlike pairs apart, without error.
 """
 
 from __future__ import annotations
@@ -109,6 +110,17 @@ def sketches(kmers: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parities(kmers: np.ndarray) -> np.ndarray:
+    """A bitmap in which each k-mer flips one bit, with two to four bits for every k-mer.
+
+    K-mers of both texts cancel out where two bitmaps are combined by exclusive or, so the bits left
+    are never more than the k-mers that only one of the texts has.
+    """
+    bits = max(64, 1 << (2 * len(kmers) - 1).bit_length()) if len(kmers) else 64
+    flips = np.bincount((kmers & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Of two texts' k-mers, the share of all that align in order.
 
@@ -134,7 +146,9 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 def _sketch_batch(texts: pa.Array) -> list[pa.Array]:
     kmers = [labelled_kmers(x.as_py() or b"") for x in texts.cast(pa.large_binary())]
     rows = [sketches(x).view(np.int64) for x in kmers]
-    return [pa.array(rows, pa.list_(pa.int64())), pa.array([len(x) for x in kmers], pa.int64())]
+    bitmaps = [parities(x) for x in kmers]
+    longs = pa.list_(pa.int64())
+    return [pa.array(rows, longs), pa.array(bitmaps, longs), pa.array([len(x) for x in kmers], pa.int64())]
 
 
 def _kmer_batch(texts: pa.Array) -> list[pa.Array]:
@@ -180,6 +194,29 @@ def _stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """Stored pairs with ``column`` of their texts: b of node, a of head.
+
+    Spark knows the size of stored pairs. It broadcasts few ones, and only what they need of ``texts`` is
+    shuffled.
+    """
+    b = pairs.join(texts.select("node", F.col(column).alias("b")), "node")
+    a = texts.select(F.col("node").alias("head"), F.col(column).alias("a")).join(pairs.select("node", "head"), "head")
+    return b.join(a, ["node", "head"])
+
+
+def _may_be_similar(pairs: DataFrame) -> DataFrame:
+    """Pairs whose bitmaps a and b leave no more bits than similar texts have k-mers of their own.
+
+    The longer bitmap is folded to the length of the other; texts of similar length need one fold at most.
+    """
+    halves = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (x, y) -> x ^ y)"
+    folded = [f"IF(size({x}) > size({y}), {halves.format(x)}, {x})" for x, y in ("ab", "ba")]
+    bits = F.expr(f"aggregate(zip_with({folded[0]}, {folded[1]}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
+    own = (F.col("size") + F.col("head_size")) * ((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY))
+    return pairs.where(bits <= own + 1e-6).drop("a", "b", "size", "head_size")
+
+
 def _members(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     """The texts of all buckets that hold several, with the bucket's size n and their class.
 
@@ -202,25 +239,33 @@ def _rare_kmers(bodies: DataFrame) -> DataFrame:
 
     Texts of ``MIN_SIMILARITY`` have that share of the longer one's k-mers in common. So if each text
     leaves out one k-mer less than that share, the most frequent ones, they still have one in common.
+    Of the shorter text's k-mers even more are common, so fewer of its rarest ones will do: those are
+    marked as ``core``.
     """
     kmers = append_columns(bodies, "body", "kmers array<bigint>", _kmer_batch).select("node", "size", F.explode("kmers").alias("kmer"))
     frequent = kmers.groupBy("kmer").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     ranked = kmers.join(frequent, "kmer").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("texts", "kmer"))).alias("kmers"))
     # K-mers of one text only are the rarest and need no bucket. The small term is for rounding.
-    kept = F.size("kmers") - F.ceil(F.col("size") * MIN_SIMILARITY - 1e-6) + 1
-    rarest = F.slice("kmers", F.lit(1), F.greatest(kept, F.lit(0)).cast("int"))
-    return ranked.select("node", "size", F.explode(rarest).alias("rare")).select(F.col("rare.kmer").alias("bucket"), "node", "size")
+    kept, core = [
+        F.greatest(F.size("kmers") - F.ceil(F.col("size") * share - 1e-6) + 1, F.lit(0)).cast("int")
+        for share in (MIN_SIMILARITY, 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY))
+    ]
+    rarest = ranked.select("node", "size", core.alias("core"), F.posexplode(F.slice("kmers", F.lit(1), kept)).alias("place", "rare"))
+    placed = rarest.select(F.col("rare.kmer").alias("bucket"), "node", "size", (F.col("place") < F.col("core")).alias("core")).checkpoint()
+    return placed.join(placed.where("core").select("bucket").distinct(), "bucket", "left_semi")
 
 
 def _open(members: DataFrame) -> DataFrame:
     """Buckets of more than one class, each with the text that is to be compared next."""
-    order = F.struct(-F.col("shared"), F.xxhash64("node", "bucket"), "node", "class", "size")
+    order = F.struct(-F.col("shared"), F.xxhash64("node", "bucket"), "node", "class", "size", "core")
     ends = members.groupBy("bucket").agg(F.min(order).alias("head"), F.min("class").alias("low"), F.max("class").alias("high"))
     return ends.where("low < high").select("bucket", "head")
 
 
-def _link(members: DataFrame, classes: DataFrame, bodies: DataFrame, turns: Iterable[int]) -> tuple[DataFrame, DataFrame]:
-    """The members left in buckets after ``turns``, and the class of every text.
+def _link(
+    members: DataFrame, classes: DataFrame, bitmaps: DataFrame, bodies: DataFrame, turns: Iterable[int], folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The members left in buckets after ``turns``, and the class of every text. Pairs are kept in ``folder``.
 
     In every turn, one or more texts of each open bucket are compared with all others in it that are not
     in their class yet, and leave it. A bucket closes when it is used up or holds one class.
@@ -235,16 +280,18 @@ def _link(members: DataFrame, classes: DataFrame, bodies: DataFrame, turns: Iter
         else:
             drawn = F.pmod(F.xxhash64("node", "bucket"), "n") < 2 ** (turn - FIRST_TURNS + 1)
             members = members.drop("head").withColumn("drawn", drawn)
-            heads = members.where("drawn").select("bucket", F.struct("node", "class", "size").alias("head"))
+            heads = members.where("drawn").select("bucket", F.struct("node", "class", "size", "core").alias("head"))
             pairs = members.join(heads, "bucket").where("NOT drawn OR node < head.node")
             members = members.where("NOT drawn").drop("drawn")
-        # The shorter text's k-mers have to be enough for the similarity.
+        # The shorter text's k-mers have to be enough for the similarity, and the bucket one of its core.
         enough = F.least("size", "head.size") / F.greatest("size", "head.size") >= MIN_SIMILARITY
-        pairs = pairs.where("class != head.class").where(enough).select(
-            "node", "class", F.col("head.node").alias("head"), F.col("head.class").alias("head_class")
+        core = (F.col("core") & (F.col("size") <= F.col("head.size"))) | (F.col("head.core") & (F.col("head.size") <= F.col("size")))
+        pairs = pairs.where("class != head.class").where(enough & core).select(
+            "node", "class", "size", F.col("head.node").alias("head"), F.col("head.class").alias("head_class"), F.col("head.size").alias("head_size")
         ).distinct()
-        with_body = pairs.join(bodies.select("node", F.col("body").alias("b")), "node")
-        both = with_body.join(bodies.select(F.col("node").alias("head"), F.col("body").alias("a")), "head")
+        pairs = _stored(pairs, f"{folder}/{turn}/candidates")
+        pairs = _stored(_may_be_similar(_with_both(pairs, bitmaps, "bitmap")), f"{folder}/{turn}/pairs")
+        both = _with_both(pairs, bodies, "body")
         judged = append_columns(
             both.select("class", "head_class", F.struct("a", "b").alias("texts")), "texts", "similarity double", _similar_batch
         )
@@ -254,7 +301,7 @@ def _link(members: DataFrame, classes: DataFrame, bodies: DataFrame, turns: Iter
         labels = _merged(links)
         merged = F.coalesce("label", "class").alias("class")
         classes = classes.join(labels, "class", "left").select("node", merged).checkpoint()
-        members = members.join(labels, "class", "left").select("bucket", "n", "node", "size", "shared", merged)
+        members = members.join(labels, "class", "left").select("bucket", "n", "node", "size", "core", "shared", merged)
     return members, classes
 
 
@@ -272,15 +319,15 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
     column = F.col(text)
     keyed = documents.select("doc_id", F.sha2(column.cast("binary"), 256).alias("digest"), column.alias("text"))
     sketched = _stored(
-        append_columns(keyed, "text", "sketches array<bigint>, size bigint", _sketch_batch).drop("text"), f"{folder}/sketches"
+        append_columns(keyed, "text", "sketches array<bigint>, bitmap array<bigint>, size bigint", _sketch_batch).drop("text"), f"{folder}/sketches"
     )
     texts = _stored(
         sketched.where("digest IS NOT NULL").groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"), F.first("size").alias("size"))
+        .agg(F.min("doc_id").alias("first_id"), *[F.first(x).alias(x) for x in ("sketches", "bitmap", "size")])
         .withColumn("node", F.monotonically_increasing_id()), f"{folder}/texts",
     )
     # Texts of one to seven words have up to three k-mers and share all sketches or none.
-    buckets = texts.select(F.explode("sketches").alias("bucket"), "node", "size")
+    buckets = texts.select(F.explode("sketches").alias("bucket"), "node", "size", F.lit(True).alias("core"))
     members = _members(buckets, texts.select("node", F.col("node").alias("class")))
     classes = members.select("node", "class").distinct().checkpoint()
     wanted = texts.join(classes, "node").select("digest", "node", "first_id")
@@ -288,10 +335,11 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
         keyed.join(wanted, "digest").where("doc_id = first_id").dropDuplicates(["node"]).select("node", F.col("text").cast("binary").alias("body")),
         f"{folder}/bodies",
     )
-    members, classes = _link(members, classes, bodies, range(FIRST_TURNS))
+    bitmaps = texts.select("node", "bitmap")
+    members, classes = _link(members, classes, bitmaps, bodies, range(FIRST_TURNS), f"{folder}/sketched")
     left = members.join(_open(members), "bucket").select("node", "size").distinct().checkpoint()
     if not left.isEmpty():
-        _, classes = _link(_members(_rare_kmers(bodies.join(left, "node")), classes), classes, bodies, count())
+        _, classes = _link(_members(_rare_kmers(bodies.join(left, "node")), classes), classes, bitmaps, bodies, count(), f"{folder}/rare")
 
     placed = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("class", "node").alias("class"))
     named = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))
