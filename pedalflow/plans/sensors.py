@@ -14,9 +14,9 @@ DEFAULT_GATE_SENSOR = "temperature/site0/t0"
 
 
 def numeric_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(seq, ts, sensor, value) for temperature messages whose payload is a number."""
+    """(seq, ts, site, sensor, value) for temperature messages whose payload is a number."""
     temps = messages_where(spark, data_dir, is_temperature_topic(F.col("topic")))
-    readings = temps.select("seq", "ts", sensor_of(F.col("topic")).alias("sensor"), numeric_reading(F.col("payload")).alias("value"))
+    readings = temps.select("seq", "ts", "site", sensor_of(F.col("topic")).alias("sensor"), numeric_reading(F.col("payload")).alias("value"))
     return readings.filter(F.col("value").isNotNull())
 
 
@@ -125,3 +125,29 @@ def sensor_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 300,
         F.col("ts").alias("gap_end"),
         (gap_us / 1e6).alias("gap_seconds"),
     )
+
+
+def sensor_drift(spark: SparkSession, data_dir: str, max_age_seconds: int = 600, bucket_seconds: int = 3600) -> DataFrame:
+    """Per site, sensor and UTC day: the mean reading, and the mean of what the site's other thermometers
+    showed at the same moments. A lasting difference tells of a thermometer that reads too high or too low.
+
+    A thermometer shows its latest reading, for ``max_age_seconds``. Readings at moments when no other one
+    shows anything are left out. Each reading asks only the thermometers that reported in its own or the
+    previous slice of that length, and a bucketed scan finds their latest readings, so the work grows with
+    the readings compared and a busy site is spread over many tasks."""
+    readings = numeric_temperatures(spark, data_dir)
+    slot = time_bucket(F.col("ts"), max_age_seconds)
+    live = readings.select("site", F.col("sensor").alias("peer"), F.explode(F.array(slot, slot + 1)).alias("slot")).distinct()
+    asking = readings.withColumn("slot", slot).join(live, ["site", "slot"]).where("peer != sensor").drop("slot")
+    shown = readings.select("seq", "ts", "site", F.col("sensor").alias("peer"), F.col("value").alias("shown"))
+    scanned = latest_before(
+        asking.unionByName(shown, allowMissingColumns=True), ["site", "peer"], ["ts", "seq"],
+        time_bucket(F.col("ts"), bucket_seconds), {"latest": F.col("shown")},
+    )
+    age_us = F.unix_micros("ts") - F.unix_micros(F.col("latest.o.ts"))
+    answers = scanned.where(F.col("sensor").isNotNull() & (age_us <= F.lit(max_age_seconds * 1_000_000)))
+    compared = answers.groupBy("seq", "ts", "site", "sensor", "value").agg(F.avg("latest.v").alias("peers"))
+    day = F.date_from_unix_date(time_bucket(F.col("ts"), 86400).cast("int"))
+    return compared.groupBy("site", "sensor", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"), F.avg("peers").alias("peer_mean")
+    )
