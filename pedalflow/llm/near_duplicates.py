@@ -30,8 +30,10 @@ MIN_SIMILARITY = 0.8
 # in a million shares none of 20.
 SKETCH_KMERS = 3
 SKETCHES = 20
-# Turns in which a bucket has one text compared with the others; after them, ever more at a time.
+# Turns in which a bucket has one text compared with the others. In each turn after them it has
+# GROWTH times as many as in the one before.
 FIRST_TURNS = 3
+GROWTH = 4
 _CELLS = 1 << 20  # hashes held at a time while sketching
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -278,7 +280,7 @@ def _link(
             members = members.where("node != head.node")
             pairs, members = members, members.drop("head")
         else:
-            drawn = F.pmod(F.xxhash64("node", "bucket"), "n") < 2 ** (turn - FIRST_TURNS + 1)
+            drawn = F.pmod(F.xxhash64("node", "bucket"), "n") < GROWTH ** (turn - FIRST_TURNS + 1)
             members = members.drop("head").withColumn("drawn", drawn)
             heads = members.where("drawn").select("bucket", F.struct("node", "class", "size", "core").alias("head"))
             pairs = members.join(heads, "bucket").where("NOT drawn OR node < head.node")
@@ -339,7 +341,7 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
     members, classes = _link(members, classes, bitmaps, bodies, range(FIRST_TURNS), f"{folder}/sketched")
     left = members.join(_open(members), "bucket").select("node", "size").distinct().checkpoint()
     if not left.isEmpty():
-        _, classes = _link(_members(_rare_kmers(bodies.join(left, "node")), classes), classes, bitmaps, bodies, count(), f"{folder}/rare")
+        _, classes = _link(_members(_rare_kmers(bodies.join(left, "node")), classes), classes, bitmaps, bodies, count(FIRST_TURNS - 1), f"{folder}/rare")
 
     placed = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("class", "node").alias("class"))
     named = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))
