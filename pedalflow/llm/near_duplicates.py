@@ -30,10 +30,12 @@ MIN_SIMILARITY = 0.8
 # in a million shares none of 20.
 SKETCH_KMERS = 3
 SKETCHES = 20
-# Turns in which a bucket has one text compared with the others. In each turn after them it has
-# GROWTH times as many as in the one before.
-FIRST_TURNS = 3
-GROWTH = 4
+# Texts of a bucket that are compared with all others in it, turn by turn. One is the text with most in
+# common with others; none leaves it at buckets with few texts outside their largest class.
+SKETCH_TURNS = (1, 1, 1, 0)
+GROWTH = 4  # by this factor the number rises in buckets by rare k-mers
+# A bucket with no more texts outside its largest class is settled in one turn.
+FEW_OTHERS = 8
 _CELLS = 1 << 20  # hashes held at a time while sketching
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -219,21 +221,25 @@ def _may_be_similar(pairs: DataFrame) -> DataFrame:
     return pairs.where(bits <= own + 1e-6).drop("a", "b", "size", "head_size")
 
 
-def _members(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+def _members(buckets: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
     """The texts of all buckets that hold several, with the bucket's size n and their class.
 
     Buckets of the same texts would repeat each other's comparisons, so one of them stands for all.
     ``shared`` is the number of buckets that a text has in common with others: an original has more
     than its edited copies.
     """
-    same = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"nodes{i}") for i in range(2)]]
+    # Counting and joining read the same shuffled rows, as both use all columns.
+    buckets = buckets.repartition("bucket")
+    same = [
+        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", "size", "core", F.lit(i))).alias(f"nodes{i}") for i in range(2)]
+    ]
     common = (
         buckets.groupBy("bucket").agg(*same).where("n > 1").groupBy("n", "nodes0", "nodes1")
         .agg(F.min("bucket").alias("bucket"), F.count(F.lit(1)).alias("equal")).select("bucket", "n", "equal")
     )
-    members = buckets.join(common, "bucket").checkpoint()
+    members = _stored(buckets.join(common, "bucket"), f"{folder}/common")
     shared = members.groupBy("node").agg(F.sum("equal").alias("shared"))
-    return members.drop("equal").join(shared.join(classes, "node"), "node").checkpoint()
+    return _stored(members.drop("equal").join(shared.join(classes, "node"), "node"), f"{folder}/members")
 
 
 def _rare_kmers(bodies: DataFrame) -> DataFrame:
@@ -258,33 +264,38 @@ def _rare_kmers(bodies: DataFrame) -> DataFrame:
 
 
 def _open(members: DataFrame) -> DataFrame:
-    """Buckets of more than one class, each with the text that is to be compared next."""
+    """Buckets of more than one class: the text to be compared next, the largest class and the number of other texts."""
     order = F.struct(-F.col("shared"), F.xxhash64("node", "bucket"), "node", "class", "size", "core")
-    ends = members.groupBy("bucket").agg(F.min(order).alias("head"), F.min("class").alias("low"), F.max("class").alias("high"))
-    return ends.where("low < high").select("bucket", "head")
+    counts = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("texts"), F.min(order).alias("head"))
+    largest = F.max(F.struct("texts", "class"))
+    ends = counts.groupBy("bucket").agg(
+        F.min("head").alias("head"), largest["class"].alias("largest"), (F.sum("texts") - largest["texts"]).alias("others")
+    )
+    return ends.where("others > 0").select("bucket", F.expr("struct(head.node, head.class, head.size, head.core)").alias("head"), "largest", "others")
 
 
 def _link(
     members: DataFrame, classes: DataFrame, bitmaps: DataFrame, bodies: DataFrame, turns: Iterable[int], folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The members left in buckets after ``turns``, and the class of every text. Pairs are kept in ``folder``.
+    """The members left in buckets after ``turns``, and the class of every text. Tables are kept in ``folder``.
 
-    In every turn, one or more texts of each open bucket are compared with all others in it that are not
-    in their class yet, and leave it. A bucket closes when it is used up or holds one class.
+    In every turn, as many texts of each open bucket as ``turns`` says are compared with all others in it
+    that are not in their class yet, and leave it. A bucket closes when it is used up or holds one class.
     """
-    for turn in turns:
-        members = members.join(_open(members), "bucket").checkpoint()
+    for turn, drawn_texts in enumerate(turns):
+        members = _stored(members.join(_open(members), "bucket"), f"{folder}/{turn}/members")
         if members.isEmpty():
             break
-        if turn < FIRST_TURNS:
-            members = members.where("node != head.node")
-            pairs, members = members, members.drop("head")
+        if drawn_texts == 1:
+            pairs = members = members.where("node != head.node")
         else:
-            drawn = F.pmod(F.xxhash64("node", "bucket"), "n") < GROWTH ** (turn - FIRST_TURNS + 1)
+            drawn = F.when(F.col("others") <= FEW_OTHERS, F.col("class") != F.col("largest")).otherwise(
+                F.pmod(F.xxhash64("node", "bucket"), "n") < drawn_texts
+            )
             members = members.drop("head").withColumn("drawn", drawn)
             heads = members.where("drawn").select("bucket", F.struct("node", "class", "size", "core").alias("head"))
             pairs = members.join(heads, "bucket").where("NOT drawn OR node < head.node")
-            members = members.where("NOT drawn").drop("drawn")
+            members = members.where("NOT drawn")
         # The shorter text's k-mers have to be enough for the similarity, and the bucket one of its core.
         enough = F.least("size", "head.size") / F.greatest("size", "head.size") >= MIN_SIMILARITY
         core = (F.col("core") & (F.col("size") <= F.col("head.size"))) | (F.col("head.core") & (F.col("head.size") <= F.col("size")))
@@ -298,11 +309,12 @@ def _link(
             both.select("class", "head_class", F.struct("a", "b").alias("texts")), "texts", "similarity double", _similar_batch
         )
         links = judged.where(F.col("similarity") >= MIN_SIMILARITY).select(F.col("class").alias("a"), F.col("head_class").alias("b")).distinct().checkpoint()
+        members = members.select("bucket", "n", "node", "size", "core", "shared", "class")
         if links.isEmpty():
             continue
-        labels = _merged(links)
+        labels = _stored(_merged(links), f"{folder}/{turn}/labels")
         merged = F.coalesce("label", "class").alias("class")
-        classes = classes.join(labels, "class", "left").select("node", merged).checkpoint()
+        classes = _stored(classes.join(labels, "class", "left").select("node", merged), f"{folder}/{turn}/classes")
         members = members.join(labels, "class", "left").select("bucket", "n", "node", "size", "core", "shared", merged)
     return members, classes
 
@@ -313,7 +325,7 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
     Equal texts are one class, empty ones included; a document with a null text is alone. Texts without
     words have no near duplicates. Only distinct texts are compared: those with a common sketch, until
     each was compared with all that are not in its class yet. Buckets that are still open after
-    ``FIRST_TURNS`` turns are split by rare k-mers, which loses no similar pair.
+    ``SKETCH_TURNS`` are split by rare k-mers, which loses no similar pair.
     """
     spark = documents.sparkSession
     shared_dir(spark)
@@ -330,18 +342,20 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
     )
     # Texts of one to seven words have up to three k-mers and share all sketches or none.
     buckets = texts.select(F.explode("sketches").alias("bucket"), "node", "size", F.lit(True).alias("core"))
-    members = _members(buckets, texts.select("node", F.col("node").alias("class")))
+    members = _members(buckets, texts.select("node", F.col("node").alias("class")), f"{folder}/sketched")
     classes = members.select("node", "class").distinct().checkpoint()
-    wanted = texts.join(classes, "node").select("digest", "node", "first_id")
+    # Spark knows the size of a stored table, and need not shuffle all texts where few are wanted.
+    wanted = _stored(texts.join(classes, "node").select("digest", "node", "first_id"), f"{folder}/wanted")
     bodies = _stored(
         keyed.join(wanted, "digest").where("doc_id = first_id").dropDuplicates(["node"]).select("node", F.col("text").cast("binary").alias("body")),
         f"{folder}/bodies",
     )
     bitmaps = texts.select("node", "bitmap")
-    members, classes = _link(members, classes, bitmaps, bodies, range(FIRST_TURNS), f"{folder}/sketched")
+    members, classes = _link(members, classes, bitmaps, bodies, SKETCH_TURNS, f"{folder}/sketched")
     left = members.join(_open(members), "bucket").select("node", "size").distinct().checkpoint()
     if not left.isEmpty():
-        _, classes = _link(_members(_rare_kmers(bodies.join(left, "node")), classes), classes, bitmaps, bodies, count(FIRST_TURNS - 1), f"{folder}/rare")
+        members = _members(_rare_kmers(bodies.join(left, "node")), classes, f"{folder}/rare")
+        _, classes = _link(members, classes, bitmaps, bodies, (GROWTH**turn for turn in count()), f"{folder}/rare")
 
     placed = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("class", "node").alias("class"))
     named = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))
