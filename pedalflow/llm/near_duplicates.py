@@ -231,7 +231,7 @@ def _members(buckets: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
     # Counting and joining read the same shuffled rows, as both use all columns.
     buckets = buckets.repartition("bucket")
     same = [
-        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", "size", "core", F.lit(i))).alias(f"nodes{i}") for i in range(2)]
+        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", "size", "core", "most", F.lit(i))).alias(f"nodes{i}") for i in range(2)]
     ]
     common = (
         buckets.groupBy("bucket").agg(*same).where("n > 1").groupBy("n", "nodes0", "nodes1")
@@ -248,7 +248,7 @@ def _rare_kmers(bodies: DataFrame) -> DataFrame:
     Texts of ``MIN_SIMILARITY`` have that share of the longer one's k-mers in common. So if each text
     leaves out one k-mer less than that share, the most frequent ones, they still have one in common.
     Of the shorter text's k-mers even more are common, so fewer of its rarest ones will do: those are
-    marked as ``core``.
+    marked as ``core``. ``most`` is the number of a text's k-mers that any other text has.
     """
     kmers = append_columns(bodies, "body", "kmers array<bigint>", _kmer_batch).select("node", "size", F.explode("kmers").alias("kmer"))
     frequent = kmers.groupBy("kmer").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
@@ -258,20 +258,20 @@ def _rare_kmers(bodies: DataFrame) -> DataFrame:
         F.greatest(F.size("kmers") - F.ceil(F.col("size") * share - 1e-6) + 1, F.lit(0)).cast("int")
         for share in (MIN_SIMILARITY, 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY))
     ]
-    rarest = ranked.select("node", "size", core.alias("core"), F.posexplode(F.slice("kmers", F.lit(1), kept)).alias("place", "rare"))
-    placed = rarest.select(F.col("rare.kmer").alias("bucket"), "node", "size", (F.col("place") < F.col("core")).alias("core")).checkpoint()
+    rarest = ranked.select("node", "size", F.size("kmers").cast("bigint").alias("most"), core.alias("core"), F.posexplode(F.slice("kmers", F.lit(1), kept)).alias("place", "rare"))
+    placed = rarest.select(F.col("rare.kmer").alias("bucket"), "node", "size", (F.col("place") < F.col("core")).alias("core"), "most").checkpoint()
     return placed.join(placed.where("core").select("bucket").distinct(), "bucket", "left_semi")
 
 
 def _open(members: DataFrame) -> DataFrame:
     """Buckets of more than one class: the text to be compared next, the largest class and the number of other texts."""
-    order = F.struct(-F.col("shared"), F.xxhash64("node", "bucket"), "node", "class", "size", "core")
+    order = F.struct(-F.col("shared"), F.xxhash64("node", "bucket"), "node", "class", "size", "core", "most")
     counts = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("texts"), F.min(order).alias("head"))
     largest = F.max(F.struct("texts", "class"))
     ends = counts.groupBy("bucket").agg(
         F.min("head").alias("head"), largest["class"].alias("largest"), (F.sum("texts") - largest["texts"]).alias("others")
     )
-    return ends.where("others > 0").select("bucket", F.expr("struct(head.node, head.class, head.size, head.core)").alias("head"), "largest", "others")
+    return ends.where("others > 0").select("bucket", F.expr("struct(head.node, head.class, head.size, head.core, head.most)").alias("head"), "largest", "others")
 
 
 def _link(
@@ -293,13 +293,15 @@ def _link(
                 F.pmod(F.xxhash64("node", "bucket"), "n") < drawn_texts
             )
             members = members.drop("head").withColumn("drawn", drawn)
-            heads = members.where("drawn").select("bucket", F.struct("node", "class", "size", "core").alias("head"))
+            heads = members.where("drawn").select("bucket", F.struct("node", "class", "size", "core", "most").alias("head"))
             pairs = members.join(heads, "bucket").where("NOT drawn OR node < head.node")
             members = members.where("NOT drawn")
         # The shorter text's k-mers have to be enough for the similarity, and the bucket one of its core.
         enough = F.least("size", "head.size") / F.greatest("size", "head.size") >= MIN_SIMILARITY
         core = (F.col("core") & (F.col("size") <= F.col("head.size"))) | (F.col("head.core") & (F.col("head.size") <= F.col("size")))
-        pairs = pairs.where("class != head.class").where(enough & core).select(
+        # Both have no more k-mers in common than either one shares with any text.
+        most = F.least("most", "head.most") >= (F.col("size") + F.col("head.size")) * (MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - 1e-6
+        pairs = pairs.where("class != head.class").where(enough & core & most).select(
             "node", "class", "size", F.col("head.node").alias("head"), F.col("head.class").alias("head_class"), F.col("head.size").alias("head_size")
         ).distinct()
         pairs = _stored(pairs, f"{folder}/{turn}/candidates")
@@ -309,13 +311,13 @@ def _link(
             both.select("class", "head_class", F.struct("a", "b").alias("texts")), "texts", "similarity double", _similar_batch
         )
         links = judged.where(F.col("similarity") >= MIN_SIMILARITY).select(F.col("class").alias("a"), F.col("head_class").alias("b")).distinct().checkpoint()
-        members = members.select("bucket", "n", "node", "size", "core", "shared", "class")
+        members = members.select("bucket", "n", "node", "size", "core", "most", "shared", "class")
         if links.isEmpty():
             continue
         labels = _stored(_merged(links), f"{folder}/{turn}/labels")
         merged = F.coalesce("label", "class").alias("class")
         classes = _stored(classes.join(labels, "class", "left").select("node", merged), f"{folder}/{turn}/classes")
-        members = members.join(labels, "class", "left").select("bucket", "n", "node", "size", "core", "shared", merged)
+        members = members.join(labels, "class", "left").select("bucket", "n", "node", "size", "core", "most", "shared", merged)
     return members, classes
 
 
@@ -341,7 +343,7 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
         .withColumn("node", F.monotonically_increasing_id()), f"{folder}/texts",
     )
     # Texts of one to seven words have up to three k-mers and share all sketches or none.
-    buckets = texts.select(F.explode("sketches").alias("bucket"), "node", "size", F.lit(True).alias("core"))
+    buckets = texts.select(F.explode("sketches").alias("bucket"), "node", "size", F.lit(True).alias("core"), F.col("size").alias("most"))
     members = _members(buckets, texts.select("node", F.col("node").alias("class")), f"{folder}/sketched")
     classes = members.select("node", "class").distinct().checkpoint()
     # Spark knows the size of a stored table, and need not shuffle all texts where few are wanted.
