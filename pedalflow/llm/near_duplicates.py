@@ -3,15 +3,15 @@
 A document's k-mers are its runs of five words, each labelled with how often it occurred before. A
 sketch takes the three k-mers that a hash function puts first and keeps them in text order, so it
 agrees for texts that share k-mers in the same order. Documents that share a sketch are candidates;
-aligning their k-mers inside a diagonal band decides. Where many different texts share a sketch, only
-those that also share one of their rarest k-mers are compared: similar texts always do. Before two
-texts are aligned, bitmaps of their k-mers tell most unlike pairs apart, without error.
+aligning their k-mers inside a diagonal band decides. In each group of candidates one text is compared
+with all others first. What that leaves apart is settled in pairs, in large groups only where two texts
+also share a k-mer that is rare enough: similar texts always do. Before two texts are aligned, bitmaps
+of their k-mers tell most unlike pairs apart, without error.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable
 from functools import lru_cache
 from itertools import count
 
@@ -26,16 +26,16 @@ from pedalflow.session import run_folder, shared_dir
 
 KMER_WORDS = 5
 MIN_SIMILARITY = 0.8
+# Of two similar texts' k-mers, counted together, at least this share is common to both.
+MIN_COMMON = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
 # Two texts of similarity 0.8 share a sketch of 3 k-mers with a chance of about 0.5, so about one pair
 # in a million shares none of 20.
 SKETCH_KMERS = 3
 SKETCHES = 20
-# Texts of a bucket that are compared with all others in it, turn by turn. One is the text with most in
-# common with others; none leaves it at buckets with few texts outside their largest class.
-SKETCH_TURNS = (1, 1, 1, 0)
-GROWTH = 4  # by this factor the number rises in buckets by rare k-mers
-# A bucket with no more texts outside its largest class is settled in one turn.
+# Buckets by sketch with no more texts outside their largest class are settled without rare k-mers.
 FEW_OTHERS = 8
+# Pairs of a larger bucket are formed in parts of about this many texts, so that no task has them all.
+PART_TEXTS = 4096
 _CELLS = 1 << 20  # hashes held at a time while sketching
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -169,35 +169,38 @@ def _similar_batch(pairs: pa.Array) -> list[pa.Array]:
     return [pa.array(out, pa.float64())]
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def _merged(links: DataFrame) -> DataFrame:
     """class and label: the smallest class among all that are connected with it by links.
 
     Each step moves every class to the smallest one up to two links away, and the links with them,
     until none is left between different classes.
     """
-    labels = None
-    while True:
+    folder, labels = run_folder(links.sparkSession, "links"), None
+    for turn in count():
         both = links.select("a", "b").union(links.select("b", "a"))
         near = both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("b"), F.least("a", "near").alias("near"))
-        step = both.join(near, "b").groupBy(F.col("a").alias("class")).agg(F.least("class", F.min("near")).alias("label")).checkpoint()
-        moved = step.select(F.col("class").alias("label"), F.col("label").alias("next"))
+        step = both.join(near, "b").groupBy(F.col("a").alias("class")).agg(F.least("class", F.min("near")).alias("label"))
+        step = _stored(step, f"{folder}/{turn}/step")
         if labels is None:
             labels = step
         else:
-            labels = labels.join(moved, "label", "left").select("class", F.coalesce("next", "label").alias("label")).checkpoint()
+            moved = step.select(F.col("class").alias("label"), F.col("label").alias("next"))
+            labels = labels.join(moved, "label", "left").select("class", F.coalesce("next", "label").alias("label"))
+            labels = _stored(labels, f"{folder}/{turn}/labels")
         ends = [step.select(F.col("class").alias(end), F.col("label").alias(f"new_{end}")) for end in ("a", "b")]
         links = links.join(ends[0], "a").join(ends[1], "b").where("new_a != new_b").select(
             F.col("new_a").alias("a"), F.col("new_b").alias("b")
-        ).distinct().checkpoint()
+        ).distinct()
+        links = _stored(links, f"{folder}/{turn}/links")
         if links.isEmpty():
             return labels
 
 
-def _stored(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     """Stored pairs with ``column`` of their texts: b of node, a of head.
 
@@ -221,113 +224,101 @@ def _may_be_similar(pairs: DataFrame) -> DataFrame:
     return pairs.where(bits <= own + 1e-6).drop("a", "b", "size", "head_size")
 
 
-def _members(buckets: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
-    """The texts of all buckets that hold several, with the bucket's size n and their class.
+def _members(buckets: DataFrame, folder: str) -> DataFrame:
+    """The texts of all buckets that can hold a similar pair.
 
-    Buckets of the same texts would repeat each other's comparisons, so one of them stands for all.
-    ``shared`` is the number of buckets that a text has in common with others: an original has more
-    than its edited copies.
+    Buckets of the same texts would repeat each other's comparisons, so one of them stands for all: the
+    one whose k-mer comes first in all its texts. ``shared`` is the number of buckets that a text has in
+    common with others: an original has more than its edited copies.
     """
     # Counting and joining read the same shuffled rows, as both use all columns.
     buckets = buckets.repartition("bucket")
-    same = [
-        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", "size", "core", "most", F.lit(i))).alias(f"nodes{i}") for i in range(2)]
-    ]
+    nodes = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"nodes{i}") for i in range(2)]
+    # All but a small part of the shorter text's k-mers are common to both.
+    shorter = F.max(F.col("rest") >= F.col("size") * (2 * MIN_COMMON) - 1e-6)
     common = (
-        buckets.groupBy("bucket").agg(*same).where("n > 1").groupBy("n", "nodes0", "nodes1")
-        .agg(F.min("bucket").alias("bucket"), F.count(F.lit(1)).alias("equal")).select("bucket", "n", "equal")
+        buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("rest").alias("rest"), shorter.alias("shorter"), *nodes)
+        .where("n > 1 AND shorter").groupBy("n", "nodes0", "nodes1")
+        .agg(F.max(F.struct("rest", "bucket"))["bucket"].alias("bucket"), F.count(F.lit(1)).alias("equal")).select("bucket", "equal")
     )
-    members = _stored(buckets.join(common, "bucket"), f"{folder}/common")
-    shared = members.groupBy("node").agg(F.sum("equal").alias("shared"))
-    return _stored(members.drop("equal").join(shared.join(classes, "node"), "node"), f"{folder}/members")
+    members = _stored(buckets.join(common, "bucket"), folder)
+    return members.drop("equal").join(members.groupBy("node").agg(F.sum("equal").alias("shared")), "node")
 
 
 def _rare_kmers(bodies: DataFrame) -> DataFrame:
     """Buckets by k-mer that hold every pair of similar texts.
 
-    Texts of ``MIN_SIMILARITY`` have that share of the longer one's k-mers in common. So if each text
-    leaves out one k-mer less than that share, the most frequent ones, they still have one in common.
-    Of the shorter text's k-mers even more are common, so fewer of its rarest ones will do: those are
-    marked as ``core``. ``most`` is the number of a text's k-mers that any other text has.
+    Each text has its k-mers in one order, the rarest first. From the first k-mer that two texts share,
+    both still have all that they have in common: ``rest`` is the number of k-mers from there on that any
+    other text has. A text has no part in buckets where that is too few for every text of similar length.
     """
     kmers = append_columns(bodies, "body", "kmers array<bigint>", _kmer_batch).select("node", "size", F.explode("kmers").alias("kmer"))
     frequent = kmers.groupBy("kmer").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     ranked = kmers.join(frequent, "kmer").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("texts", "kmer"))).alias("kmers"))
-    # K-mers of one text only are the rarest and need no bucket. The small term is for rounding.
-    kept, core = [
-        F.greatest(F.size("kmers") - F.ceil(F.col("size") * share - 1e-6) + 1, F.lit(0)).cast("int")
-        for share in (MIN_SIMILARITY, 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY))
-    ]
-    rarest = ranked.select("node", "size", F.size("kmers").cast("bigint").alias("most"), core.alias("core"), F.posexplode(F.slice("kmers", F.lit(1), kept)).alias("place", "rare"))
-    placed = rarest.select(F.col("rare.kmer").alias("bucket"), "node", "size", (F.col("place") < F.col("core")).alias("core"), "most").checkpoint()
-    return placed.join(placed.where("core").select("bucket").distinct(), "bucket", "left_semi")
-
-
-def _open(members: DataFrame) -> DataFrame:
-    """Buckets of more than one class: the text to be compared next, the largest class and the number of other texts."""
-    order = F.struct(-F.col("shared"), F.xxhash64("node", "bucket"), "node", "class", "size", "core", "most")
+    # The small term is for rounding.
+    kept = F.greatest(F.size("kmers") - F.ceil(F.col("size") * MIN_SIMILARITY - 1e-6) + 1, F.lit(0)).cast("int")
+    rarest = ranked.select("node", "size", F.size("kmers").alias("most"), F.posexplode(F.slice("kmers", F.lit(1), kept)).alias("place", "rare"))
+    return rarest.select(F.col("rare.kmer").alias("bucket"), "node", "size", (F.col("most") - F.col("place")).cast("bigint").alias("rest"))
+
+
+def _open(members: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
+    """The members of buckets with more than one class, with their class and what is known of the bucket.
+
+    That is the text with most in common with others (head), the largest class, and the numbers of texts
+    in all (n) and outside that class (others).
+    """
+    members = members.select("bucket", "node", "size", "rest", "shared").join(classes, "node").repartition("bucket")
+    order = F.struct(-F.col("shared"), F.xxhash64("node", "bucket"), "node", "class", "size", "rest")
     counts = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("texts"), F.min(order).alias("head"))
     largest = F.max(F.struct("texts", "class"))
     ends = counts.groupBy("bucket").agg(
-        F.min("head").alias("head"), largest["class"].alias("largest"), (F.sum("texts") - largest["texts"]).alias("others")
+        F.min("head").alias("head"), largest["class"].alias("largest"), F.sum("texts").alias("n"), (F.sum("texts") - largest["texts"]).alias("others")
     )
-    return ends.where("others > 0").select("bucket", F.expr("struct(head.node, head.class, head.size, head.core, head.most)").alias("head"), "largest", "others")
+    ends = ends.where("others > 0").withColumn("head", F.expr("struct(head.node, head.class, head.size, head.rest)"))
+    return _stored(members.join(ends, "bucket"), folder)
 
 
-def _link(
-    members: DataFrame, classes: DataFrame, bitmaps: DataFrame, bodies: DataFrame, turns: Iterable[int], folder: str
-) -> tuple[DataFrame, DataFrame]:
-    """The members left in buckets after ``turns``, and the class of every text. Tables are kept in ``folder``.
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """Pairs of different classes that can have enough k-mers in common."""
+    enough = F.least("rest", "head.rest") >= (F.col("size") + F.col("head.size")) * MIN_COMMON - 1e-6
+    return pairs.where("class != head.class").where(enough).select(
+        "node", "class", "size", F.col("head.node").alias("head"), F.col("head.class").alias("head_class"), F.col("head.size").alias("head_size")
+    )
 
-    In every turn, as many texts of each open bucket as ``turns`` says are compared with all others in it
-    that are not in their class yet, and leave it. A bucket closes when it is used up or holds one class.
-    """
-    for turn, drawn_texts in enumerate(turns):
-        members = _stored(members.join(_open(members), "bucket"), f"{folder}/{turn}/members")
-        if members.isEmpty():
-            break
-        if drawn_texts == 1:
-            pairs = members = members.where("node != head.node")
-        else:
-            drawn = F.when(F.col("others") <= FEW_OTHERS, F.col("class") != F.col("largest")).otherwise(
-                F.pmod(F.xxhash64("node", "bucket"), "n") < drawn_texts
-            )
-            members = members.drop("head").withColumn("drawn", drawn)
-            heads = members.where("drawn").select("bucket", F.struct("node", "class", "size", "core", "most").alias("head"))
-            pairs = members.join(heads, "bucket").where("NOT drawn OR node < head.node")
-            members = members.where("NOT drawn")
-        # The shorter text's k-mers have to be enough for the similarity, and the bucket one of its core.
-        enough = F.least("size", "head.size") / F.greatest("size", "head.size") >= MIN_SIMILARITY
-        core = (F.col("core") & (F.col("size") <= F.col("head.size"))) | (F.col("head.core") & (F.col("head.size") <= F.col("size")))
-        # Both have no more k-mers in common than either one shares with any text.
-        most = F.least("most", "head.most") >= (F.col("size") + F.col("head.size")) * (MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - 1e-6
-        pairs = pairs.where("class != head.class").where(enough & core & most).select(
-            "node", "class", "size", F.col("head.node").alias("head"), F.col("head.class").alias("head_class"), F.col("head.size").alias("head_size")
-        ).distinct()
-        pairs = _stored(pairs, f"{folder}/{turn}/candidates")
-        pairs = _stored(_may_be_similar(_with_both(pairs, bitmaps, "bitmap")), f"{folder}/{turn}/pairs")
-        both = _with_both(pairs, bodies, "body")
-        judged = append_columns(
-            both.select("class", "head_class", F.struct("a", "b").alias("texts")), "texts", "similarity double", _similar_batch
-        )
-        links = judged.where(F.col("similarity") >= MIN_SIMILARITY).select(F.col("class").alias("a"), F.col("head_class").alias("b")).distinct().checkpoint()
-        members = members.select("bucket", "n", "node", "size", "core", "most", "shared", "class")
-        if links.isEmpty():
-            continue
-        labels = _stored(_merged(links), f"{folder}/{turn}/labels")
-        merged = F.coalesce("label", "class").alias("class")
-        classes = _stored(classes.join(labels, "class", "left").select("node", merged), f"{folder}/{turn}/classes")
-        members = members.join(labels, "class", "left").select("bucket", "n", "node", "size", "core", "most", "shared", merged)
-    return members, classes
+
+def _all_candidates(members: DataFrame) -> DataFrame:
+    """Every text outside its bucket's largest class with all others there."""
+    members = members.drop("head").withColumn("outside", F.col("class") != F.col("largest")).withColumn("parts", F.expr(f"n div {PART_TEXTS}"))
+    heads = members.where("outside").select(
+        "bucket", F.struct("node", "class", "size", "rest").alias("head"), F.explode(F.sequence(F.lit(0).cast("bigint"), "parts")).alias("part")
+    )
+    members = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts") + 1))
+    return _candidates(members.join(heads, ["bucket", "part"]).where("NOT outside OR node < head.node"))
+
+
+def _linked(candidates: DataFrame, classes: DataFrame, bitmaps: DataFrame, bodies: DataFrame, folder: str) -> DataFrame:
+    """The class of every text after those of similar candidates are joined. Tables are kept in ``folder``."""
+    pairs = _stored(candidates.distinct(), f"{folder}/candidates")
+    pairs = _stored(_may_be_similar(_with_both(pairs, bitmaps, "bitmap")), f"{folder}/pairs")
+    both = _with_both(pairs, bodies, "body")
+    judged = append_columns(
+        both.select("class", "head_class", F.struct("a", "b").alias("texts")), "texts", "similarity double", _similar_batch
+    )
+    links = judged.where(F.col("similarity") >= MIN_SIMILARITY).select(F.col("class").alias("a"), F.col("head_class").alias("b")).distinct()
+    links = _stored(links, f"{folder}/links")
+    if links.isEmpty():
+        return classes
+    merged = classes.join(_merged(links), "class", "left").select("node", F.coalesce("label", "class").alias("class"))
+    return _stored(merged, f"{folder}/classes")
 
 
 def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFrame:
     """doc_id and class_id, the smallest doc_id among the documents connected by near-duplicate links.
 
     Equal texts are one class, empty ones included; a document with a null text is alone. Texts without
-    words have no near duplicates. Only distinct texts are compared: those with a common sketch, until
-    each was compared with all that are not in its class yet. Buckets that are still open after
-    ``SKETCH_TURNS`` are split by rare k-mers, which loses no similar pair.
+    words have no near duplicates. Only distinct texts with a common sketch are compared. Large buckets that
+    still hold several classes after one text was compared with all others are split by rare k-mers, which
+    loses no similar pair.
     """
     spark = documents.sparkSession
     shared_dir(spark)
@@ -343,9 +334,9 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
         .withColumn("node", F.monotonically_increasing_id()), f"{folder}/texts",
     )
     # Texts of one to seven words have up to three k-mers and share all sketches or none.
-    buckets = texts.select(F.explode("sketches").alias("bucket"), "node", "size", F.lit(True).alias("core"), F.col("size").alias("most"))
-    members = _members(buckets, texts.select("node", F.col("node").alias("class")), f"{folder}/sketched")
-    classes = members.select("node", "class").distinct().checkpoint()
+    buckets = texts.select(F.explode("sketches").alias("bucket"), "node", "size", F.col("size").alias("rest"))
+    members = _members(buckets, f"{folder}/sketched")
+    classes = _stored(members.select("node", F.col("node").alias("class")).distinct(), f"{folder}/members")
     # Spark knows the size of a stored table, and need not shuffle all texts where few are wanted.
     wanted = _stored(texts.join(classes, "node").select("digest", "node", "first_id"), f"{folder}/wanted")
     bodies = _stored(
@@ -353,11 +344,19 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
         f"{folder}/bodies",
     )
     bitmaps = texts.select("node", "bitmap")
-    members, classes = _link(members, classes, bitmaps, bodies, SKETCH_TURNS, f"{folder}/sketched")
-    left = members.join(_open(members), "bucket").select("node", "size").distinct().checkpoint()
-    if not left.isEmpty():
-        members = _members(_rare_kmers(bodies.join(left, "node")), classes, f"{folder}/rare")
-        _, classes = _link(members, classes, bitmaps, bodies, (GROWTH**turn for turn in count()), f"{folder}/rare")
+    members = _open(members, classes, f"{folder}/sketched_heads")
+    classes = _linked(_candidates(members), classes, bitmaps, bodies, f"{folder}/first")
+
+    members = _open(members.where("node != head.node"), classes, f"{folder}/sketched_rest")
+    candidates = _all_candidates(members.where(F.col("others") <= FEW_OTHERS))
+    left = _stored(members.where(F.col("others") > FEW_OTHERS).select("node", "size").distinct(), f"{folder}/left")
+    if left.isEmpty():
+        classes = _linked(candidates, classes, bitmaps, bodies, f"{folder}/second")
+    else:
+        members = _open(_members(_rare_kmers(bodies.join(left, "node")), f"{folder}/rare"), classes, f"{folder}/rare_heads")
+        classes = _linked(candidates.union(_candidates(members)), classes, bitmaps, bodies, f"{folder}/second")
+        members = _open(members.where("node != head.node"), classes, f"{folder}/rare_rest")
+        classes = _linked(_all_candidates(members), classes, bitmaps, bodies, f"{folder}/third")
 
     placed = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("class", "node").alias("class"))
     named = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))
