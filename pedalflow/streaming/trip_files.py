Trip file stream: read landed files once, and do not shuffle the trips (ingest_trip_files_stream)

Symptom: every micro-batch parsed its landed JSON files twice, and reading the trip table back sorted and shuffled all trips.
Evidence: over 0.06 GB, 16.0 million rows read, 50 MB shuffled, 46 sorts and 900 CPU seconds a GB; the second parse was for the quarantine, which is mostly empty.
Fix: rows to quarantine are counted while the trips are written, and the files read again only if there are any. The newest delivery of each export file is found by hash aggregation and broadcast, one short row a file.
Effect: at 1 GB of input CPU 1100 -> 751 s, shuffle 0.50 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.71 -> 8.96 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4264 -> 2877 s, shuffle 3.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 82.22 -> 52.61 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 998 -> 741 s, shuffle 0.49 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.71 -> 9.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -9,7 +9,7 @@ replaces itself; readers take the newest delivery of each file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -26,11 +26,16 @@ PART_FILE = r"^part-\d+-(.+?)(?:[.-]c\d+)?\.json.*$"
 
 
 def latest_delivery(rows: DataFrame) -> DataFrame:
-    """Keep, for each export file, only the records of its newest delivery."""
-    newest = rows.groupBy("source_file").agg(
+    """Keep, for each export file, only the records of its newest delivery.
+
+    The newest deliveries are one short row per export file, fewer than the stored files that Spark lists
+    to read the table. They are broadcast, so the records themselves are neither sorted nor shuffled.
+    """
+    deliveries = rows.groupBy("source_file", "delivery").agg(F.max("delivered_at").alias("delivered_at"))
+    newest = deliveries.groupBy("source_file").agg(
         F.max_by("delivery", F.struct("delivered_at", "delivery")).alias("delivery")
     )
-    return rows.join(newest, on=["source_file", "delivery"], how="left_semi")
+    return rows.join(F.broadcast(newest), on=["source_file", "delivery"], how="left_semi")
 
 
 def read_landed_trips(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -40,6 +45,30 @@ def read_landed_trips(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_delivery(stored).select(*TRIP_TABLE_COLUMNS)
 
 
+def store_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write the landed rows of one micro-batch to the trip table or, where the file names no month, to the quarantine.
+
+    The rows to quarantine are counted while the trips are written. Landed files are read again only if there are any.
+    """
+    origin = ["source_file", "delivery", "delivered_at", "batch"]
+    rows = tag_months(batch).withColumn("batch", F.lit(batch_id))
+    monthless = F.col("month").isNull()
+    counted = Observation()
+
+    def write(df: DataFrame, path: str, *parts: str) -> None:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*parts)
+            .parquet(f"{out_dir}/{path}")
+        )
+
+    good = rows.observe(counted, F.count_if(monthless).alias("monthless")).filter(~monthless)
+    write(good.select(*TRIP_TABLE_COLUMNS, *origin), "trips", "month", "source_file", "batch")
+    if counted.get["monthless"]:
+        write(rows.filter(monthless).select(*MONTHLY_FILE_RECORD.names, *origin), "quarantine", "source_file", "batch")
+
+
 def ingest_trip_files(
     spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -56,21 +85,8 @@ def ingest_trip_files(
         F.col("_metadata.file_modification_time").alias("delivered_at"),
     )
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        origin = ["source_file", "delivery", "delivered_at", "batch"]
-        rows = tag_months(batch).withColumn("batch", F.lit(batch_id))
-        good = rows.filter(F.col("month").isNotNull()).select(*TRIP_TABLE_COLUMNS, *origin)
-        bad = rows.filter(F.col("month").isNull()).select(*MONTHLY_FILE_RECORD.names, *origin)
-        for df, path, parts in (
-            (good, "trips", ["month", "source_file", "batch"]),
-            (bad, "quarantine", ["source_file", "batch"]),
-        ):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*parts)
-                .parquet(f"{out_dir}/{path}")
-            )
-
-    drain(landed.writeStream.foreachBatch(each), f"{out_dir}/_checkpoint")
+    # Makes the folder, so that it can be read before any file is quarantined.
+    nothing = spark.range(0).withColumn("source_file", F.lit(""))
+    nothing.write.mode("ignore").partitionBy("source_file").parquet(f"{out_dir}/quarantine")
+    drain(landed.writeStream.foreachBatch(lambda batch, batch_id: store_batch(batch, batch_id, out_dir)), f"{out_dir}/_checkpoint")
     return read_landed_trips(spark, out_dir)
