Secret scan: search whole columns before single texts, and code characters by table (op12_secret_scan)

Symptom: the scan spent 273 of its 297 CPU seconds a GB in Python.
Evidence: on 67 MB of text, the patterns took 86 ns a byte in each of two passes, character triples 42 and long runs 31; 460 of 20,000 texts held any pattern.
Fix: Arrow's regular expression search tells for a whole column which texts hold a pattern or a long run, and only those are searched in Python. Triples are made from the text translated to character codes, in 32 instead of 64 bits.
Effect: at 0.6 GB of input CPU 416 -> 228 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2518 -> 710 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 263 -> 176 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,7 @@ RANDOM = "random"
 
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SYMBOLS = len(ALPHABET) + 1  # 0 stands for every other byte
-CODES = np.zeros(256, dtype=np.int32)
-CODES[list(ALPHABET)] = np.arange(1, SYMBOLS)
+CODES = bytes(ALPHABET.find(byte) + 1 for byte in range(256))
 RUN = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
 
 GENERATED_SAMPLES = 20_000  # random strings of each alphabet
@@ -43,6 +43,16 @@ MIN_DISTINCT = 8  # characters of a run: fewer make a rule or filler, not a secr
 _BACKOFF = 8.0  # weight of the shorter context's estimate, in observations
 
 
+def _with_match(texts: pa.Array, pattern: re.Pattern) -> pa.Array:
+    """Which texts the pattern matches anywhere. Few do, and Arrow finds them much faster than ``re``."""
+    found = pc.match_substring_regex(texts, pattern.pattern.decode(), ignore_case=bool(pattern.flags & re.I))
+    return found.fill_null(False)
+
+
+def _with_pattern(texts: pa.Array) -> pa.Array:
+    return reduce(pc.or_, (_with_match(texts, pattern) for _, pattern, *_ in PATTERNS))
+
+
 def pattern_matches(text: bytes) -> list[tuple[int, int, int, int]]:
     """(start, kind, stop, start of the secret itself) of the patterns' matches, ordered."""
     found = []
@@ -52,26 +62,28 @@ def pattern_matches(text: bytes) -> list[tuple[int, int, int, int]]:
 
 
 def _triples(text: bytes) -> np.ndarray:
-    """For each byte the code of itself and the two bytes before it; 0 where it is no identifier character."""
-    codes = np.concatenate(([0, 0], CODES[np.frombuffer(text, dtype=np.uint8)]))
-    return np.where(codes[2:] > 0, (codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], 0)
+    """For each byte the code of itself and the two bytes before it."""
+    codes = np.frombuffer(b"\0\0" + text.translate(CODES), dtype=np.uint8).astype(np.int32)
+    return (codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:]
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch], label: bool | None) -> Iterator[pa.RecordBatch]:
     """Occurrences of each triple in ordinary and in random strings, one row per triple that occurs."""
     counts = np.zeros((2, SYMBOLS**3), dtype=np.int64)
     for batch in batches:
-        for value in batch.column(0).cast(pa.large_binary()):
+        texts = batch.column(0).cast(pa.large_binary())
+        mixed = _with_pattern(texts).to_pylist() if label is None else [False] * len(texts)
+        for value, has_secrets in zip(texts, mixed):
             text = value.as_py() or b""
             triples = _triples(text)
-            if label is None:
+            if has_secrets:
                 random = np.zeros(len(text), dtype=bool)
                 for _, _, stop, secret in pattern_matches(text):
                     random[secret:stop] = True
                 np.add.at(counts[1], triples[random], 1)
                 triples = triples[~random]
             np.add.at(counts[int(bool(label))], triples, 1)
-    counts[:, 0] = 0
+    counts[:, ::SYMBOLS] = 0  # triples that end in no identifier character
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], names=["triple", "ordinary", "random"])
 
@@ -131,11 +143,15 @@ def random_runs(text: bytes, log_odds: np.ndarray, min_log_odds: float = MIN_LOG
 def _scan_batch(texts: pa.Array, log_odds: np.ndarray) -> list[pa.Array]:
     rows = []
     names = [name for name, *_ in PATTERNS] + [RANDOM]
-    for value in texts.cast(pa.large_binary()):
-        text = value.as_py() or b""
-        found = [(start, kind, stop) for start, kind, stop, _ in pattern_matches(text)]
+    texts = texts.cast(pa.large_binary())
+    for value, has_pattern, has_run in zip(texts, _with_pattern(texts).to_pylist(), _with_match(texts, RUN).to_pylist()):
+        if not (has_pattern or has_run):
+            rows.append([])
+            continue
+        text = value.as_py()
+        found = [(start, kind, stop) for start, kind, stop, _ in pattern_matches(text)] if has_pattern else []
         covered = found.copy()
-        for start, stop in random_runs(text, log_odds):
+        for start, stop in random_runs(text, log_odds) if has_run else ():
             if not any(a < stop and start < b for a, _, b in covered):
                 found.append((start, len(PATTERNS), stop))
         if found:  # from bytes to code points
