@@ -343,7 +343,8 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
         keyed.join(wanted, "digest").where("doc_id = first_id").dropDuplicates(["node"]).select("node", F.col("text").cast("binary").alias("body")),
         f"{folder}/bodies",
     )
-    bitmaps = texts.select("node", "bitmap")
+    # Every comparison joins these, so those of texts without candidates are left out once.
+    bitmaps = _stored(texts.select("node", "bitmap").join(classes.select("node"), "node"), f"{folder}/bitmaps")
     members = _open(members, classes, f"{folder}/sketched_heads")
     classes = _linked(_candidates(members), classes, bitmaps, bodies, f"{folder}/first")
 
@@ -358,9 +359,11 @@ def near_duplicate_classes(documents: DataFrame, text: str = "text") -> DataFram
         members = _open(members.where("node != head.node"), classes, f"{folder}/rare_rest")
         classes = _linked(_all_candidates(members), classes, bitmaps, bodies, f"{folder}/third")
 
-    placed = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("class", "node").alias("class"))
+    # A text without candidates is a class of its own. All texts are joined by digest only, as the documents are.
+    placed = wanted.join(classes, "node").select("digest", "first_id", "class")
     named = placed.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    by_text = placed.join(named, "class").select("digest", "class_id")
+    joined = placed.join(named, "class").select("digest", "class_id")
+    by_text = texts.select("digest", "first_id").join(joined, "digest", "left").select("digest", F.coalesce("class_id", "first_id").alias("class_id"))
     return sketched.select("doc_id", "digest").join(by_text, "digest", "left").select(
         "doc_id", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id")
     )
